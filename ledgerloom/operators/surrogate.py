@@ -1,0 +1,134 @@
+"""Dense, ordered surrogate keys without a single-partition window.
+
+``row_number()`` over an unpartitioned window sends every row to one task.
+Here keys 1..N are assigned in parallel:
+
+1. Identical rows are collapsed into one row with a copy count. This is a
+   hash aggregate with map-side combine, so even a value repeated on a third
+   of all rows costs one row afterwards.
+2. The distinct rows are cut into range buckets by boundaries sampled once
+   and frozen as literals, so bucket assignment is a deterministic function
+   of the row (a balanced tree of comparisons, log2(buckets) deep).
+3. Rows are counted per bucket; a running sum over the (bounded) bucket
+   counts gives each bucket's offset, which is broadcast back.
+4. Within a bucket, a running sum of copy counts gives each distinct row's
+   first key; copies are expanded in bounded chunks.
+
+The order among rows equal in ``order_by`` follows the remaining columns,
+ascending with NULL first, so the result never depends on the sample or on
+the partitioning.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Rows one window task numbers; above this the rows are range-bucketed.
+DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Upper bound on buckets, which bounds the broadcast offset table and the
+# bucket expression.
+MAX_BUCKETS = 512
+# Sampled rows per bucket when choosing boundaries.
+SAMPLES_PER_BUCKET = 32
+# Copies of one identical row expanded per generated array.
+COPY_CHUNK = 1 << 16
+
+
+def assign_surrogate_key(
+    df: DataFrame,
+    order_by: Sequence[str],
+    name: str,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    seed: int = 7,
+) -> DataFrame:
+    """Return ``df`` with a first column ``name``: 1..N without gaps or repeats,
+    ascending by ``order_by`` (each ascending, NULL first).
+
+    Runs one small job to count distinct rows and, above ``rows_per_bucket``
+    distinct rows, one sampling job to fix the bucket boundaries.
+    """
+    cols = df.columns
+    order_by = list(order_by)
+    sort_names = order_by + [c for c in cols if c not in order_by]
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    sort_exprs = [F.col(c).asc_nulls_first() for c in sort_names]
+
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    n_distinct = distinct.count()
+    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n_distinct / max(1, rows_per_bucket))))
+
+    if n_buckets == 1:
+        bucketed = distinct.withColumn("_bucket", F.lit(0))
+    else:
+        fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / n_distinct)
+        sample = (
+            distinct.select(*sort_names)
+            .sample(withReplacement=False, fraction=fraction, seed=seed)
+            .orderBy(*sort_exprs)
+            .collect()
+        )
+        bounds = _boundaries(sample, n_buckets)
+        bucketed = distinct.withColumn("_bucket", _bucket_of(sort_names, types, bounds))
+
+    counts = bucketed.groupBy("_bucket").agg(F.sum("_copies").alias("_bucket_rows"))
+    offsets = counts.select(
+        "_bucket",
+        (
+            F.sum("_bucket_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
+            - F.col("_bucket_rows")
+        ).alias("_offset"),
+    )
+    within = Window.partitionBy("_bucket").orderBy(*sort_exprs).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = bucketed.withColumn("_upto", F.sum("_copies").over(within)).join(
+        F.broadcast(offsets), "_bucket"
+    )
+    first = F.col("_offset") + F.col("_upto") - F.col("_copies") + 1
+
+    chunks = numbered.select(
+        *cols,
+        "_copies",
+        first.alias("_first"),
+        F.explode(
+            F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("long"))
+        ).alias("_chunk"),
+    )
+    lo = F.col("_first") + F.col("_chunk") * COPY_CHUNK
+    hi = F.least(F.col("_first") + F.col("_copies"), lo + COPY_CHUNK) - 1
+    return chunks.select(F.explode(F.sequence(lo, hi)).alias(name), *cols)
+
+
+def _boundaries(sample: list, n_buckets: int) -> list[tuple]:
+    """Every k-th sampled row, deduplicated, as bucket lower bounds."""
+    if not sample:
+        return []
+    out: list[tuple] = []
+    for i in range(1, n_buckets):
+        row = tuple(sample[min(len(sample) - 1, (i * len(sample)) // n_buckets)])
+        if not out or row != out[-1]:
+            out.append(row)
+    return out
+
+
+def _bucket_of(names: Sequence[str], types: dict, bounds: list[tuple]) -> Column:
+    """Number of boundaries at or below the row, by binary search over literals.
+
+    Struct comparison is lexicographic with NULL fields first, which matches
+    the ascending, NULL-first sort used for numbering.
+    """
+    row = F.struct(*[F.col(c) for c in names])
+    lits = [
+        F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(names, b)]) for b in bounds
+    ]
+
+    def search(lo: int, hi: int) -> Column:
+        # answer lies in [lo, hi]
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(row >= lits[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(lits))
