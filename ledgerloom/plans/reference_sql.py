@@ -39,11 +39,21 @@ PARAMETERS = {
 }
 
 
+class _Values(dict):
+    """Run parameters, and ``sql_<name>`` for another statement to nest."""
+
+    def __missing__(self, key: str) -> str:
+        if key.startswith("sql_"):
+            return statement(key[4:])
+        raise KeyError(key)
+
+
 @cache
 def statement(name: str) -> str:
     """The SELECT statement of ``name`` with run parameters filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    return text.format(**PARAMETERS).strip().rstrip(";")
+    lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).format_map(_Values(PARAMETERS)).strip().rstrip(";")
 
 
 def available() -> list[str]:

@@ -1,0 +1,15 @@
+-- Offending-row counts of the bronze and silver checks.
+SELECT check_name, offending_rows, offending_rows = 0 AS passed
+FROM (
+  SELECT 'customer_id_check' AS check_name, (SELECT count(*) FROM ({sql_customer_id_check})) AS offending_rows
+  UNION ALL SELECT 'product_id_check', (SELECT count(*) FROM ({sql_product_id_check}))
+  UNION ALL SELECT 'product_name_whitespace', (SELECT count(*) FROM ({sql_product_name_whitespace}))
+  UNION ALL SELECT 'negative_cost_check', (SELECT count(*) FROM ({sql_negative_cost_check}))
+  UNION ALL SELECT 'validity_range_check', (SELECT count(*) FROM ({sql_validity_range_check}))
+  UNION ALL SELECT 'sales_int_date_check', (SELECT count(*) FROM ({sql_sales_int_date_check}))
+  UNION ALL SELECT 'sales_date_order_check', (SELECT count(*) FROM ({sql_sales_date_order_check}))
+  UNION ALL SELECT 'sales_amount_check', (SELECT count(*) FROM ({sql_sales_amount_check}))
+  UNION ALL SELECT 'birthdate_bounds_check', (SELECT count(*) FROM ({sql_birthdate_bounds_check}))
+  UNION ALL SELECT 'silver_birthdate_check', (SELECT count(*) FROM ({sql_silver_birthdate_check}))
+  UNION ALL SELECT 'category_whitespace', (SELECT count(*) FROM ({sql_category_whitespace}))
+) counts
