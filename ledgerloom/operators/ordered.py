@@ -1,0 +1,87 @@
+"""Global ranks and running sums without a single-partition window.
+
+A window with ``orderBy`` and no ``partitionBy`` moves every row into one
+task. ``ranked_running_sums`` gets the same result with range buckets: rows
+are assigned to buckets by sampled boundaries frozen as literals, each bucket
+is summed, bucket offsets come from a running sum over the (bounded) bucket
+table, and every row adds its bucket's offset to its running sum inside the
+bucket. Rank is the running sum of 1.
+
+Rows must be distinct in the ordering columns (group first); the order is
+ascending with NULL first for every column.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.surrogate import (
+    DEFAULT_ROWS_PER_BUCKET,
+    MAX_BUCKETS,
+    SAMPLES_PER_BUCKET,
+    _boundaries,
+    _bucket_of,
+)
+
+
+def ranked_running_sums(
+    df: DataFrame,
+    order_by: Sequence[str],
+    sums: Mapping[str, Column],
+    rank: str | None = None,
+    grand_totals: bool = True,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    seed: int = 11,
+) -> DataFrame:
+    """Add, for each ``name -> value`` in ``sums``, the inclusive running sum
+    ``name`` in the order ``order_by`` (ascending, NULL first), and with
+    ``grand_totals`` the overall sum as ``<name>_total``. ``rank`` (if given)
+    numbers rows 1..N in that order.
+
+    Runs one count job and, above ``rows_per_bucket`` rows, one sampling job.
+    """
+    order_by = list(order_by)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    sort_exprs = [F.col(c).asc_nulls_first() for c in order_by]
+    values = dict(sums)
+    if rank:
+        values[rank] = F.lit(1).cast("long")
+    base = df.select("*", *[v.alias(f"_v_{k}") for k, v in values.items()])
+
+    n = df.count()
+    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
+    if n_buckets == 1:
+        bucketed = base.withColumn("_bucket", F.lit(0))
+    else:
+        fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / n)
+        sample = (
+            df.select(*order_by).sample(False, fraction, seed).orderBy(*sort_exprs).collect()
+        )
+        bucketed = base.withColumn(
+            "_bucket", _bucket_of(order_by, types, _boundaries(sample, n_buckets))
+        )
+
+    per_bucket = bucketed.groupBy("_bucket").agg(
+        *[F.coalesce(F.sum(f"_v_{k}"), F.lit(0)).alias(f"_s_{k}") for k in values]
+    )
+    all_rows = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        "_bucket",
+        *[F.coalesce(F.sum(f"_s_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in values],
+        *[F.sum(f"_s_{k}").over(all_rows).alias(f"_t_{k}") for k in values],
+    )
+    within = Window.partitionBy("_bucket").orderBy(*sort_exprs).rowsBetween(Window.unboundedPreceding, 0)
+    out = bucketed.select(
+        "*", *[F.coalesce(F.sum(f"_v_{k}").over(within), F.lit(0)).alias(f"_w_{k}") for k in values]
+    ).join(F.broadcast(offsets), "_bucket")
+    result = [F.col(c) for c in df.columns]
+    for k in values:
+        result.append((F.col(f"_o_{k}") + F.col(f"_w_{k}")).alias(k))
+        if grand_totals and k != rank:
+            result.append(F.col(f"_t_{k}").alias(f"{k}_total"))
+    return out.select(*result)

@@ -66,8 +66,13 @@ def reference_sql(name: str) -> str:
     # A relation may only use relations defined before it.
     if name in BASE_RELATIONS:
         ctes = ctes[: BASE_RELATIONS.index(name)]
-    head = "WITH " + ",\n".join(ctes) + "\n" if ctes else ""
-    return head + statement(name)
+    body = statement(name)
+    if not ctes:
+        return body
+    if body[:5].upper() == "WITH ":
+        # The statement has its own CTEs: append them to the shared list.
+        return "WITH " + ",\n".join(ctes) + ",\n" + body[5:]
+    return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
 def all_reference_sql() -> dict[str, str]:

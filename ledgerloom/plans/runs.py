@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import checks
+from ledgerloom.plans import checks, reports
 from ledgerloom.plans.model import SalesModel
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -78,3 +78,144 @@ orphan_fact_products = _over_model(checks.orphan_fact_products)
 orphan_fact_customers = _over_model(checks.orphan_fact_customers)
 silver_quality_report = _over_model(checks.silver_quality_report)
 gold_quality_report = _over_model(checks.gold_quality_report)
+
+
+# reports
+
+
+
+def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, units, orders and active customers."""
+    return reports.sales_by_month(SalesModel(spark, data_dir).silver_sales)
+
+
+def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue, units, orders and active customers."""
+    return reports.sales_by_year(SalesModel(spark, data_dir).silver_sales)
+
+
+def running_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative revenue within each year by month."""
+    return reports.running_sales_by_month(SalesModel(spark, data_dir).silver_sales)
+
+
+def product_yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly product revenue against its average and previous year."""
+    return reports.product_yearly_performance(SalesModel(spark, data_dir).silver_sales)
+
+
+def category_share_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category revenue and share of all revenue."""
+    m = SalesModel(spark, data_dir)
+    return reports.category_share_of_sales(m.fact_sales, m.dim_products)
+
+
+def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, customers and lines per customer country."""
+    m = SalesModel(spark, data_dir)
+    return reports.sales_by_country(m.fact_sales, m.dim_customers)
+
+
+def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per buying customer."""
+    m = SalesModel(spark, data_dir)
+    return reports.customer_report(m.silver_sales, m.silver_customers, m.params.as_of)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VIP, Regular or New customers."""
+    m = SalesModel(spark, data_dir)
+    return reports.customer_segments(reports.customer_report(m.silver_sales, m.silver_customers, m.params.as_of))
+
+
+def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per sold product."""
+    m = SalesModel(spark, data_dir)
+    return reports.product_report(m.silver_sales, m.params.as_of)
+
+
+def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five best-selling products per category."""
+    m = SalesModel(spark, data_dir)
+    return reports.top_products_by_category(m.fact_sales, m.dim_products)
+
+
+def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per sales order."""
+    return reports.order_summary(SalesModel(spark, data_dir).silver_sales)
+
+
+def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipping performance per order month."""
+    return reports.fulfilment_times(SalesModel(spark, data_dir).silver_sales)
+
+
+def new_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-order customers per month with running total."""
+    return reports.new_customers_by_month(SalesModel(spark, data_dir).silver_sales)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention by acquisition cohort."""
+    return reports.cohort_retention(SalesModel(spark, data_dir).silver_sales)
+
+
+def customer_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and revenue by age band."""
+    m = SalesModel(spark, data_dir)
+    return reports.customer_age_bands(m.dim_customers, m.fact_sales, m.params.as_of)
+
+
+def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order days and gaps per customer."""
+    return reports.repeat_purchase_gaps(SalesModel(spark, data_dir).silver_sales)
+
+
+def pareto_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked by revenue with cumulative share."""
+    return reports.pareto_products(SalesModel(spark, data_dir).silver_sales)
+
+
+def sales_by_product_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines matched to the product version valid on their date."""
+    m = SalesModel(spark, data_dir)
+    return reports.sales_by_product_version(m.silver_sales, m.silver_products)
+
+
+def gross_margin_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue, cost and margin at the valid version's cost."""
+    m = SalesModel(spark, data_dir)
+    return reports.gross_margin_by_year(reports.sales_by_product_version(m.silver_sales, m.silver_products))
+
+
+def sales_by_customer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and customers by gender and marital status."""
+    m = SalesModel(spark, data_dir)
+    return reports.sales_by_customer_attributes(m.fact_sales, m.dim_customers)
+
+
+def inactive_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current products without recent sales."""
+    m = SalesModel(spark, data_dir)
+    return reports.inactive_products(m.dim_products, m.silver_sales, m.params.as_of)
+
+
+def sales_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue and units per product line."""
+    m = SalesModel(spark, data_dir)
+    return reports.sales_by_product_line(m.fact_sales, m.dim_products)
+
+
+def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers per month."""
+    return reports.approx_customers_by_month(SalesModel(spark, data_dir).silver_sales)
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate order-value quantiles per year."""
+    return reports.approx_order_value_quantiles(reports.order_summary(SalesModel(spark, data_dir).silver_sales))
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding at least 1% of sales lines."""
+    return reports.heavy_hitter_products(SalesModel(spark, data_dir).silver_sales)
