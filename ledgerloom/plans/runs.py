@@ -13,8 +13,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import checks, reports
+from ledgerloom.plans import checks, deliveries, reports
 from ledgerloom.plans.model import SalesModel
+from ledgerloom.session import checkpoint_dir
+from ledgerloom.sources import deliveries as D
+from ledgerloom.sources.parquet import read_table
+from ledgerloom.sources.tables import TableStore, new_run_id
+from ledgerloom.streaming import sales as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -219,3 +224,63 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products holding at least 1% of sales lines."""
     return reports.heavy_hitter_products(SalesModel(spark, data_dir).silver_sales)
+
+
+# delivery files and streaming jobs
+
+def _scratch(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job, under the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/ledgerloom-runs/{name}-{new_run_id()}"
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sales_extract_lines")
+
+
+def parse_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid delivery-file lines as typed sales rows."""
+    return D.parse_delivery_lines(_lines(spark, data_dir))
+
+
+def quarantine_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed delivery-file lines with the reason they were rejected."""
+    return D.quarantine_delivery_lines(_lines(spark, data_dir))
+
+
+def ingest_sales_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every delivery file to the stored delivery sales table and return it."""
+    store = TableStore(spark, _scratch(spark, "deliveries"))
+    deliveries.apply_deliveries(spark, _lines(spark, data_dir), store)
+    return store.read(deliveries.LAYER, "sales")
+
+
+def stream_sales_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the delivery upsert as a stream until the input is consumed; return the table."""
+    root = _scratch(spark, "delivery-stream")
+    store = TableStore(spark, f"{root}/tables")
+    query = streaming.start_delivery_stream(
+        spark, data_dir, store, f"{root}/checkpoint", pattern="sales_extract_lines.parquet"
+    )
+    streaming.run_to_end(query)
+    return store.read(streaming.DELIVERY_LAYER, "sales")
+
+
+def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales lines as a stream until the input is consumed; return the sink."""
+    root = _scratch(spark, "silver-sales-stream")
+    query = streaming.start_silver_sales_stream(
+        spark, data_dir, f"{root}/sink", f"{root}/checkpoint", pattern="crm_sales_details.parquet"
+    )
+    streaming.run_to_end(query)
+    return spark.read.parquet(f"{root}/sink")
+
+
+def incremental_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the monthly trend from a stream of sales lines; return the table."""
+    root = _scratch(spark, "monthly-sales-stream")
+    store = TableStore(spark, f"{root}/tables")
+    queries = streaming.start_monthly_sales_streams(
+        spark, data_dir, store, f"{root}/checkpoint", pattern="crm_sales_details.parquet"
+    )
+    streaming.run_to_end(queries)
+    return streaming.monthly_sales_table(store)
