@@ -19,7 +19,7 @@ from ledgerloom.plans.schemas import BRONZE_SCHEMAS
 
 SALES_SCHEMA = BRONZE_SCHEMAS["crm_sales_details"]
 FIELD_COUNT = len(SALES_SCHEMA.fields)
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"  # \z: a trailing line break must not match
 
 
 def _content(line: Column) -> Column:

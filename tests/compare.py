@@ -48,19 +48,20 @@ def normalize(rows) -> list[tuple]:
     return sorted(out, key=repr)
 
 
-def assert_same_rows(df, data_dir: str, sql: str, ordered: bool = False) -> None:
+def assert_same_rows(df, data_dir: str, sql: str, order_by: list[str] | None = None) -> None:
+    """Same multiset of rows; with ``order_by``, also the same sequence of those columns."""
     names, expected = duckdb_rows(data_dir, sql)
     assert list(df.columns) == names, (df.columns, names)
     got = [tuple(r) for r in df.collect()]
-    if ordered:
-        got_n = [tuple(_norm(v) for v in r) for r in got]
-        exp_n = [tuple(_norm(v) for v in r) for r in expected]
-        assert got_n == exp_n
-    else:
-        got_n, exp_n = normalize(got), normalize(expected)
-        if got_n != exp_n:
-            missing = [r for r in exp_n if r not in got_n][:5]
-            extra = [r for r in got_n if r not in exp_n][:5]
-            raise AssertionError(
-                f"{len(got_n)} rows vs {len(exp_n)} expected; missing {missing}; extra {extra}"
-            )
+    if order_by:
+        idx = [names.index(c) for c in order_by]
+        got_keys = [tuple(_norm(r[i]) for i in idx) for r in got]
+        exp_keys = [tuple(_norm(r[i]) for i in idx) for r in expected]
+        assert got_keys == exp_keys, "rows are not in the reference order"
+    got_n, exp_n = normalize(got), normalize(expected)
+    if got_n != exp_n:
+        missing = [r for r in exp_n if r not in got_n][:5]
+        extra = [r for r in got_n if r not in exp_n][:5]
+        raise AssertionError(
+            f"{len(got_n)} rows vs {len(exp_n)} expected; missing {missing}; extra {extra}"
+        )

@@ -1,0 +1,65 @@
+"""Dense surrogate keys and global running sums under range bucketing."""
+
+from __future__ import annotations
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from ledgerloom.operators import surrogate
+from ledgerloom.operators.ordered import ranked_running_sums
+from ledgerloom.operators.surrogate import assign_surrogate_key
+
+
+def _rows(spark, n=300):
+    data = [(i % 37, f"n{i % 11}", None if i % 13 == 0 else i % 5) for i in range(n)]
+    data += [(5, "hot", 1)] * 200  # one identical row repeated many times
+    data += [(None, None, None)] * 3
+    return spark.createDataFrame(data, "a int, b string, c int")
+
+
+def _check_dense(df, key, n):
+    keys = sorted(r[0] for r in df.select(key).collect())
+    assert keys == list(range(1, n + 1))
+
+
+def test_keys_dense_and_ordered_in_buckets(spark, monkeypatch):
+    monkeypatch.setattr(surrogate, "COPY_CHUNK", 16)
+    df = _rows(spark)
+    n = df.count()
+    for rows_per_bucket in (1_000_000, 7):
+        out = assign_surrogate_key(df, ["a"], "k", rows_per_bucket=rows_per_bucket).cache()
+        _check_dense(out, "k", n)
+        # keys follow (a asc nulls first, b, c) and equal rows hold a consecutive range
+        expected = df.select(
+            F.row_number().over(
+                Window.orderBy(*[F.col(c).asc_nulls_first() for c in ("a", "b", "c")])
+            ).alias("k"), "a", "b", "c"
+        )
+        got = sorted(tuple(r) for r in out.collect())
+        want = sorted(tuple(r) for r in expected.collect())
+        assert [r[1:] for r in sorted(got)] == [r[1:] for r in sorted(want)]
+        out.unpersist()
+
+
+def test_empty_input(spark):
+    df = spark.createDataFrame([], "a int, b string")
+    assert assign_surrogate_key(df, ["a"], "k").count() == 0
+
+
+def test_running_sums_match_plain_window(spark):
+    data = [(f"p{i:03d}", (i * 7919) % 101) for i in range(250)]
+    df = spark.createDataFrame(data, "p string, v long").withColumn("neg", -F.col("v"))
+    w = Window.orderBy(F.col("neg").asc(), F.col("p").asc())
+    expected = {
+        r.p: (r.rank, r.cum, r.tot)
+        for r in df.select(
+            "p",
+            F.row_number().over(w).alias("rank"),
+            F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+            F.sum("v").over(Window.partitionBy()).alias("tot"),
+        ).collect()
+    }
+    for rows_per_bucket in (10_000, 9):
+        out = ranked_running_sums(df, ["neg", "p"], {"cum": F.col("v")}, rank="rank", rows_per_bucket=rows_per_bucket)
+        got = {r.p: (r.rank, r.cum, r.cum_total) for r in out.collect()}
+        assert got == expected
