@@ -13,7 +13,6 @@ ascending with NULL first for every column.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,10 +20,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.surrogate import (
     DEFAULT_ROWS_PER_BUCKET,
-    MAX_BUCKETS,
-    SAMPLES_PER_BUCKET,
+    SAMPLE_FRACTION,
     _boundaries,
     _bucket_of,
+    sample_for_buckets,
 )
 
 
@@ -36,13 +35,15 @@ def ranked_running_sums(
     grand_totals: bool = True,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     seed: int = 11,
+    sample_fraction: float = SAMPLE_FRACTION,
 ) -> DataFrame:
     """Add, for each ``name -> value`` in ``sums``, the inclusive running sum
     ``name`` in the order ``order_by`` (ascending, NULL first), and with
     ``grand_totals`` the overall sum as ``<name>_total``. ``rank`` (if given)
     numbers rows 1..N in that order.
 
-    Runs one count job and, above ``rows_per_bucket`` rows, one sampling job.
+    Runs one sampling job while the plan is built (see
+    ``surrogate.sample_for_buckets``).
     """
     order_by = list(order_by)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -52,15 +53,10 @@ def ranked_running_sums(
         values[rank] = F.lit(1).cast("long")
     base = df.select("*", *[v.alias(f"_v_{k}") for k, v in values.items()])
 
-    n = df.count()
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
+    sample, n_buckets = sample_for_buckets(df, order_by, rows_per_bucket, sample_fraction, seed)
     if n_buckets == 1:
         bucketed = base.withColumn("_bucket", F.lit(0))
     else:
-        fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / n)
-        sample = (
-            df.select(*order_by).sample(False, fraction, seed).orderBy(*sort_exprs).collect()
-        )
         bucketed = base.withColumn(
             "_bucket", _bucket_of(order_by, types, _boundaries(sample, n_buckets))
         )

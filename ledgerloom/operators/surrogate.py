@@ -32,8 +32,10 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Upper bound on buckets, which bounds the broadcast offset table and the
 # bucket expression.
 MAX_BUCKETS = 512
-# Sampled rows per bucket when choosing boundaries.
-SAMPLES_PER_BUCKET = 32
+# Fraction of distinct rows sampled to size and place the buckets, and the
+# most sampled rows brought to the driver.
+SAMPLE_FRACTION = 1e-4
+MAX_SAMPLE = 100_000
 # Copies of one identical row expanded per generated array.
 COPY_CHUNK = 1 << 16
 
@@ -44,12 +46,13 @@ def assign_surrogate_key(
     name: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     seed: int = 7,
+    sample_fraction: float = SAMPLE_FRACTION,
 ) -> DataFrame:
     """Return ``df`` with a first column ``name``: 1..N without gaps or repeats,
     ascending by ``order_by`` (each ascending, NULL first).
 
-    Runs one small job to count distinct rows and, above ``rows_per_bucket``
-    distinct rows, one sampling job to fix the bucket boundaries.
+    Runs one sampling job while the plan is built: the sample sizes the
+    buckets and fixes their boundaries.
     """
     cols = df.columns
     order_by = list(order_by)
@@ -58,19 +61,12 @@ def assign_surrogate_key(
     sort_exprs = [F.col(c).asc_nulls_first() for c in sort_names]
 
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    n_distinct = distinct.count()
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n_distinct / max(1, rows_per_bucket))))
-
+    sample, n_buckets = sample_for_buckets(
+        distinct, sort_names, rows_per_bucket, sample_fraction, seed
+    )
     if n_buckets == 1:
         bucketed = distinct.withColumn("_bucket", F.lit(0))
     else:
-        fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / n_distinct)
-        sample = (
-            distinct.select(*sort_names)
-            .sample(withReplacement=False, fraction=fraction, seed=seed)
-            .orderBy(*sort_exprs)
-            .collect()
-        )
         bounds = _boundaries(sample, n_buckets)
         bucketed = distinct.withColumn("_bucket", _bucket_of(sort_names, types, bounds))
 
@@ -101,6 +97,35 @@ def assign_surrogate_key(
     return chunks.select(F.explode(F.sequence(lo, hi)).alias(name), *cols)
 
 
+def sample_for_buckets(
+    df: DataFrame,
+    sort_names: Sequence[str],
+    rows_per_bucket: int,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = 7,
+) -> tuple[list, int]:
+    """Sample the sort keys once: returns the sorted sample and a bucket count.
+
+    The row count is estimated from the sample size. ``df`` should come out of
+    a hash exchange (as a grouped frame does), so a sample cut short at
+    ``MAX_SAMPLE`` rows is still spread over the key range; then the most
+    buckets are used. An input too small to be sampled at all fits one bucket.
+    """
+    sort_exprs = [F.col(c).asc_nulls_first() for c in sort_names]
+    sample = (
+        df.select(*sort_names)
+        .sample(withReplacement=False, fraction=fraction, seed=seed)
+        .limit(MAX_SAMPLE)
+        .orderBy(*sort_exprs)
+        .collect()
+    )
+    if len(sample) >= MAX_SAMPLE:
+        return sample, MAX_BUCKETS
+    estimated_rows = len(sample) / fraction
+    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(estimated_rows / max(1, rows_per_bucket))))
+    return sample, min(n_buckets, max(1, len(sample)))
+
+
 def _boundaries(sample: list, n_buckets: int) -> list[tuple]:
     """Every k-th sampled row, deduplicated, as bucket lower bounds."""
     if not sample:

@@ -27,7 +27,7 @@ def test_keys_dense_and_ordered_in_buckets(spark, monkeypatch):
     df = _rows(spark)
     n = df.count()
     for rows_per_bucket in (1_000_000, 7):
-        out = assign_surrogate_key(df, ["a"], "k", rows_per_bucket=rows_per_bucket).cache()
+        out = assign_surrogate_key(df, ["a"], "k", rows_per_bucket=rows_per_bucket, sample_fraction=0.5).cache()
         _check_dense(out, "k", n)
         # keys follow (a asc nulls first, b, c) and equal rows hold a consecutive range
         expected = df.select(
@@ -60,6 +60,19 @@ def test_running_sums_match_plain_window(spark):
         ).collect()
     }
     for rows_per_bucket in (10_000, 9):
-        out = ranked_running_sums(df, ["neg", "p"], {"cum": F.col("v")}, rank="rank", rows_per_bucket=rows_per_bucket)
+        out = ranked_running_sums(df, ["neg", "p"], {"cum": F.col("v")}, rank="rank", rows_per_bucket=rows_per_bucket, sample_fraction=0.5)
         got = {r.p: (r.rank, r.cum, r.cum_total) for r in out.collect()}
         assert got == expected
+
+
+def test_dimensions_with_many_buckets_match_reference(spark, data_root):
+    import os
+
+    from ledgerloom.plans.model import SalesModel
+    from ledgerloom.plans.reference_sql import reference_sql
+    from tests.compare import assert_same_rows
+
+    d = os.path.join(data_root, "odd")
+    m = SalesModel(spark, d, key_options={"rows_per_bucket": 40, "sample_fraction": 0.5})
+    for name in ("dim_customers", "dim_products", "fact_sales"):
+        assert_same_rows(getattr(m, name), d, reference_sql(name))
