@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions._col import ColumnOrName, as_col
 
 
+def _div(a: Column, b: int) -> Column:
+    return F.call_function("div", a, F.lit(b))
+
+
 def parse_int_date(c: ColumnOrName, strict: bool = True) -> Column:
     """Read an integer ``yyyyMMdd`` date.
 
@@ -15,19 +19,29 @@ def parse_int_date(c: ColumnOrName, strict: bool = True) -> Column:
     eight characters long gives NULL. An eight-character value that is no
     calendar date raises when ``strict`` (the load must fail), and gives NULL
     otherwise. The check does not depend on the session's ANSI setting.
+
+    Integer arithmetic and a constant error message keep the generated code
+    small, so a projection parsing several dates still fits in one
+    JIT-compiled method (string parsing, or a message built per row, made the
+    sales projection several times slower).
     """
-    col = as_col(c)
-    text = col.cast("string")
-    candidate = col.isNotNull() & (col != 0) & (F.length(text) == 8)
-    parsed = F.try_to_date(text, "yyyyMMdd")
+    # NULL behaves like 0 (not eight characters); a non-nullable input lets
+    # the generated code skip null checks in every step below.
+    d = F.coalesce(as_col(c), F.lit(0))
+    year, rest = _div(d, 10_000), d % 10_000
+    month, day = _div(rest, 100), rest % 100
+    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    # 31 and 30 days alternate, switching at August; February has 28 or 29.
+    month_days = F.when(month == 2, F.when(leap, 29).otherwise(28)).otherwise(30 + (month + _div(month, 8)) % 2)
+    eight_digits = d.between(10_000_000, 99_999_999)
+    valid = eight_digits & month.between(1, 12) & (day >= 1) & (day <= month_days)
+    parsed = F.when(valid, F.make_date(year.cast("int"), month.cast("int"), day.cast("int")))
     if not strict:
-        return F.when(candidate, parsed)
-    return F.when(
-        candidate,
-        F.when(parsed.isNotNull(), parsed).otherwise(
-            F.raise_error(F.concat(F.lit("impossible yyyyMMdd date: "), text))
-        ),
-    )
+        return parsed
+    # Eight characters but no date: 8 digits, or a minus sign and 7 digits.
+    eight_chars = eight_digits | d.between(-9_999_999, -1_000_000)
+    where = f" in {c}" if isinstance(c, str) else ""
+    return parsed.when(eight_chars, F.raise_error(F.lit(f"impossible yyyyMMdd date{where}")).cast("date"))
 
 
 def first_of_month(c: ColumnOrName) -> Column:

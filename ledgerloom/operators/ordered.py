@@ -55,26 +55,38 @@ def ranked_running_sums(
 
     sample, n_buckets = sample_for_buckets(df, order_by, rows_per_bucket, sample_fraction, seed)
     if n_buckets == 1:
-        bucketed = base.withColumn("_bucket", F.lit(0))
+        # Small input (sized by the sample): plain windows in one task.
+        running = Window.orderBy(*sort_exprs).rowsBetween(Window.unboundedPreceding, 0)
+        whole = Window.partitionBy()
+        out = base.select(
+            "*",
+            *[F.lit(0).cast("long").alias(f"_o_{k}") for k in values],
+            *[F.coalesce(F.sum(f"_v_{k}").over(running), F.lit(0)).alias(f"_w_{k}") for k in values],
+            *[F.coalesce(F.sum(f"_v_{k}").over(whole), F.lit(0)).alias(f"_t_{k}") for k in values],
+        )
     else:
         bucketed = base.withColumn(
             "_bucket", _bucket_of(order_by, types, _boundaries(sample, n_buckets))
         )
-
-    per_bucket = bucketed.groupBy("_bucket").agg(
-        *[F.coalesce(F.sum(f"_v_{k}"), F.lit(0)).alias(f"_s_{k}") for k in values]
-    )
-    all_rows = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "_bucket",
-        *[F.coalesce(F.sum(f"_s_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in values],
-        *[F.sum(f"_s_{k}").over(all_rows).alias(f"_t_{k}") for k in values],
-    )
-    within = Window.partitionBy("_bucket").orderBy(*sort_exprs).rowsBetween(Window.unboundedPreceding, 0)
-    out = bucketed.select(
-        "*", *[F.coalesce(F.sum(f"_v_{k}").over(within), F.lit(0)).alias(f"_w_{k}") for k in values]
-    ).join(F.broadcast(offsets), "_bucket")
+        per_bucket = bucketed.groupBy("_bucket").agg(
+            *[F.coalesce(F.sum(f"_v_{k}"), F.lit(0)).alias(f"_s_{k}") for k in values]
+        )
+        all_rows = Window.orderBy("_bucket").rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing
+        )
+        before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_bucket.select(
+            "_bucket",
+            *[F.coalesce(F.sum(f"_s_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in values],
+            *[F.sum(f"_s_{k}").over(all_rows).alias(f"_t_{k}") for k in values],
+        )
+        within = (
+            Window.partitionBy("_bucket").orderBy(*sort_exprs).rowsBetween(Window.unboundedPreceding, 0)
+        )
+        out = bucketed.select(
+            "*",
+            *[F.coalesce(F.sum(f"_v_{k}").over(within), F.lit(0)).alias(f"_w_{k}") for k in values],
+        ).join(F.broadcast(offsets), "_bucket")
     result = [F.col(c) for c in df.columns]
     for k in values:
         result.append((F.col(f"_o_{k}") + F.col(f"_w_{k}")).alias(k))

@@ -65,23 +65,30 @@ def assign_surrogate_key(
         distinct, sort_names, rows_per_bucket, sample_fraction, seed
     )
     if n_buckets == 1:
-        bucketed = distinct.withColumn("_bucket", F.lit(0))
+        # Small input (sized by the sample): one window task numbers it all.
+        running = Window.orderBy(*sort_exprs).rowsBetween(Window.unboundedPreceding, 0)
+        numbered = distinct.withColumn("_upto", F.sum("_copies").over(running)).withColumn(
+            "_offset", F.lit(0).cast("long")
+        )
     else:
         bounds = _boundaries(sample, n_buckets)
         bucketed = distinct.withColumn("_bucket", _bucket_of(sort_names, types, bounds))
-
-    counts = bucketed.groupBy("_bucket").agg(F.sum("_copies").alias("_bucket_rows"))
-    offsets = counts.select(
-        "_bucket",
-        (
-            F.sum("_bucket_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
-            - F.col("_bucket_rows")
-        ).alias("_offset"),
-    )
-    within = Window.partitionBy("_bucket").orderBy(*sort_exprs).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = bucketed.withColumn("_upto", F.sum("_copies").over(within)).join(
-        F.broadcast(offsets), "_bucket"
-    )
+        counts = bucketed.groupBy("_bucket").agg(F.sum("_copies").alias("_bucket_rows"))
+        offsets = counts.select(
+            "_bucket",
+            (
+                F.sum("_bucket_rows").over(
+                    Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+                )
+                - F.col("_bucket_rows")
+            ).alias("_offset"),
+        )
+        within = (
+            Window.partitionBy("_bucket").orderBy(*sort_exprs).rowsBetween(Window.unboundedPreceding, 0)
+        )
+        numbered = bucketed.withColumn("_upto", F.sum("_copies").over(within)).join(
+            F.broadcast(offsets), "_bucket"
+        )
     first = F.col("_offset") + F.col("_upto") - F.col("_copies") + 1
 
     chunks = numbered.select(

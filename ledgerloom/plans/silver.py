@@ -17,7 +17,6 @@ from ledgerloom.functions import (
     match_key,
     parse_int_date,
     remove_separators,
-    repaired_amount,
     repaired_unit_price,
     split_key_head,
     split_key_tail,
@@ -83,17 +82,27 @@ def silver_sales(raw: DataFrame, loaded_at: dt.datetime = DEFAULT_LOADED_AT, str
     """Every sales line with parsed dates and repaired amount and unit price.
 
     An eight-digit date that is no calendar date fails the job when ``strict``.
+
+    Two projections: the first computes ``qty * |price|`` once; the second
+    parses the dates and repairs amount and price. The second reads that
+    product twice, so the optimizer keeps the projections apart and the work
+    runs in its own generated method, small enough to be JIT-compiled (one
+    merged projection was not, and ran several times slower).
     """
-    return raw.select(
+    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    with_expected = raw.select(*raw.columns, (q * F.abs(p)).alias("_expected"))
+    expected = F.col("_expected")
+    bad_amount = s.isNull() | (s <= 0) | (q.isNotNull() & p.isNotNull() & (s != expected))
+    return with_expected.select(
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
         parse_int_date("sls_order_dt", strict).alias("sls_order_dt"),
         parse_int_date("sls_ship_dt", strict).alias("sls_ship_dt"),
         parse_int_date("sls_due_dt", strict).alias("sls_due_dt"),
-        repaired_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
+        F.when(bad_amount, expected).otherwise(s).alias("sls_sales"),
         "sls_quantity",
-        repaired_unit_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
+        repaired_unit_price(s, q, p).alias("sls_price"),
         timestamp_ntz_literal(loaded_at).alias(DWH),
     )
 
