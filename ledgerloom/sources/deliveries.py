@@ -12,14 +12,17 @@ checks are column expressions, so parsing is one narrow stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.schemas import BRONZE_SCHEMAS
 
 SALES_SCHEMA = BRONZE_SCHEMAS["crm_sales_details"]
 FIELD_COUNT = len(SALES_SCHEMA.fields)
-INTEGER_TEXT = r"\A-?[0-9]+\z"  # \z: a trailing line break must not match
+# Two free text fields, then seven fields that are empty or a plain integer.
+# \A and \z anchor the whole value (``$`` would also match before a final
+# line break).
+LINE_SHAPE = r"\A[^,]*,[^,]*(?:,(?:-?[0-9]+)?){7}\z"
 
 
 def _content(line: Column) -> Column:
@@ -27,43 +30,70 @@ def _content(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def _field_ok(text: Column, type_name: str) -> Column:
-    typed = text.try_cast(type_name)
-    return (text == "") | (text.rlike(INTEGER_TEXT) & typed.isNotNull())
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Body lines with their fields, a validity flag and a reject reason.
+    """Body lines with their typed fields and a reject reason (NULL when valid).
 
-    Output: ``file_name``, ``line_no``, ``line``, ``_fields`` (array of
-    strings), ``reason`` (NULL for valid lines).
+    Output: ``file_name``, ``line_no``, ``line``, the nine sales columns
+    (typed; meaningful for valid lines) and ``reason``.
+
+    The line's shape (field count, integer syntax) is checked with one regular
+    expression. The seven integer fields are converted by one CSV-parsing
+    expression over the text after the second comma; a non-empty field that
+    does not convert is out of range. Keeping the per-field work in one
+    expression keeps the generated code small enough to be JIT-compiled.
     """
     content = _content(F.col("line"))
     body = lines.where((F.col("line_no") != 1) & (content != "")).select(
-        "file_name", "line_no", "line", F.split(content, ",", -1).alias("_fields")
+        "file_name", "line_no", "line", content.alias("_content")
     )
-    numeric_ok = None
-    for i, field in enumerate(SALES_SCHEMA.fields):
-        if field.dataType.simpleString() == "string":
-            continue
-        ok = _field_ok(F.col("_fields")[i], field.dataType.simpleString())
-        numeric_ok = ok if numeric_ok is None else numeric_ok & ok
+    text = F.col("_content")
+    commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
+    numbers_text = F.substring_index(text, ",", -(FIELD_COUNT - 2))
+    numbers = F.from_csv(numbers_text, _NUMBERS_DDL, _CSV_FIELD_OPTIONS)
+    converted = None
+    for name in _NUMBER_FIELDS:
+        one = F.when(numbers[name].isNotNull(), 1).otherwise(0)
+        converted = one if converted is None else converted + one
+    present = F.regexp_count(numbers_text, F.lit("[0-9]+"))
     reason = (
-        F.when(F.size("_fields") != FIELD_COUNT, F.lit("field_count"))
-        .when(~numeric_ok, F.lit("bad_integer"))
+        F.when(commas != FIELD_COUNT - 1, F.lit("field_count"))
+        .when(~text.rlike(LINE_SHAPE), F.lit("bad_integer"))
+        .when(converted != present, F.lit("bad_integer"))
+    )
+    first = F.nullif(F.substring_index(text, ",", 1), F.lit(""))
+    second = F.nullif(F.substring_index(F.substring_index(text, ",", 2), ",", -1), F.lit(""))
+    return body.select(
+        "file_name",
+        "line_no",
+        "line",
+        first.alias(SALES_SCHEMA.fields[0].name),
+        second.alias(SALES_SCHEMA.fields[1].name),
+        numbers.alias("_n"),
+        reason.alias("reason"),
+    ).select(
+        "file_name", "line_no", "line", *SALES_SCHEMA.fieldNames()[:2],
+        *[F.col(f"_n.{n}").alias(n) for n in _NUMBER_FIELDS], "reason",
     )
-    return body.withColumn("reason", reason)
+
+
+_NUMBER_FIELDS = SALES_SCHEMA.fieldNames()[2:]
+_NUMBERS_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SALES_SCHEMA.fields[2:])
+# Plain comma-separated integers: no quoting, no trimming, empty is NULL.
+_CSV_FIELD_OPTIONS = {
+    "sep": ",",
+    "quote": "\u0000",
+    "escape": "\u0000",
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
+}
 
 
 def parse_delivery_lines(lines: DataFrame) -> DataFrame:
     """Valid delivery lines as typed sales rows plus ``file_name`` and ``line_no``."""
     valid = classify_lines(lines).where(F.col("reason").isNull())
-    fields = []
-    for i, field in enumerate(SALES_SCHEMA.fields):
-        text = F.col("_fields")[i]
-        value = F.when(text != "", text if field.dataType.simpleString() == "string" else text.cast(field.dataType))
-        fields.append(value.alias(field.name))
-    return valid.select(*fields, "file_name", "line_no")
+    return valid.select(*SALES_SCHEMA.fieldNames(), "file_name", "line_no")
 
 
 def quarantine_delivery_lines(lines: DataFrame) -> DataFrame:
@@ -86,18 +116,10 @@ def latest_per_key(rows: DataFrame, keys=("sls_ord_num", "sls_prd_key")) -> Data
     """One row per key (NULL as a value): the row of the greatest
     ``(file_name, line_no)``, i.e. the last file holding the key and its last line.
 
-    A grouped max over a struct led by ``(file_name, line_no)``: partial
-    aggregation keeps one row per key per task before the shuffle, so a key
-    repeated on many lines costs little, and the result does not depend on
-    the order in which files are applied.
+    A top-1 window: Spark keeps only the best row per key in each task before
+    the shuffle (partial window group limit), so a key repeated on many lines
+    costs little, and the result does not depend on the order in which files
+    are applied.
     """
-    cols = [c for c in rows.columns if c not in ("file_name", "line_no")]
-    others = [c for c in cols if c not in keys]
-    packed = F.struct("file_name", "line_no", *others)
-    return (
-        rows.groupBy(*keys)
-        .agg(F.max(packed).alias("_w"))
-        .select(*[F.col(k) for k in keys], *[F.col(f"_w.{c}").alias(c) for c in others],
-                F.col("_w.file_name").alias("file_name"), F.col("_w.line_no").alias("line_no"))
-        .select(*cols, "file_name", "line_no")
-    )
+    w = Window.partitionBy(*keys).orderBy(F.col("file_name").desc(), F.col("line_no").desc())
+    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
