@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import checks, deliveries, reports
+from ledgerloom.plans import checks, deliveries, forecast, reports, segmentation
 from ledgerloom.plans.model import SalesModel
 from ledgerloom.session import checkpoint_dir
 from ledgerloom.sources import deliveries as D
@@ -284,3 +284,17 @@ def incremental_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     streaming.run_to_end(queries)
     return streaming.monthly_sales_table(store)
+
+
+# models
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour clusters of buying customers by recency, frequency and spend."""
+    m = SalesModel(spark, data_dir)
+    return segmentation.customer_clusters(reports.customer_report(m.silver_sales, m.silver_customers, m.params.as_of))
+
+
+def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue forecast for the next three months per product category."""
+    m = SalesModel(spark, data_dir)
+    return forecast.monthly_sales_forecast(forecast.monthly_category_revenue(m.silver_sales, m.dim_products))
