@@ -62,8 +62,11 @@ def silver_products(raw: DataFrame, loaded_at: dt.datetime = DEFAULT_LOADED_AT)
     Validity is rebuilt per full raw key (compared without trailing spaces and
     case) before the key is split; the source's end date is ignored.
     """
+    # prd_id orders versions with equal starts; the remaining columns only
+    # make the order total, so recomputation after a lost task is repeatable.
     versioned = derive_validity(
-        raw, match_key("prd_key"), start="prd_start_dt", end="prd_end_dt", tie_break=["prd_id"]
+        raw, match_key("prd_key"), start="prd_start_dt", end="prd_end_dt",
+        tie_break=["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"],
     )
     return versioned.select(
         "prd_id",

@@ -11,7 +11,8 @@ SELECT
   CAST(prd_start_dt AS DATE) AS prd_start_dt,
   CAST(lead(prd_start_dt) OVER (
     PARTITION BY upper(rtrim(prd_key, ' '))
-    ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST
+    ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST, prd_key ASC NULLS FIRST, prd_nm ASC NULLS FIRST,
+             prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST, prd_end_dt ASC NULLS FIRST
   ) AS DATE) - 1 AS prd_end_dt,
   {loaded_at} AS dwh_create_date
 FROM crm_prd_info
