@@ -50,6 +50,25 @@ def enrich(
     return out
 
 
+def resolve_keys(
+    fact: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    surrogate: str,
+    normalize: bool = True,
+) -> DataFrame:
+    """Add ``surrogate`` from ``dim`` by natural key, keeping every fact row.
+
+    Only the natural and surrogate key of the dimension take part. A fact
+    without a match keeps a NULL key; several matching dimension rows multiply
+    the fact row.
+    """
+    d = dim.select(F.col(dim_key).alias("_natural"), surrogate)
+    cond = key_equals(fact[fact_key], d["_natural"], normalize) if normalize else fact[fact_key] == d["_natural"]
+    return fact.join(d, cond, "left").drop("_natural")
+
+
 def matching_keys(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
     """Distinct non-NULL ``key`` values of ``df`` that some ``other`` row refers to
     (semi join on the normalized key)."""

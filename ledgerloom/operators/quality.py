@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import has_edge_spaces, repaired_amount, repaired_unit_price
+from ledgerloom.functions import has_edge_spaces, prefer_source, repaired_amount, repaired_unit_price
 
 
 def _any(conds: Sequence[Column]) -> Column:
@@ -112,6 +112,18 @@ def preview_mapping(
     return out.distinct() if distinct else out
 
 
+def compare_sources(
+    df: DataFrame, master: str, fallback: str, resolved: str, sentinel: str = "unknown"
+) -> DataFrame:
+    """Distinct (master, fallback, resolved) triples, the resolved value being
+    the master unless it is ``sentinel`` or NULL, then the fallback, then
+    ``sentinel``; sorted by master then fallback, NULL first."""
+    triples = df.select(
+        master, fallback, prefer_source(F.col(master), F.col(fallback), sentinel).alias(resolved)
+    ).distinct()
+    return sorted_report(triples, [master, fallback])
+
+
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct values or combinations, NULL included."""
     return df.select(*cols).distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import match_key, remove_separators
-from ledgerloom.functions.vocab import decode, prefer_source
+from ledgerloom.functions.vocab import decode
 from ledgerloom.operators import profile, quality
 from ledgerloom.operators.joins import matching_keys
 from ledgerloom.plans import vocabularies as V
@@ -140,10 +140,7 @@ def gender_source_comparison(m: SalesModel) -> DataFrame:
     c = m.silver_customers.select("cst_key", "cst_gndr")
     d = m.silver_demographics.select(match_key("cid").alias("_dk"), "gen")
     joined = c.join(d, match_key(c["cst_key"]) == d["_dk"], "left")
-    triples = joined.select(
-        "cst_gndr", "gen", prefer_source(F.col("cst_gndr"), F.col("gen")).alias("new_gen")
-    ).distinct()
-    return quality.sorted_report(triples, ["cst_gndr", "gen"])
+    return quality.compare_sources(joined, "cst_gndr", "gen", "new_gen")
 
 
 def customer_match_coverage(m: SalesModel) -> DataFrame:

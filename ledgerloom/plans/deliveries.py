@@ -11,6 +11,7 @@ those files harmlessly.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,23 +47,30 @@ def apply_deliveries(
     if store.exists(LAYER, "applied_files"):
         applied = store.read(LAYER, "applied_files")
         lines = lines.join(applied, "file_name", "left_anti")
-    rejects = D.quarantine_delivery_lines(lines)
-    store.write(rejects, LAYER, "quarantine", run_id)
-    stored_rejects = store.read_version(LAYER, "quarantine", run_id)
-    if max_errors is not None:
-        over = D.rejects_over_limit(stored_rejects, max_errors)
-        worst = over.orderBy(F.col("rejected_lines").desc()).limit(5).collect()
-        if worst:
-            detail = ", ".join(f"{r.file_name}: {r.rejected_lines}" for r in worst)
-            raise TooManyRejects(f"files over the reject limit of {max_errors}: {detail}")
-    new_rows = D.parse_delivery_lines(lines)
-    if store.exists(LAYER, "sales"):
-        merged = D.latest_per_key(store.read(LAYER, "sales").unionByName(new_rows))
-    else:
-        merged = D.latest_per_key(new_rows)
-    store.write(merged, LAYER, "sales", run_id)
-    files = lines.select("file_name").distinct()
-    if store.exists(LAYER, "applied_files"):
-        files = files.unionByName(store.read(LAYER, "applied_files")).distinct()
-    store.write(files, LAYER, "applied_files", run_id)
+    # Classify every new line once; both the quarantine and the merge read it.
+    classified = D.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+        store.write(rejects, LAYER, "quarantine", run_id)
+        stored_rejects = store.read_version(LAYER, "quarantine", run_id)
+        if max_errors is not None:
+            over = D.rejects_over_limit(stored_rejects, max_errors)
+            worst = over.orderBy(F.col("rejected_lines").desc()).limit(5).collect()
+            if worst:
+                detail = ", ".join(f"{r.file_name}: {r.rejected_lines}" for r in worst)
+                raise TooManyRejects(f"files over the reject limit of {max_errors}: {detail}")
+        new_rows = classified.where(F.col("reason").isNull()).select(
+            *D.SALES_SCHEMA.fieldNames(), "file_name", "line_no"
+        )
+        if store.exists(LAYER, "sales"):
+            merged = D.latest_per_key(store.read(LAYER, "sales").unionByName(new_rows))
+        else:
+            merged = D.latest_per_key(new_rows)
+        store.write(merged, LAYER, "sales", run_id)
+        files = classified.select("file_name").distinct()
+        if store.exists(LAYER, "applied_files"):
+            files = files.unionByName(store.read(LAYER, "applied_files")).distinct()
+        store.write(files, LAYER, "applied_files", run_id)
+    finally:
+        classified.unpersist()
     return {"run_id": run_id, "rejected_lines": stored_rejects.count()}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import match_key, prefer_source
-from ledgerloom.operators.joins import bounded_broadcast
+from ledgerloom.operators.joins import bounded_broadcast, resolve_keys
 from ledgerloom.operators.surrogate import assign_surrogate_key
 
 CUSTOMER_COLUMNS = (
@@ -86,11 +86,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     product version whatever their date; unmatched lines keep NULL keys and
     several matching dimension rows multiply the line.
     """
-    p = products.select(match_key("product_number").alias("_pn"), "product_key")
-    c = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-    joined = sales.join(p, match_key(sales["sls_prd_key"]) == p["_pn"], "left").join(
-        c, sales["sls_cust_id"] == c["_cid"], "left"
-    )
+    joined = resolve_keys(sales, products, "sls_prd_key", "product_number", "product_key")
+    joined = resolve_keys(joined, customers, "sls_cust_id", "customer_id", "customer_key", normalize=False)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -31,6 +31,12 @@ def new_run_id() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` to SQL in this session as the view ``name``."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
