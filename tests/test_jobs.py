@@ -94,3 +94,46 @@ def test_published_fact_uses_same_run_keys(spark, data_root, scratch):
     dims = store.read("gold", "dim_products").select(F.col("product_key").alias("k"))
     orphans = fact.where(F.col("product_key").isNotNull()).join(dims, fact["product_key"] == dims["k"], "left_anti")
     assert orphans.count() == 0
+
+
+def test_csv_extracts_load_like_parquet(spark, data_root, scratch):
+    from pyspark.sql.types import StringType
+
+    src = os.path.join(data_root, "sf0.001")
+    csv_dir = os.path.join(scratch, "csv")
+    for name in BRONZE_SCHEMAS:
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        (
+            df.coalesce(1)
+            .write.option("header", "true")
+            .option("quote", "\u0000")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("emptyValue", "")
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+            .csv(f"{csv_dir}/{name}.csv")
+        )
+    store = TableStore(spark, os.path.join(scratch, "wh"))
+    rows = jobs.load_bronze(spark, csv_dir, store, source_format="csv")
+    assert [r[3] for r in rows] == ["ok"] * len(BRONZE_SCHEMAS)
+    for name, schema in BRONZE_SCHEMAS.items():
+        # An empty field reads as NULL, so compare with empty strings as NULL.
+        expected = spark.read.parquet(f"{src}/{name}.parquet").select(
+            *[
+                F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+                for f in schema.fields
+            ]
+        )
+        assert _rows(store.read("bronze", name)) == _rows(expected), name
+
+
+def test_failed_write_leaves_no_version(spark, scratch):
+    store = TableStore(spark, scratch)
+    good = spark.range(5).withColumnRenamed("id", "x")
+    store.write(good, "bronze", "t", "v1")
+    bad = spark.range(5).select(F.when(F.col("id") == 3, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("x"))
+    with pytest.raises(Exception):
+        store.write(bad, "bronze", "t", "v2")
+    assert store.committed_versions("bronze", "t") == ["v1"]
+    assert not os.path.exists(store.version_dir("bronze", "t", "v2"))
+    assert sorted(r.x for r in store.read("bronze", "t").collect()) == [0, 1, 2, 3, 4]
