@@ -169,12 +169,17 @@ def refresh_warehouse(
 
 def store_quality_reports(spark: SparkSession, store: TableStore, params: RunParams | None = None,
                           run_id: str | None = None) -> None:
-    """Compute the silver and gold quality reports over the stored tables and
-    store them with the run's load timestamp."""
+    """Compute the silver and gold quality reports over the stored tables of the
+    current load and store them with the run's load timestamp."""
     run_id = run_id or new_run_id()
     params = params or RunParams()
-    bronze = {name: store.read("bronze", name) for name in BRONZE_SCHEMAS}
-    m = SalesModel(spark, bronze=bronze, params=params)
+    m = SalesModel.from_tables(
+        spark,
+        bronze={name: store.read("bronze", name) for name in BRONZE_SCHEMAS},
+        silver={name: store.read("silver", name) for name in SILVER_TABLES},
+        gold={name: store.read("gold", name) for name in GOLD_TABLES},
+        params=params,
+    )
     for name, report in (("silver_quality_report", checks.silver_quality_report(m)),
                          ("gold_quality_report", checks.gold_quality_report(m))):
         stamped = report.withColumn("dwh_create_date", timestamp_ntz_literal(params.loaded_at))
@@ -226,8 +231,3 @@ def current_table(spark: SparkSession, data_dir: str, layer: str, table: str) ->
     """Current stored version of a table of the warehouse for ``data_dir``."""
     return warehouse_store(spark, data_dir).read(layer, table)
 
-
-__all__ = [
-    "GOLD_TABLES", "LoadFailed", "load_bronze", "load_silver", "load_gold", "refresh_warehouse",
-    "store_quality_reports", "warehouse_store",
-]

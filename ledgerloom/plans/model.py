@@ -35,6 +35,34 @@ class SalesModel:
         self._bronze = dict(bronze or {})
         self.key_options = dict(key_options or {})
 
+    @classmethod
+    def from_tables(
+        cls,
+        spark: SparkSession,
+        bronze: dict[str, DataFrame],
+        silver: dict[str, DataFrame] | None = None,
+        gold: dict[str, DataFrame] | None = None,
+        params: RunParams | None = None,
+    ) -> "SalesModel":
+        """A model over stored tables: given layers are used as they are and only
+        missing ones are derived. ``silver`` is keyed by silver table name
+        (``crm_cust_info``...), ``gold`` by ``dim_customers``, ``dim_products``,
+        ``fact_sales``."""
+        m = cls(spark, bronze=bronze, params=params)
+        names = {
+            "crm_cust_info": "silver_customers",
+            "crm_prd_info": "silver_products",
+            "crm_sales_details": "silver_sales",
+            "erp_cust_az12": "silver_demographics",
+            "erp_loc_a101": "silver_locations",
+            "erp_px_cat_g1v2": "silver_categories",
+        }
+        for table, df in (silver or {}).items():
+            m.__dict__[names[table]] = df
+        for table, df in (gold or {}).items():
+            m.__dict__[table] = df
+        return m
+
     def raw(self, name: str) -> DataFrame:
         """Bronze table ``name`` with its declared schema, bound by position."""
         if name not in self._bronze:

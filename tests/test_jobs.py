@@ -137,3 +137,20 @@ def test_failed_write_leaves_no_version(spark, scratch):
     assert store.committed_versions("bronze", "t") == ["v1"]
     assert not os.path.exists(store.version_dir("bronze", "t", "v2"))
     assert sorted(r.x for r in store.read("bronze", "t").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_quality_reports_over_stored_load(spark, data_root, scratch):
+    from ledgerloom.plans import checks
+    from ledgerloom.plans.model import SalesModel
+    from ledgerloom.plans.params import RunParams
+
+    src = os.path.join(data_root, "sf0.001")
+    store = TableStore(spark, scratch)
+    jobs.refresh_warehouse(spark, src, store)
+    jobs.store_quality_reports(spark, store)
+    silver = store.read("reports", "silver_quality_report")
+    gold_report = store.read("reports", "gold_quality_report")
+    assert silver.count() == len(checks.SILVER_CHECKS) and gold_report.count() == len(checks.GOLD_CHECKS)
+    assert {r.dwh_create_date for r in silver.collect()} == {RunParams().loaded_at}
+    fresh = {r.check_name: r.offending_rows for r in checks.silver_quality_report(SalesModel(spark, src)).collect()}
+    assert {r.check_name: r.offending_rows for r in silver.collect()} == fresh
