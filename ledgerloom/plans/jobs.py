@@ -74,12 +74,23 @@ def report_frame(spark: SparkSession, rows: Sequence[ReportRow]) -> DataFrame:
     return spark.createDataFrame(list(rows), REPORT_SCHEMA)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an extract delivered as fewer splits than the cluster has cores.
+
+    A large extract arrives as many files and is left alone. One or two big
+    files would otherwise be read, and written to bronze, by one or two tasks,
+    and every later layer would inherit that parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def bronze_steps(spark: SparkSession, source_dir: str, source_format: str = "parquet"):
     def reader(name: str) -> Callable[[], DataFrame]:
         schema = BRONZE_SCHEMAS[name]
         if source_format == "csv":
-            return lambda: read_extract(spark, f"{source_dir.rstrip('/')}/{name}.csv", schema)
-        return lambda: conform_to_schema(read_table(spark, source_dir, name), schema)
+            return lambda: spread(read_extract(spark, f"{source_dir.rstrip('/')}/{name}.csv", schema))
+        return lambda: spread(conform_to_schema(read_table(spark, source_dir, name), schema))
 
     return [(name, reader(name)) for name in BRONZE_SCHEMAS]
 
