@@ -1,7 +1,8 @@
 """Layer jobs: full refreshes of bronze, silver and gold, and the whole warehouse.
 
 Each job refreshes its tables in a fixed order through the ``TableStore``
-(new version, then commit), times each table, counts the rows written with a
+(new version, then commit, then publish as ``<layer>.<table>``), times each
+table, counts the rows written with a
 ``DataFrame.observe`` metric collected during the write (no second pass), and
 stops at the first failure. The run report is recorded in the store before a
 failure is raised, and is returned as a DataFrame
@@ -10,6 +11,7 @@ failure is raised, and is returned as a DataFrame
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import time
 import uuid
@@ -54,6 +56,7 @@ def _refresh_tables(
             df = build().observe(obs, F.count(F.lit(1)).alias("rows"))
             store.write(df, layer, table, run_id)
             written = int(obs.get["rows"])
+            store.publish(layer, table)
             rows.append((layer, table, written, "ok", None, time.perf_counter() - start))
         except Exception as exc:  # recorded in the report, then raised
             rows.append((layer, table, None, "failed", f"{type(exc).__name__}: {exc}"[:4000],
@@ -85,14 +88,30 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def bronze_steps(spark: SparkSession, source_dir: str, source_format: str = "parquet"):
-    def reader(name: str) -> Callable[[], DataFrame]:
-        schema = BRONZE_SCHEMAS[name]
-        if source_format == "csv":
-            return lambda: spread(read_extract(spark, f"{source_dir.rstrip('/')}/{name}.csv", schema))
-        return lambda: spread(conform_to_schema(read_table(spark, source_dir, name), schema))
+def bronze_extract(
+    spark: SparkSession, source_dir: str, name: str, source_format: str = "parquet"
+) -> DataFrame:
+    """Raw extract ``name`` with its declared bronze schema, fields bound by position.
+
+    ``parquet`` reads ``<source_dir>/<name>.parquet``; ``csv`` reads
+    ``<source_dir>/<name>.csv`` (header skipped, padding kept, empty is NULL,
+    a malformed row fails the load).
+    """
+    schema = BRONZE_SCHEMAS[name]
+    if source_format == "csv":
+        df = read_extract(spark, f"{source_dir.rstrip('/')}/{name}.csv", schema)
+    elif source_format == "parquet":
+        df = conform_to_schema(read_table(spark, source_dir, name), schema)
+    else:
+        raise ValueError(f"unknown extract format {source_format!r}")
+    return spread(df)
 
-    return [(name, reader(name)) for name in BRONZE_SCHEMAS]
+
+def bronze_steps(spark: SparkSession, source_dir: str, source_format: str = "parquet"):
+    return [
+        (name, functools.partial(bronze_extract, spark, source_dir, name, source_format))
+        for name in BRONZE_SCHEMAS
+    ]
 
 
 def load_bronze(
@@ -153,7 +172,6 @@ def load_gold(
     rows: list[ReportRow] = []
     for step in steps:
         rows += _refresh_tables(store, "gold", [step], run_id, list(_done or []) + rows)
-        store.publish("gold", step[0])
     if _done is None:
         record_report(store, rows, run_id)
     return rows
