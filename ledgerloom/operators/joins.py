@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import match_key
+from ledgerloom.operators.skew import salted_left_join
 
 # Largest row count broadcast without asking the optimizer.
 BROADCAST_MAX_ROWS = 200_000
@@ -57,16 +58,19 @@ def resolve_keys(
     dim_key: str,
     surrogate: str,
     normalize: bool = True,
+    hot: Sequence[str] = (),
+    salts: int = 1,
 ) -> DataFrame:
     """Add ``surrogate`` from ``dim`` by natural key, keeping every fact row.
 
     Only the natural and surrogate key of the dimension take part. A fact
     without a match keeps a NULL key; several matching dimension rows multiply
-    the fact row.
+    the fact row. Fact rows of ``hot`` keys (compared in their normalized,
+    string form) are spread over ``salts`` join partitions.
     """
-    d = dim.select(F.col(dim_key).alias("_natural"), surrogate)
-    cond = key_equals(fact[fact_key], d["_natural"], normalize) if normalize else fact[fact_key] == d["_natural"]
-    return fact.join(d, cond, "left").drop("_natural")
+    d = dim.select((match_key(dim_key) if normalize else F.col(dim_key)).alias("_natural"), surrogate)
+    key = match_key(fact[fact_key]) if normalize else fact[fact_key]
+    return salted_left_join(fact, d, key, d["_natural"], hot, salts).drop("_natural")
 
 
 def matching_keys(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import match_key, prefer_source
 from ledgerloom.operators.joins import bounded_broadcast, resolve_keys
+from ledgerloom.operators.skew import SAMPLE_FRACTION, hot_keys
 from ledgerloom.operators.surrogate import assign_surrogate_key
 
 CUSTOMER_COLUMNS = (
@@ -79,15 +80,33 @@ def dim_products(products: DataFrame, categories: DataFrame, **key_options) -> D
     return assign_surrogate_key(rows, ["start_date", "product_number"], "product_key", **key_options)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(
+    sales: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    salts: int | None = None,
+    hot_fraction: float = SAMPLE_FRACTION,
+) -> DataFrame:
     """Sales lines with both surrogate keys in place of the natural keys.
 
     Only two columns of each dimension take part. Lines link to the current
     product version whatever their date; unmatched lines keep NULL keys and
-    several matching dimension rows multiply the line.
+    several matching dimension rows multiply the line. Product keys and
+    customers holding a large share of the lines (found from one sample of
+    the two key columns) are spread over ``salts`` join partitions (default:
+    the cluster's parallelism).
     """
-    joined = resolve_keys(sales, products, "sls_prd_key", "product_number", "product_key")
-    joined = resolve_keys(joined, customers, "sls_cust_id", "customer_id", "customer_key", normalize=False)
+    hot = hot_keys(
+        sales, {"product": match_key("sls_prd_key"), "customer": F.col("sls_cust_id")}, fraction=hot_fraction
+    )
+    salts = salts or sales.sparkSession.sparkContext.defaultParallelism
+    joined = resolve_keys(
+        sales, products, "sls_prd_key", "product_number", "product_key", hot=hot["product"], salts=salts
+    )
+    joined = resolve_keys(
+        joined, customers, "sls_cust_id", "customer_id", "customer_key", normalize=False,
+        hot=hot["customer"], salts=salts,
+    )
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

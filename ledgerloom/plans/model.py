@@ -26,6 +26,7 @@ class SalesModel:
         params: RunParams | None = None,
         bronze: dict[str, DataFrame] | None = None,
         key_options: dict | None = None,
+        fact_options: dict | None = None,
     ) -> None:
         if data_dir is None and bronze is None:
             raise ValueError("give a data folder or bronze DataFrames")
@@ -34,6 +35,7 @@ class SalesModel:
         self.params = params or RunParams()
         self._bronze = dict(bronze or {})
         self.key_options = dict(key_options or {})
+        self.fact_options = dict(fact_options or {})
 
     @classmethod
     def from_tables(
@@ -111,4 +113,6 @@ class SalesModel:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return gold.fact_sales(self.silver_sales, self.dim_products, self.dim_customers)
+        return gold.fact_sales(
+            self.silver_sales, self.dim_products, self.dim_customers, **self.fact_options
+        )

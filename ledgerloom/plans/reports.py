@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import completed_years, first_of_month, match_key, month_diff
 from ledgerloom.operators.ordered import ranked_running_sums
+from ledgerloom.operators.skew import SAMPLE_FRACTION, hot_keys, salted_left_join
 from ledgerloom.plans.params import DEFAULT_AS_OF
 
 
@@ -369,11 +370,15 @@ def pareto_products(sales: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_product_version(sales: DataFrame, products: DataFrame) -> DataFrame:
+def sales_by_product_version(
+    sales: DataFrame, products: DataFrame, salts: int | None = None, hot_fraction: float = SAMPLE_FRACTION
+) -> DataFrame:
     """Each sales line with the product version valid on its order date.
 
     An equi-join on the normalized product key with the date range as a join
-    condition; a hot product key is split by adaptive skew-join handling.
+    condition. Lines of product keys holding a large share of all lines are
+    spread over ``salts`` join partitions, the versions of those keys being
+    replicated per salt.
     """
     s = sales.select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity",
@@ -382,12 +387,12 @@ def sales_by_product_version(sales: DataFrame, products: DataFrame) -> DataFrame
     v = products.select(
         match_key("prd_key").alias("_vk"), "prd_id", "cat_id", "prd_cost", "prd_start_dt", "prd_end_dt"
     ).where(F.col("_vk").isNotNull() & F.col("prd_start_dt").isNotNull())
-    cond = (
-        (s["_sk"] == v["_vk"])
-        & (v["prd_start_dt"] <= s["sls_order_dt"])
-        & (v["prd_end_dt"].isNull() | (s["sls_order_dt"] <= v["prd_end_dt"]))
+    in_range = (v["prd_start_dt"] <= s["sls_order_dt"]) & (
+        v["prd_end_dt"].isNull() | (s["sls_order_dt"] <= v["prd_end_dt"])
     )
-    return s.join(v, cond, "left").select(
+    hot = hot_keys(s, {"product": F.col("_sk")}, fraction=hot_fraction)["product"]
+    salts = salts or sales.sparkSession.sparkContext.defaultParallelism
+    return salted_left_join(s, v, s["_sk"], v["_vk"], hot, salts, condition=in_range).select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity", "prd_id", "cat_id", "prd_cost"
     )
 
