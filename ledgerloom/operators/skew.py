@@ -22,6 +22,8 @@ HOT_SHARE = 0.01
 # Keys seen fewer times than this in the sample are never reported.
 MIN_SAMPLED = 20
 MAX_HOT_KEYS = 1000
+# A key is only worth spreading when its rows would make one task long.
+MIN_HOT_ROWS = 1_000_000
 
 
 def hot_keys(
@@ -30,8 +32,10 @@ def hot_keys(
     share: float = HOT_SHARE,
     fraction: float = SAMPLE_FRACTION,
     seed: int = 13,
+    min_rows: int = MIN_HOT_ROWS,
 ) -> dict[str, list]:
-    """Values holding at least ``share`` of the rows, per named key expression.
+    """Values holding at least ``share`` of the rows and an estimated
+    ``min_rows`` rows, per named key expression.
 
     One sampling job; at most ``MAX_HOT_KEYS`` sampled counts reach the driver.
     Keys are compared as strings.
@@ -51,7 +55,8 @@ def hot_keys(
     total = next((r.n for r in counts if r.kind == "*"), 0)
     out: dict[str, list] = {name: [] for name in keys}
     for r in counts:
-        if r.kind != "*" and r.key is not None and total and r.n >= share * total:
+        big = r.n / fraction >= min_rows
+        if r.kind != "*" and r.key is not None and total and r.n >= share * total and big:
             out[r.kind].append(r.key)
     return out
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import match_key, prefer_source
 from ledgerloom.operators.joins import bounded_broadcast, resolve_keys
-from ledgerloom.operators.skew import SAMPLE_FRACTION, hot_keys
+from ledgerloom.operators.skew import MIN_HOT_ROWS, SAMPLE_FRACTION, hot_keys
 from ledgerloom.operators.surrogate import assign_surrogate_key
 
 CUSTOMER_COLUMNS = (
@@ -86,6 +86,7 @@ def fact_sales(
     customers: DataFrame,
     salts: int | None = None,
     hot_fraction: float = SAMPLE_FRACTION,
+    hot_min_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Sales lines with both surrogate keys in place of the natural keys.
 
@@ -97,7 +98,8 @@ def fact_sales(
     the cluster's parallelism).
     """
     hot = hot_keys(
-        sales, {"product": match_key("sls_prd_key"), "customer": F.col("sls_cust_id")}, fraction=hot_fraction
+        sales, {"product": match_key("sls_prd_key"), "customer": F.col("sls_cust_id")},
+        fraction=hot_fraction, min_rows=hot_min_rows,
     )
     salts = salts or sales.sparkSession.sparkContext.defaultParallelism
     joined = resolve_keys(
