@@ -75,15 +75,19 @@ def salted_left_join(
     ``salts`` partitions.
 
     The salt of a left row is a hash of the whole row, so it is repeatable.
-    Join keys are compared as given; hot keys are given as strings.
+    Join keys are compared as given; hot keys may be given as strings.
     """
     if not hot or salts <= 1:
         cond = left_key == right_key
         return left.join(right, cond if condition is None else cond & condition, "left")
-    hot_values = list(hot)
+    # Compare in the keys' own types, so no row is converted to text.
+    left_type = left.select(left_key).schema.fields[0].dataType
+    right_type = right.select(right_key).schema.fields[0].dataType
+    left_hot = [F.lit(v).cast(left_type) for v in hot]
+    right_hot = [F.lit(v).cast(right_type) for v in hot]
     left_salted = left.withColumn(
         "_salt",
-        F.when(left_key.cast("string").isin(hot_values), F.pmod(F.xxhash64(*left.columns), F.lit(salts))).otherwise(
+        F.when(left_key.isin(*left_hot), F.pmod(F.xxhash64(*left.columns), F.lit(salts))).otherwise(
             F.lit(0).cast("long")
         ),
     )
@@ -91,7 +95,7 @@ def salted_left_join(
         "_rsalt",
         F.explode(
             F.when(
-                right_key.cast("string").isin(hot_values),
+                right_key.isin(*right_hot),
                 F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")),
             ).otherwise(F.array(F.lit(0).cast("long")))
         ),

@@ -53,3 +53,11 @@ def test_versioned_join_with_salted_hot_keys_matches_reference(spark, data_root)
         m.silver_sales, m.silver_products, salts=5, hot_fraction=1.0, hot_min_rows=0
     )
     assert_same_rows(df, d, reference_sql("sales_by_product_version"))
+
+
+def test_salted_join_on_numeric_keys(spark):
+    left = spark.createDataFrame([(7, i) for i in range(50)] + [(8, 1), (None, 2)], "k long, v int")
+    right = spark.createDataFrame([(7, "a"), (8, "b")], "rk long, s string")
+    plain = left.join(right, left["k"] == right["rk"], "left")
+    salted = salted_left_join(left, right, left["k"], right["rk"], ["7"], salts=4)
+    assert _rows(salted) == _rows(plain)

@@ -78,3 +78,20 @@ def test_delivery_stream_equals_batch_ingestion(spark, data_root, scratch):
     assert _rows(store.read(S.DELIVERY_LAYER, "sales")) == _rows(expected)
     quarantined = store.read_all(S.DELIVERY_LAYER, "quarantine")
     assert quarantined.count() == quarantined.select("file_name", "line_no").distinct().count()
+
+
+def test_impossible_date_stops_the_silver_stream(spark, scratch):
+    import pytest
+
+    from ledgerloom.plans.schemas import BRONZE_SCHEMAS
+
+    # A made-up line with February 30th as its order date.
+    bad = spark.createDataFrame(
+        [("SO1", "P1", 1, 20240230, 0, 0, 10, 1, 10)], BRONZE_SCHEMAS["crm_sales_details"]
+    )
+    bad.write.parquet(os.path.join(scratch, "in", "part000"))
+    query = S.start_silver_sales_stream(
+        spark, os.path.join(scratch, "in", "*"), os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    )
+    with pytest.raises(Exception, match="impossible"):
+        S.run_to_end(query)
