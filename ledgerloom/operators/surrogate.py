@@ -12,7 +12,8 @@ Here keys 1..N are assigned in parallel:
 3. Rows are counted per bucket; a running sum over the (bounded) bucket
    counts gives each bucket's offset, which is broadcast back.
 4. Within a bucket, a running sum of copy counts gives each distinct row's
-   first key; copies are expanded in bounded chunks.
+   first key. Copies expand where they are; a row repeated very often is cut
+   into chunks that are spread over tasks first.
 
 The order among rows equal in ``order_by`` follows the remaining columns,
 ascending with NULL first, so the result never depends on the sample or on
@@ -89,19 +90,31 @@ def assign_surrogate_key(
         numbered = bucketed.withColumn("_upto", F.sum("_copies").over(within)).join(
             F.broadcast(offsets), "_bucket"
         )
-    first = F.col("_offset") + F.col("_upto") - F.col("_copies") + 1
-
-    chunks = numbered.select(
-        *cols,
-        "_copies",
-        first.alias("_first"),
-        F.explode(
-            F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("long"))
-        ).alias("_chunk"),
+    numbered = numbered.select(
+        *cols, "_copies", (F.col("_offset") + F.col("_upto") - F.col("_copies") + 1).alias("_first")
+    )
+    # Rows repeated at most COPY_CHUNK times expand where they are.
+    few = numbered.where(F.col("_copies") <= COPY_CHUNK).select(
+        F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)).alias(name), *cols
+    )
+    # A row repeated more often is cut into chunks that are spread over tasks
+    # before they expand, so one hot row never expands in a single task.
+    chunked = (
+        numbered.where(F.col("_copies") > COPY_CHUNK)
+        .select(
+            *cols,
+            "_copies",
+            "_first",
+            F.explode(
+                F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("long"))
+            ).alias("_chunk"),
+        )
+        .repartition("_first", "_chunk")
     )
     lo = F.col("_first") + F.col("_chunk") * COPY_CHUNK
     hi = F.least(F.col("_first") + F.col("_copies"), lo + COPY_CHUNK) - 1
-    return chunks.select(F.explode(F.sequence(lo, hi)).alias(name), *cols)
+    many = chunked.select(F.explode(F.sequence(lo, hi)).alias(name), *cols)
+    return few.unionByName(many)
 
 
 def sample_for_buckets(
