@@ -138,7 +138,9 @@ def customer_name_whitespace(m: SalesModel) -> DataFrame:
 def gender_source_comparison(m: SalesModel) -> DataFrame:
     """Distinct (CRM gender, ERP gender, resolved gender) triples, sorted."""
     c = m.silver_customers.select("cst_key", "cst_gndr")
-    d = m.silver_demographics.select(match_key("cid").alias("_dk"), "gen")
+    # Only distinct triples are reported, so repeated ERP rows of one customer
+    # are reduced before the join.
+    d = m.silver_demographics.select(match_key("cid").alias("_dk"), "gen").distinct()
     joined = c.join(d, match_key(c["cst_key"]) == d["_dk"], "left")
     return quality.compare_sources(joined, "cst_gndr", "gen", "new_gen")
 
