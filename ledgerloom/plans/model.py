@@ -27,6 +27,7 @@ class SalesModel:
         bronze: dict[str, DataFrame] | None = None,
         key_options: dict | None = None,
         fact_options: dict | None = None,
+        window_options: dict | None = None,
     ) -> None:
         if data_dir is None and bronze is None:
             raise ValueError("give a data folder or bronze DataFrames")
@@ -36,6 +37,7 @@ class SalesModel:
         self._bronze = dict(bronze or {})
         self.key_options = dict(key_options or {})
         self.fact_options = dict(fact_options or {})
+        self.window_options = dict(window_options or {})
 
     @classmethod
     def from_tables(
@@ -79,7 +81,7 @@ class SalesModel:
 
     @cached_property
     def silver_products(self) -> DataFrame:
-        return silver.silver_products(self.raw("crm_prd_info"), self.params.loaded_at)
+        return silver.silver_products(self.raw("crm_prd_info"), self.params.loaded_at, **self.window_options)
 
     @cached_property
     def silver_sales(self) -> DataFrame:

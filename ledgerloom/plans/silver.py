@@ -56,7 +56,9 @@ def silver_customers(raw: DataFrame, loaded_at: dt.datetime = DEFAULT_LOADED_AT)
     )
 
 
-def silver_products(raw: DataFrame, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
+def silver_products(
+    raw: DataFrame, loaded_at: dt.datetime = DEFAULT_LOADED_AT, **window_options
+) -> DataFrame:
     """Every product version with category id, short key, cost, line and rebuilt validity.
 
     Validity is rebuilt per full raw key (compared without trailing spaces and
@@ -67,6 +69,7 @@ def silver_products(raw: DataFrame, loaded_at: dt.datetime = DEFAULT_LOADED_AT)
     versioned = derive_validity(
         raw, match_key("prd_key"), start="prd_start_dt", end="prd_end_dt",
         tie_break=["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"],
+        **window_options,
     )
     return versioned.select(
         "prd_id",

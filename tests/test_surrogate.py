@@ -76,3 +76,30 @@ def test_dimensions_with_many_buckets_match_reference(spark, data_root):
     m = SalesModel(spark, d, key_options={"rows_per_bucket": 40, "sample_fraction": 0.5})
     for name in ("dim_customers", "dim_products", "fact_sales"):
         assert_same_rows(getattr(m, name), d, reference_sql(name))
+
+
+def test_validity_in_many_ranges_matches_reference(spark, data_root):
+    import os
+
+    from ledgerloom.plans.model import SalesModel
+    from ledgerloom.plans.reference_sql import reference_sql
+    from tests.compare import assert_same_rows
+
+    for folder in ("odd", "sf0.01"):
+        d = os.path.join(data_root, folder)
+        m = SalesModel(spark, d, window_options={"rows_per_bucket": 7, "sample_fraction": 0.5})
+        assert_same_rows(m.silver_products, d, reference_sql("silver_products"))
+
+
+def test_one_group_split_over_ranges(spark):
+    import datetime as dt
+
+    from ledgerloom.operators.windows import derive_validity
+
+    # Made-up versions: one key holds almost all rows; equal and NULL starts included.
+    rows = [("K", i, dt.datetime(2000, 1, 1) + dt.timedelta(days=(i // 2) * 3)) for i in range(120)]
+    rows += [("K", 500, None), ("Q", 1, dt.datetime(2001, 1, 1)), (None, 7, dt.datetime(2002, 1, 1)), (None, 8, None)]
+    df = spark.createDataFrame(rows, "k string, id int, s timestamp_ntz")
+    plain = derive_validity(df, F.col("k"), "s", "e", tie_break=["id"], rows_per_bucket=10**9)
+    split = derive_validity(df, F.col("k"), "s", "e", tie_break=["id"], rows_per_bucket=5, sample_fraction=1.0)
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
