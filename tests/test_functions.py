@@ -139,3 +139,25 @@ def test_derive_validity(spark):
     out = derive_validity(df, match_key("key"), "start", "end", tie_break=["id"])
     got = {r.id: r.end for r in out.collect()}
     assert got == {1: dt.date(2024, 2, 29), 2: None, 3: dt.date(2023, 12, 31), 4: None}
+
+
+def _expected_int_date(d):
+    if d is None or d == 0 or len(str(d)) != 8 or d < 0:
+        return None
+    try:
+        return dt.date(d // 10000, d // 100 % 100, d % 100)
+    except ValueError:
+        return None
+
+
+def test_int_dates_match_calendar_on_many_values(spark):
+    import random
+
+    rng = random.Random(11)
+    values = [rng.randint(10_000_000, 99_999_999) for _ in range(3000)]
+    values += [rng.randint(19_000_101, 20_501_231) for _ in range(3000)]
+    values += [y * 10000 + m * 100 + d for y in (1900, 2000, 2023, 2024, 2100) for m in range(0, 14) for d in (0, 1, 28, 29, 30, 31, 32)]
+    values += [None, 0, -1, -1_234_567, -9_999_999, 1_234_567, 123_456_789, 2_147_483_647, -2_147_483_648]
+    df = spark.createDataFrame([(v,) for v in values], "d int")
+    got = [r.x for r in df.select(parse_int_date("d", strict=False).alias("x")).collect()]
+    assert got == [_expected_int_date(v) for v in values]
