@@ -154,3 +154,22 @@ def test_quality_reports_over_stored_load(spark, data_root, scratch):
     assert {r.dwh_create_date for r in silver.collect()} == {RunParams().loaded_at}
     fresh = {r.check_name: r.offending_rows for r in checks.silver_quality_report(SalesModel(spark, src)).collect()}
     assert {r.check_name: r.offending_rows for r in silver.collect()} == fresh
+
+
+def test_failed_silver_table_keeps_previous_content(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    store = TableStore(spark, scratch)
+    jobs.load_bronze(spark, src, store)
+    jobs.load_silver(spark, store)
+    before = _rows(store.read("silver", "crm_sales_details"))
+    customers_before = store.current_version("silver", "crm_cust_info")
+    # A made-up bronze sales table whose only line has an impossible date.
+    bad = spark.createDataFrame(
+        [("SO1", "P", 1, 20230229, 0, 0, 10, 1, 10)], BRONZE_SCHEMAS["crm_sales_details"]
+    )
+    store.write(bad, "bronze", "crm_sales_details", "z-bad")
+    with pytest.raises(jobs.LoadFailed) as err:
+        jobs.load_silver(spark, store)
+    assert [r[3] for r in err.value.report] == ["ok", "ok", "failed"]
+    assert store.current_version("silver", "crm_cust_info") != customers_before
+    assert _rows(store.read("silver", "crm_sales_details")) == before

@@ -95,3 +95,15 @@ def test_impossible_date_stops_the_silver_stream(spark, scratch):
     )
     with pytest.raises(Exception, match="impossible"):
         S.run_to_end(query)
+
+
+def test_replayed_distinct_batch_is_applied_once(spark, scratch):
+    store = TableStore(spark, scratch)
+    batch = spark.createDataFrame(
+        [("2026-01-01", "order", "SO1"), ("2026-01-01", "customer", "7")], "order_month string, kind string, key string"
+    ).withColumn("order_month", F.col("order_month").cast("date"))
+    add = S._add_distinct(store)
+    add(batch, 3)
+    add(batch, 3)  # a replay after a crash
+    row = store.read(S.LAYER, S.MONTHLY_DISTINCT).collect()[0]
+    assert (row.order_count, row.customer_count) == (1, 1)
