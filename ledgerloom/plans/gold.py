@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import match_key, prefer_source
 from ledgerloom.operators.joins import bounded_broadcast, resolve_keys
-from ledgerloom.operators.skew import MIN_HOT_ROWS, SAMPLE_FRACTION, hot_keys
+from ledgerloom.operators.skew import MIN_HOT_ROWS, SAMPLE_FRACTION, fanout_left_join, hot_keys
 from ledgerloom.operators.surrogate import assign_surrogate_key
 
 CUSTOMER_COLUMNS = (
@@ -24,14 +24,26 @@ FACT_COLUMNS = (
 )
 
 
-def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def customer_rows(
+    customers: DataFrame,
+    demographics: DataFrame,
+    locations: DataFrame,
+    salts: int | None = None,
+    hot_fraction: float = SAMPLE_FRACTION,
+    hot_min_rows: int = MIN_HOT_ROWS,
+) -> DataFrame:
     """Customers with every matching demographics and location row (fan-out kept),
     gender resolved CRM first; not yet numbered."""
-    c = customers.alias("c")
+    c = customers.withColumn("_ck", match_key("cst_key")).alias("c")
     d = demographics.select(match_key("cid").alias("_dk"), "bdate", "gen").alias("d")
     loc = locations.select(match_key("cid").alias("_lk"), "cntry").alias("l")
-    ck = match_key(F.col("c.cst_key"))
-    joined = c.join(d, ck == F.col("d._dk"), "left").join(loc, ck == F.col("l._lk"), "left")
+    # Customer numbers repeated on a large share of ERP rows are spread over
+    # several join partitions (found from one sample of each ERP table).
+    hot_d = hot_keys(d, {"k": F.col("_dk")}, fraction=hot_fraction, min_rows=hot_min_rows)["k"]
+    hot_l = hot_keys(loc, {"k": F.col("_lk")}, fraction=hot_fraction, min_rows=hot_min_rows)["k"]
+    salts = salts or customers.sparkSession.sparkContext.defaultParallelism
+    joined = fanout_left_join(c, d, F.col("c._ck"), F.col("d._dk"), hot_d, salts)
+    joined = fanout_left_join(joined, loc, F.col("c._ck"), F.col("l._lk"), hot_l, salts)
     return joined.select(
         F.col("c.cst_id").alias("customer_id"),
         F.col("c.cst_key").alias("customer_number"),
