@@ -103,40 +103,3 @@ def salted_left_join(
     cond = (left_key == right_key) & (left_salted["_salt"] == right_salted["_rsalt"])
     joined = left_salted.join(right_salted, cond if condition is None else cond & condition, "left")
     return joined.drop("_salt", "_rsalt")
-
-
-def fanout_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: Column,
-    right_key: Column,
-    hot: Sequence[str],
-    salts: int,
-) -> DataFrame:
-    """``left`` left-joined to ``right`` when a key may repeat on a large share
-    of the ``right`` rows (``hot``, found on the right side).
-
-    Adaptive execution can split only the left side of a left join, so the
-    right rows of hot keys are spread over ``salts`` partitions instead, and
-    each left row of a hot key is replicated once per salt. A hot key has
-    right rows by definition, so those left rows join with an inner join;
-    all other rows take the plain left join.
-    """
-    if not hot or salts <= 1:
-        return left.join(right, left_key == right_key, "left")
-    left_type = left.select(left_key).schema.fields[0].dataType
-    right_type = right.select(right_key).schema.fields[0].dataType
-    left_hot = F.coalesce(left_key.isin(*[F.lit(v).cast(left_type) for v in hot]), F.lit(False))
-    right_hot = F.coalesce(right_key.isin(*[F.lit(v).cast(right_type) for v in hot]), F.lit(False))
-    cold_left, cold_right = left.where(~left_hot), right.where(~right_hot)
-    cold = cold_left.join(cold_right, left_key == right_key, "left")
-    hot_left = left.where(left_hot).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
-    )
-    hot_right = right.where(right_hot).withColumn(
-        "_rsalt", F.pmod(F.xxhash64(*right.columns), F.lit(salts))
-    )
-    spread = hot_left.join(
-        hot_right, (left_key == right_key) & (hot_left["_salt"] == hot_right["_rsalt"]), "inner"
-    ).drop("_salt", "_rsalt")
-    return cold.unionByName(spread)

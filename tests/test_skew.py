@@ -61,29 +61,3 @@ def test_salted_join_on_numeric_keys(spark):
     plain = left.join(right, left["k"] == right["rk"], "left")
     salted = salted_left_join(left, right, left["k"], right["rk"], ["7"], salts=4)
     assert _rows(salted) == _rows(plain)
-
-
-def test_fanout_join_equals_plain_join(spark):
-    from ledgerloom.operators.skew import fanout_left_join
-
-    # Made-up rows: key "h" repeats on most right rows; "z" and NULL have no right rows.
-    left = spark.createDataFrame([("h", 1), ("h", 2), ("a", 3), ("z", 4), (None, 5)], "k string, v int")
-    right = spark.createDataFrame([("h", i) for i in range(200)] + [("a", 7), ("a", 8), (None, 9)], "rk string, w int")
-    plain = left.join(right, left["k"] == right["rk"], "left")
-    spread = fanout_left_join(left, right, left["k"], right["rk"], ["h"], salts=6)
-    assert spread.columns == plain.columns
-    assert _rows(spread) == _rows(plain)
-
-
-def test_customer_rows_with_spread_erp_keys_match_reference(spark, data_root):
-    from ledgerloom.plans import gold
-
-    d = os.path.join(data_root, "odd")
-    m = SalesModel(spark, d)
-    rows = gold.customer_rows(
-        m.silver_customers, m.silver_demographics, m.silver_locations, salts=4, hot_fraction=1.0, hot_min_rows=0
-    )
-    from ledgerloom.operators.surrogate import assign_surrogate_key
-
-    dim = assign_surrogate_key(rows, ["customer_id"], "customer_key")
-    assert_same_rows(dim, d, reference_sql("dim_customers"))
