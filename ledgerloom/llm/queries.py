@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.llm.length_histogram import length_histogram
 from ledgerloom.llm.mixing import mix_sources
@@ -10,9 +11,12 @@ from ledgerloom.llm.near_dedup import group_near_duplicates
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import judge_quality
 from ledgerloom.llm.storage import new_folder
+from ledgerloom.llm.substring_dedup import remove_repeated_passages
 from ledgerloom.llm.token_index import read_token_index, write_token_index
 from ledgerloom.llm.tokens import default_tokenizer
+from ledgerloom.llm.toxicity import learn_toxicity, score_toxicity
 from ledgerloom.llm.url_filter import filter_urls
+from ledgerloom.llm.vector_dedup import group_near_vectors
 
 #: Rules for the pages of the crawl, longest first to win.
 URL_RULES = [
@@ -66,3 +70,30 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return group_near_duplicates(documents(spark, data_dir), size=3, percent=85)
+
+
+def labelled_documents(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents with a toxicity label, without the third that is held out for measuring."""
+    labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
+    return docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out())
+
+
+def held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = documents(spark, data_dir)
+    scored = score_toxicity(docs.select("doc_id", "text"), learn_toxicity(labelled_documents(docs, data_dir)))
+    return scored.select("row.doc_id", "score", "predicted").select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of at least 0.93."""
+    return group_near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), cosine=0.93)
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts of the corpus, each passage only where it occurs first."""
+    return remove_repeated_passages(documents(spark, data_dir)).select("doc_id", "text")
