@@ -1,9 +1,10 @@
 """Token ids of whole text batches, each distinct word encoded once.
 
-Made for tokenizers whose tokens never span white space (the split pattern
-drops it), such as word-end BPE vocabularies: the ids of a text are then those
-of its space-separated parts in order. Rare parts go through the tokenizers
-library, frequent ones come from a per-process cache of bounded size.
+Made for tokenizers whose tokens never span white space, nor a letter and a
+punctuation mark beside it, such as word-end BPE vocabularies: the ids of a
+text are then those of its words and marks in order. The tokenizers library
+encodes what a worker process hasn't met lately; the rest comes from a cache of
+bounded size.
 """
 
 from __future__ import annotations
@@ -13,11 +14,19 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CACHED_WORDS = 300_000
-_CACHED_LENGTH = 64
+from ledgerloom.llm.words import split_words
+
+_KNOWN_WORDS = 500_000
+_ENCODED_AT_ONCE = 10_000
+
+# Text is cut between a letter and a mark. Apostrophes stay with what is around them: 's is one token.
+_KIND = np.zeros(256, dtype=np.uint8)
+_KIND[97:123] = 1
+_KIND[[*range(33, 39), *range(40, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 2
 
 
 def default_tokenizer() -> str:
@@ -25,40 +34,59 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _spans(size: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """The positions begin, begin + 1 ... of every span, one span after the other."""
+    return np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
 class WordEncoder:
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = np.zeros(0, dtype=np.uint64)  # hashes of known words, in order
+        self._size, self._begin = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self._ids = np.zeros(0, dtype=np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts as one array, and where each text's begin. Nulls are empty."""
-        texts = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), "\n", " ")
-        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # a special token's case counts
-            texts = pc.ascii_lower(texts)
-        parts = pc.split_pattern(texts, " ")
-        first = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False))])
-        coded = parts.flatten().dictionary_encode()
-        ids = self._encode_distinct(coded.dictionary.to_pylist())
-        size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(size.sum()))
-        code = coded.indices.to_numpy(zero_copy_only=False)
-        count = size[code]
-        ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int64)
-        source = np.repeat((np.cumsum(size) - size)[code] - ends[:-1], count) + np.arange(ends[-1])
-        return flat[source], ends[first.astype(np.int64)]
-
-    def _encode_distinct(self, words: list[str]) -> list[list[int]]:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        known = self._known
-        new = [w for w in words if w not in known]
-        fresh = dict(zip(new, (e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        out = [known[w] if w in known else fresh[w] for w in words]
-        known.update((w, ids) for w, ids in fresh.items() if len(w) <= _CACHED_LENGTH)
-        return out
+        special = pc.any(pc.match_substring(texts, "<|")).as_py()  # such tokens have marks and case of their own
+        words = split_words(texts, fold_case=not special, kinds=None if special else _KIND)
+        code, distinct = pd.factorize(words.hash)
+        example = np.empty(len(distinct), dtype=np.int64)
+        example[code[::-1]] = np.arange(len(code))[::-1]
+        at = np.searchsorted(self._words, distinct)
+        known = self._words[np.minimum(at, len(self._words) - 1)] == distinct if len(self._words) else np.zeros(len(distinct), bool)
+        if not known.all():
+            if len(self._words) + (~known).sum() > _KNOWN_WORDS:
+                self._forget()
+                known[:] = False
+            new = example[~known]
+            self._learn(distinct[~known], words.data, words.start[new], words.end[new])
+            at = np.searchsorted(self._words, distinct)
+        size, begin = self._size[at][code], self._begin[at][code]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        return self._ids[_spans(size, begin)], ends[words.first]
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        text = data.tobytes()
+        words = [text[a:b].decode() for a, b in zip(start.tolist(), end.tolist())]
+        sizes, parts = [], [self._ids]
+        for i in range(0, len(words), _ENCODED_AT_ONCE):
+            ids = [e.ids for e in self._tokenizer.encode_batch_fast(words[i : i + _ENCODED_AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
+            parts.append(np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(sizes[-1].sum())))
+        size = np.concatenate(sizes)
+        begin = len(self._ids) + np.cumsum(size) - size
+        self._ids = np.concatenate(parts)
+        known = np.concatenate([self._words, hashes])
+        order = np.argsort(known, kind="stable")
+        self._words = known[order]
+        self._size, self._begin = np.concatenate([self._size, size])[order], np.concatenate([self._begin, begin])[order]
 
 
 @lru_cache(maxsize=2)

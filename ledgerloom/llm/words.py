@@ -66,14 +66,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offset[0] : offset[-1]], offset - offset[0]
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """The words of each text. ``fold_case`` lower-cases A-Z, and nothing else."""
+def split_words(texts: pa.Array, fold_case: bool = False, kinds: np.ndarray | None = None) -> Words:
+    """The words of each text. ``fold_case`` lower-cases A-Z, and nothing else.
+
+    ``kinds`` gives each byte a kind; words are also cut between kinds 1 and 2.
+    """
     data, offset = text_bytes(texts)
     if fold_case:
         data = _FOLD[data]
     inside = ~_IS_SPACE[data]
     breaks = np.zeros(len(data) + 1, dtype=bool)
     breaks[offset] = True
+    if kinds is not None:
+        kind = kinds[data]
+        breaks[1:-1] |= kind[1:] + kind[:-1] == 3
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1] | breaks[1:-1]
     ends[:-1] &= ~inside[1:] | breaks[1:-1]
