@@ -33,15 +33,15 @@ class Rule(NamedTuple):
 
 #: Shares of a document's words, characters or lines that speak against it.
 RULES = [
-    Rule("symbols", "n_symbols / n_words", 0.02, 0.1),
+    Rule("symbols", "n_symbols / greatest(n_words, 1)", 0.02, 0.1),
     Rule("symbol_share", "n_symbols / greatest(word_chars, 1)", 0.01, 0.05),
-    Rule("marked_words", "n_marked / n_words", 0.02, 0.1),
-    Rule("repeated_words", "n_repeat_words / n_words", 0.05, 0.2),
-    Rule("few_distinct_words", "1 - n_distinct_words / least(n_words, 200)", 0.55, 0.8),
+    Rule("marked_words", "n_marked / greatest(n_words, 1)", 0.02, 0.1),
+    Rule("repeated_words", "n_repeat_words / greatest(n_words, 1)", 0.05, 0.2),
+    Rule("few_distinct_words", "1 - n_distinct_words / least(greatest(n_words, 1), 200)", 0.55, 0.8),
     Rule("capitals", "n_capitals / greatest(word_chars, 1)", 0.15, 0.4),
     Rule("repeated_lines", "n_dup_lines / greatest(n_lines, 1)", 0.1, 0.3),
-    Rule("odd_word_length", "abs(word_chars / n_words - 6)", 3, 6),
-    Rule("exclamations", "n_exclamations / n_words", 0.05, 0.3),
+    Rule("odd_word_length", "abs(word_chars / greatest(n_words, 1) - 6)", 3, 6),
+    Rule("exclamations", "n_exclamations / greatest(n_words, 1)", 0.05, 0.3),
 ]
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.words import mix, slices, split_words
 
-TRAINING_TEXTS = 4000  # of each label at most; the classifier is fitted on the driver
+TRAINING_TEXTS = 2500  # of each label at most; the classifier is fitted on the driver
 _LANDMARKS = (160, 64)  # toxic and other words
 _NEGATIVES = 12_000
 _FEATURES = 1024  # hashed subsequences of three characters

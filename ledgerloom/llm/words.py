@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20  # text handled at once; only a single longer text exceeds it
+SLICE_BYTES = 2 << 20  # text handled at once; only a single longer text exceeds it
 _LONG_WORD = 64
 
 _IS_SPACE = np.zeros(256, dtype=bool)
