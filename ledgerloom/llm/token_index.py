@@ -25,6 +25,11 @@ _BLOCK = 512  # bits between two running counts
 _ONES = np.array([bin(byte).count("1") for byte in range(256)], dtype=np.uint8)
 
 
+def _integer(bits: int) -> type:
+    """The smaller the numbers, the faster they are put in order."""
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """A sequence of token ids that can be searched in its compressed form."""
 
@@ -37,8 +42,9 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         planes, ranks = [], []
+        ids = ids.astype(_integer(bits))
         for bit in range(bits - 1, -1, -1):
-            ones = (ids >> np.uint32(bit)) & np.uint32(1) == 1
+            ones = (ids & ids.dtype.type(1 << bit)).astype(bool)
             plane = np.packbits(ones, bitorder="little")
             blocks = np.add.reduceat(_ONES[plane], np.arange(0, len(plane), _BLOCK // 8), dtype=np.int64) if len(plane) else []
             planes.append(plane.tobytes())
@@ -48,12 +54,12 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in order: the planes' orders are undone from the last to the first."""
-        ids = np.zeros(self.length, dtype=np.uint32)
+        ids = np.zeros(self.length, dtype=_integer(len(self.planes)))
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.length, bitorder="little").astype(bool)
             before = np.empty_like(ids)
             before[~ones] = ids[:zeros]
-            before[ones] = ids[zeros:] | np.uint32(1 << bit)
+            before[ones] = ids[zeros:] | ids.dtype.type(1 << bit)
             ids = before
         return ids
 
@@ -171,7 +177,7 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
             for i in range(batch.num_rows):
                 lengths = batch.column("lengths")[i].values.to_numpy()
                 planes, ranks = (batch.column(c)[i].as_py() for c in ("planes", "ranks"))
-                ids = WaveletMatrix(int(lengths.sum()), planes, ranks).decode().astype("<u4", copy=False)
+                ids = WaveletMatrix(int(lengths.sum()), planes, ranks).decode().astype("<u4")
                 begins = np.cumsum(lengths) - lengths
                 yield pa.record_batch(
                     {

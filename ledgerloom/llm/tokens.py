@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 
 from ledgerloom.llm.words import split_words
 
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 1_500_000  # about 60 MB
 _ENCODED_AT_ONCE = 10_000
 
 # Text is cut between a letter and a mark. Apostrophes stay with what is around them: 's is one token.
@@ -49,7 +49,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self._words = np.zeros(0, dtype=np.uint64)  # hashes of known words, in order
-        self._size, self._begin = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self._size, self._begin = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32)
         self._ids = np.zeros(0, dtype=np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +68,7 @@ class WordEncoder:
             new = example[~known]
             self._learn(distinct[~known], words.data, words.start[new], words.end[new])
             at = np.searchsorted(self._words, distinct)
-        size, begin = self._size[at][code], self._begin[at][code]
+        size, begin = self._size[at].astype(np.int64)[code], self._begin[at].astype(np.int64)[code]
         ends = np.concatenate([[0], np.cumsum(size)])
         return self._ids[_spans(size, begin)], ends[words.first]
 
@@ -83,10 +83,10 @@ class WordEncoder:
         size = np.concatenate(sizes)
         begin = len(self._ids) + np.cumsum(size) - size
         self._ids = np.concatenate(parts)
-        known = np.concatenate([self._words, hashes])
-        order = np.argsort(known, kind="stable")
-        self._words = known[order]
-        self._size, self._begin = np.concatenate([self._size, size])[order], np.concatenate([self._begin, begin])[order]
+        order = np.argsort(hashes)
+        at = np.searchsorted(self._words, hashes[order])
+        self._words = np.insert(self._words, at, hashes[order])
+        self._size, self._begin = np.insert(self._size, at, size[order]), np.insert(self._begin, at, begin[order])
 
 
 @lru_cache(maxsize=2)
