@@ -20,7 +20,7 @@ import datetime as dt
 import sys
 
 from ledgerloom.plans import deliveries, jobs, runs
-from ledgerloom.plans.params import DEFAULT_AS_OF, DEFAULT_LOADED_AT, RunParams
+from ledgerloom.plans.params import RunParams
 from ledgerloom.session import build_session
 from ledgerloom.sources.parquet import read_table
 from ledgerloom.sources.tables import TableStore
@@ -28,8 +28,8 @@ from ledgerloom.sources.tables import TableStore
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="ledgerloom", description=__doc__.split("\n\n")[0])
-    p.add_argument("--as-of", type=dt.date.fromisoformat, default=DEFAULT_AS_OF)
-    p.add_argument("--loaded-at", type=dt.datetime.fromisoformat, default=DEFAULT_LOADED_AT)
+    p.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
+    p.add_argument("--loaded-at", type=dt.datetime.fromisoformat, default=None)
     sub = p.add_subparsers(dest="command", required=True)
     for name in ("refresh", "load-bronze"):
         s = sub.add_parser(name)
@@ -52,7 +52,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session()
-    params = RunParams(as_of=args.as_of, loaded_at=args.loaded_at)
+    now = RunParams.now()
+    params = RunParams(as_of=args.as_of or now.as_of, loaded_at=args.loaded_at or now.loaded_at)
     fmt = "csv" if getattr(args, "csv", False) else "parquet"
     try:
         if args.command == "query":

@@ -44,26 +44,49 @@ class LoadFailed(RuntimeError):
 def _refresh_tables(
     store: TableStore,
     layer: str,
-    steps: Sequence[tuple[str, Callable[[], DataFrame]]],
+    steps: Sequence[tuple[str, Callable[[dict[str, str]], DataFrame]]],
     run_id: str,
     done: list[ReportRow],
 ) -> list[ReportRow]:
+    """Write the tables, and make them current only when all of them are written.
+
+    Each step builds its table from the attempts written before it. After a
+    failure every table of these steps keeps its previous content, in the store
+    and in the catalog.
+    """
     rows: list[ReportRow] = []
-    for table, build in steps:
-        start = time.perf_counter()
-        try:
+    written: dict[str, str] = {}
+    published: list[str] = []
+    table, start = "", time.perf_counter()
+    try:
+        for table, build in steps:
+            start = time.perf_counter()
             obs = Observation(f"rows_{uuid.uuid4().hex}")
-            df = build().observe(obs, F.count(F.lit(1)).alias("rows"))
-            store.write(df, layer, table, run_id)
-            written = int(obs.get["rows"])
-            store.publish(layer, table)
-            rows.append((layer, table, written, "ok", None, time.perf_counter() - start))
-        except Exception as exc:  # recorded in the report, then raised
-            rows.append((layer, table, None, "failed", f"{type(exc).__name__}: {exc}"[:4000],
-                         time.perf_counter() - start))
-            report = done + rows
-            record_report(store, report, run_id)
-            raise LoadFailed(f"{layer}.{table} failed: {exc}", report) from exc
+            df = build(written).observe(obs, F.count(F.lit(1)).alias("rows"))
+            written[table] = store.stage(df, layer, table, run_id)
+            rows.append((layer, table, int(obs.get["rows"]), "ok", None, time.perf_counter() - start))
+        for table, attempt in written.items():
+            published.append(table)
+            store.publish(layer, table, attempt)
+        for table, attempt in written.items():
+            store.commit(layer, table, attempt)
+    except Exception as exc:  # recorded in the report, then raised
+        for name in published:
+            if store.exists(layer, name):
+                store.publish(layer, name)
+        kept = [row for row in rows if row[1] != table]
+        failure = (layer, table, None, "failed", f"{type(exc).__name__}: {exc}", time.perf_counter() - start)
+        report = [*done, *kept, failure]
+        record_report(store, report, run_id)
+        raise LoadFailed(f"{layer}.{table} failed: {exc}", report) from exc
+    return rows
+
+
+def _refresh_each(store: TableStore, layer: str, steps, run_id: str, done: list[ReportRow]) -> list[ReportRow]:
+    """Refresh tables that don't depend on each other, each as soon as it is written."""
+    rows: list[ReportRow] = []
+    for table, build in steps:
+        rows += _refresh_tables(store, layer, [(table, lambda _, build=build: build())], run_id, done + rows)
     return rows
 
 
@@ -121,7 +144,7 @@ def load_bronze(
     """Refresh the six bronze tables from the extracts in ``source_dir``."""
     run_id = run_id or new_run_id()
     done = list(_done or [])
-    rows = _refresh_tables(store, "bronze", bronze_steps(spark, source_dir, source_format), run_id, done)
+    rows = _refresh_each(store, "bronze", bronze_steps(spark, source_dir, source_format), run_id, done)
     if _done is None:
         record_report(store, rows, run_id)
     return rows
@@ -133,7 +156,7 @@ def load_silver(
 ) -> list[ReportRow]:
     """Refresh the six silver tables from the current bronze tables."""
     run_id = run_id or new_run_id()
-    params = params or RunParams()
+    params = params or RunParams.now()
     bronze = {name: store.read("bronze", name) for name in BRONZE_SCHEMAS}
     m = SalesModel(spark, bronze=bronze, params=params)
     builders = {
@@ -145,7 +168,7 @@ def load_silver(
         "erp_px_cat_g1v2": lambda: m.silver_categories,
     }
     steps = [(t, builders[t]) for t in SILVER_TABLES]
-    rows = _refresh_tables(store, "silver", steps, run_id, list(_done or []))
+    rows = _refresh_each(store, "silver", steps, run_id, list(_done or []))
     if _done is None:
         record_report(store, rows, run_id)
     return rows
@@ -155,23 +178,20 @@ def load_gold(
     spark: SparkSession, store: TableStore, run_id: str | None = None, _done: list | None = None,
     **key_options,
 ) -> list[ReportRow]:
-    """Build, store and publish the dimensions, then the fact keyed by them."""
+    """Build the dimensions, then the fact keyed by them, and replace all three together."""
     run_id = run_id or new_run_id()
     s = {name: store.read("silver", name) for name in SILVER_TABLES}
     steps = [
-        ("dim_customers", lambda: gold.dim_customers(
+        ("dim_customers", lambda _: gold.dim_customers(
             s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], **key_options)),
-        ("dim_products", lambda: gold.dim_products(
+        ("dim_products", lambda _: gold.dim_products(
             s["crm_prd_info"], s["erp_px_cat_g1v2"], **key_options)),
-        ("fact_sales", lambda: gold.fact_sales(
+        ("fact_sales", lambda written: gold.fact_sales(
             s["crm_sales_details"],
-            store.read_version("gold", "dim_products", run_id),
-            store.read_version("gold", "dim_customers", run_id),
+            *(spark.read.parquet(store.attempt_dir("gold", t, written[t])) for t in ("dim_products", "dim_customers")),
         )),
     ]
-    rows: list[ReportRow] = []
-    for step in steps:
-        rows += _refresh_tables(store, "gold", [step], run_id, list(_done or []) + rows)
+    rows = _refresh_tables(store, "gold", steps, run_id, list(_done or []))
     if _done is None:
         record_report(store, rows, run_id)
     return rows
@@ -183,16 +203,20 @@ def refresh_warehouse(
 ) -> list[ReportRow]:
     """Bronze, silver, then gold with one run id and one set of run parameters.
 
+    The clock is read once, at the start, unless ``params`` says otherwise. Both
+    quality reports are stored at the end with the same time.
+
     Stops at the first failure, runs no later layer, records the combined
     report and raises ``LoadFailed``. Rerunning after any stop produces the
     same tables: every refresh writes a fresh version and commits it whole.
     """
     run_id = new_run_id()
-    params = params or RunParams()
+    params = params or RunParams.now()
     rows = load_bronze(spark, source_dir, store, run_id, source_format, _done=[])
     rows += load_silver(spark, store, params, run_id, _done=rows)
     rows += load_gold(spark, store, run_id, _done=rows, **key_options)
     record_report(store, rows, run_id)
+    store_quality_reports(spark, store, params, run_id)
     return rows
 
 
@@ -201,7 +225,7 @@ def store_quality_reports(spark: SparkSession, store: TableStore, params: RunPar
     """Compute the silver and gold quality reports over the stored tables of the
     current load and store them with the run's load timestamp."""
     run_id = run_id or new_run_id()
-    params = params or RunParams()
+    params = params or RunParams.now()
     m = SalesModel.from_tables(
         spark,
         bronze={name: store.read("bronze", name) for name in BRONZE_SCHEMAS},
@@ -254,9 +278,3 @@ def refresh_warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all three layers from ``data_dir`` and return the combined report."""
     store = warehouse_store(spark, data_dir)
     return report_frame(spark, refresh_warehouse(spark, data_dir, store))
-
-
-def current_table(spark: SparkSession, data_dir: str, layer: str, table: str) -> DataFrame:
-    """Current stored version of a table of the warehouse for ``data_dir``."""
-    return warehouse_store(spark, data_dir).read(layer, table)
-

@@ -2,7 +2,8 @@
 
 A run fixes one ``as_of`` date (the date the data is judged against, e.g. for
 future birth dates) and one ``loaded_at`` timestamp stamped on silver rows.
-The defaults make repeated runs over the same extracts give equal tables.
+Loads read the clock once. The defaults are for queries over plain extracts, so
+that repeated runs give equal rows.
 """
 
 from __future__ import annotations
@@ -21,3 +22,9 @@ OLDEST_BIRTHDATE = dt.date(1924, 1, 1)
 class RunParams:
     as_of: dt.date = DEFAULT_AS_OF
     loaded_at: dt.datetime = DEFAULT_LOADED_AT
+
+    @classmethod
+    def now(cls) -> RunParams:
+        """The parameters of a load that starts now (UTC)."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        return cls(as_of=now.date(), loaded_at=now)

@@ -31,12 +31,6 @@ def new_run_id() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` to SQL in this session as the view ``name``."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
 class TableStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -50,18 +44,28 @@ class TableStore:
         return f"{self.root}/{layer}/{table}"
 
     def version_dir(self, layer: str, table: str, run_id: str) -> str:
-        return f"{self.table_dir(layer, table)}/v={run_id}"
+        """The folder of a committed version."""
+        attempts = self._attempts(layer, table)
+        if run_id not in attempts:
+            raise FileNotFoundError(f"version {run_id} of {layer}.{table} is not committed")
+        return self.attempt_dir(layer, table, attempts[run_id])
+
+    def attempt_dir(self, layer: str, table: str, attempt: str) -> str:
+        return f"{self.table_dir(layer, table)}/v={attempt}"
 
     def _fs(self, path: str):
         p = self._Path(path)
         return p, p.getFileSystem(self._conf)
 
     # versions
-    def committed_versions(self, layer: str, table: str) -> list[str]:
+    def _attempts(self, layer: str, table: str) -> dict[str, str]:
+        """The attempt that was committed for each version."""
         p, fs = self._fs(f"{self.table_dir(layer, table)}/_commits")
-        if not fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p))
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return {name.split("@")[0]: name for name in names}
+
+    def committed_versions(self, layer: str, table: str) -> list[str]:
+        return sorted(self._attempts(layer, table))
 
     def current_version(self, layer: str, table: str) -> str | None:
         versions = self.committed_versions(layer, table)
@@ -77,8 +81,6 @@ class TableStore:
         return self.spark.read.parquet(self.version_dir(layer, table, version))
 
     def read_version(self, layer: str, table: str, run_id: str) -> DataFrame:
-        if run_id not in self.committed_versions(layer, table):
-            raise FileNotFoundError(f"version {run_id} of {layer}.{table} is not committed")
         return self.spark.read.parquet(self.version_dir(layer, table, run_id))
 
     def read_all(self, layer: str, table: str) -> DataFrame | None:
@@ -88,29 +90,44 @@ class TableStore:
             return None
         return self.spark.read.parquet(*[self.version_dir(layer, table, v) for v in versions])
 
-    def write(self, df: DataFrame, layer: str, table: str, run_id: str) -> None:
-        """Write ``df`` as version ``run_id`` and commit it; on failure remove
-        the partial version folder this call created, and re-raise."""
-        target = self.version_dir(layer, table, run_id)
-        path, fs = self._fs(target)
-        if fs.exists(path):
+    def stage(self, df: DataFrame, layer: str, table: str, run_id: str) -> str:
+        """Write ``df`` without making it current, and return the name of this attempt.
+
+        What a killed run left behind has another name and is never read, so the
+        same version can be written again. On failure the folder this call made
+        is removed.
+        """
+        if run_id in self.committed_versions(layer, table):
             raise FileExistsError(f"version {run_id} of {layer}.{table} already exists")
+        attempt = f"{run_id}@{uuid.uuid4().hex[:8]}"
+        path, fs = self._fs(self.attempt_dir(layer, table, attempt))
         try:
-            df.write.mode("errorifexists").parquet(target)
+            df.write.mode("errorifexists").parquet(self.attempt_dir(layer, table, attempt))
         except Exception:
             if fs.exists(path):
                 fs.delete(path, True)
             raise
-        marker, mfs = self._fs(f"{self.table_dir(layer, table)}/_commits/{run_id}")
-        mfs.create(marker, False).close()
+        return attempt
 
-    def publish(self, layer: str, table: str, database: str | None = None) -> str:
-        """Point the catalog table ``<database>.<table>`` at the current version."""
-        db = database or layer
-        version = self.current_version(layer, table)
-        if version is None:
-            raise FileNotFoundError(f"no committed version of {layer}.{table}")
-        location = self.version_dir(layer, table, version)
+    def commit(self, layer: str, table: str, attempt: str) -> None:
+        """Make a staged attempt the current version."""
+        marker, fs = self._fs(f"{self.table_dir(layer, table)}/_commits/{attempt}")
+        fs.create(marker, False).close()
+
+    def write(self, df: DataFrame, layer: str, table: str, run_id: str) -> None:
+        """Write ``df`` as version ``run_id`` and commit it."""
+        self.commit(layer, table, self.stage(df, layer, table, run_id))
+
+    def publish(self, layer: str, table: str, attempt: str | None = None) -> str:
+        """Point the catalog table ``<layer>.<table>`` at an attempt, by default at the current version."""
+        db = layer
+        if attempt is None:
+            version = self.current_version(layer, table)
+            if version is None:
+                raise FileNotFoundError(f"no committed version of {layer}.{table}")
+            location = self.version_dir(layer, table, version)
+        else:
+            location = self.attempt_dir(layer, table, attempt)
         catalog_dir = f"{self.root}/_catalog/{db}.db"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{catalog_dir}'")
         name = f"`{db}`.`{table}`"

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import jobs
+from ledgerloom.plans.params import RunParams
 from ledgerloom.plans.schemas import BRONZE_SCHEMAS, GOLD_TABLES, SILVER_TABLES
 from ledgerloom.sources.extracts import split_rejects
 from ledgerloom.sources.tables import TableStore
@@ -20,7 +21,7 @@ def _rows(df):
 def test_refresh_twice_gives_same_tables(spark, data_root, scratch):
     src = os.path.join(data_root, "sf0.001")
     store = TableStore(spark, scratch)
-    first = jobs.refresh_warehouse(spark, src, store)
+    first = jobs.refresh_warehouse(spark, src, store, RunParams())
     assert [(r[0], r[1], r[3]) for r in first] == (
         [("bronze", t, "ok") for t in BRONZE_SCHEMAS]
         + [("silver", t, "ok") for t in SILVER_TABLES]
@@ -29,7 +30,7 @@ def test_refresh_twice_gives_same_tables(spark, data_root, scratch):
     raw_rows = spark.read.parquet(f"{src}/crm_sales_details.parquet").count()
     assert first[2][2] == raw_rows
     snapshot = {(layer, t): _rows(store.read(layer, t)) for layer, t, *_ in first}
-    second = jobs.refresh_warehouse(spark, src, store)
+    second = jobs.refresh_warehouse(spark, src, store, RunParams())
     assert [r[2] for r in second] == [r[2] for r in first]
     for (layer, t), rows in snapshot.items():
         assert _rows(store.read(layer, t)) == rows, (layer, t)
@@ -135,23 +136,24 @@ def test_failed_write_leaves_no_version(spark, scratch):
     with pytest.raises(Exception):
         store.write(bad, "bronze", "t", "v2")
     assert store.committed_versions("bronze", "t") == ["v1"]
-    assert not os.path.exists(store.version_dir("bronze", "t", "v2"))
+    assert not [name for name in os.listdir(store.table_dir("bronze", "t")) if name.startswith("v=v2")]
     assert sorted(r.x for r in store.read("bronze", "t").collect()) == [0, 1, 2, 3, 4]
 
 
 def test_quality_reports_over_stored_load(spark, data_root, scratch):
     from ledgerloom.plans import checks
     from ledgerloom.plans.model import SalesModel
-    from ledgerloom.plans.params import RunParams
 
     src = os.path.join(data_root, "sf0.001")
     store = TableStore(spark, scratch)
+    started = RunParams.now().loaded_at
     jobs.refresh_warehouse(spark, src, store)
-    jobs.store_quality_reports(spark, store)
     silver = store.read("reports", "silver_quality_report")
     gold_report = store.read("reports", "gold_quality_report")
     assert silver.count() == len(checks.SILVER_CHECKS) and gold_report.count() == len(checks.GOLD_CHECKS)
-    assert {r.dwh_create_date for r in silver.collect()} == {RunParams().loaded_at}
+    stamps = {r.dwh_create_date for table in SILVER_TABLES for r in store.read("silver", table).collect()}
+    assert stamps == {r.dwh_create_date for r in silver.collect()} and len(stamps) == 1
+    assert started <= stamps.pop() <= RunParams.now().loaded_at
     fresh = {r.check_name: r.offending_rows for r in checks.silver_quality_report(SalesModel(spark, src)).collect()}
     assert {r.check_name: r.offending_rows for r in silver.collect()} == fresh
 
@@ -173,3 +175,27 @@ def test_failed_silver_table_keeps_previous_content(spark, data_root, scratch):
     assert [r[3] for r in err.value.report] == ["ok", "ok", "failed"]
     assert store.current_version("silver", "crm_cust_info") != customers_before
     assert _rows(store.read("silver", "crm_sales_details")) == before
+
+
+def test_failed_fact_keeps_the_old_dimensions(spark, data_root, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    jobs.refresh_warehouse(spark, os.path.join(data_root, "sf0.001"), store)
+    before = {t: store.current_version("gold", t) for t in jobs.GOLD_TABLES}
+    places = {t: spark.sql(f"DESCRIBE EXTENDED gold.{t}").where("col_name = 'Location'").first().data_type for t in before}
+
+    def broken(*_):
+        raise ValueError("no fact")
+
+    monkeypatch.setattr(jobs.gold, "fact_sales", broken)
+    with pytest.raises(jobs.LoadFailed):
+        jobs.load_gold(spark, store)
+    assert {t: store.current_version("gold", t) for t in before} == before
+    assert {t: spark.sql(f"DESCRIBE EXTENDED gold.{t}").where("col_name = 'Location'").first().data_type for t in before} == places
+
+
+def test_killed_write_can_be_repeated(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.stage(spark.range(3), "monthly", "sums", "b1")  # written, but the job ended before the commit
+    assert not store.exists("monthly", "sums")
+    store.write(spark.range(5), "monthly", "sums", "b1")
+    assert store.read("monthly", "sums").count() == 5
