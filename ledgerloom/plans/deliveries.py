@@ -55,7 +55,7 @@ def apply_deliveries(
         stored_rejects = store.read_version(LAYER, "quarantine", run_id)
         if max_errors is not None:
             over = D.rejects_over_limit(stored_rejects, max_errors)
-            worst = over.orderBy(F.col("rejected_lines").desc()).limit(5).collect()
+            worst = over.orderBy(F.col("rejected_lines").desc()).collect()  # one row per bad file
             if worst:
                 detail = ", ".join(f"{r.file_name}: {r.rejected_lines}" for r in worst)
                 raise TooManyRejects(f"files over the reject limit of {max_errors}: {detail}")

@@ -259,7 +259,7 @@ def stream_sales_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _scratch(spark, "delivery-stream")
     store = TableStore(spark, f"{root}/tables")
     query = streaming.start_delivery_stream(
-        spark, data_dir, store, f"{root}/checkpoint", pattern="sales_extract_lines.parquet"
+        spark, f"{data_dir}/sales_extract_lines.parquet", store, f"{root}/checkpoint"
     )
     streaming.run_to_end(query)
     return store.read(streaming.DELIVERY_LAYER, "sales")
@@ -269,7 +269,7 @@ def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales lines as a stream until the input is consumed; return the sink."""
     root = _scratch(spark, "silver-sales-stream")
     query = streaming.start_silver_sales_stream(
-        spark, data_dir, f"{root}/sink", f"{root}/checkpoint", pattern="crm_sales_details.parquet"
+        spark, f"{data_dir}/crm_sales_details.parquet", f"{root}/sink", f"{root}/checkpoint"
     )
     streaming.run_to_end(query)
     return spark.read.parquet(f"{root}/sink")
@@ -280,7 +280,7 @@ def incremental_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _scratch(spark, "monthly-sales-stream")
     store = TableStore(spark, f"{root}/tables")
     queries = streaming.start_monthly_sales_streams(
-        spark, data_dir, store, f"{root}/checkpoint", pattern="crm_sales_details.parquet"
+        spark, f"{data_dir}/crm_sales_details.parquet", store, f"{root}/checkpoint"
     )
     streaming.run_to_end(queries)
     return streaming.monthly_sales_table(store)

@@ -44,15 +44,13 @@ def read_stream(
     path: str,
     schema: StructType,
     max_files_per_trigger: int | None = None,
-    pattern: str | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files arriving in folder ``path`` (optionally only
-    those whose name matches the glob ``pattern``)."""
+    """Stream a Parquet table: the files of folder ``path`` as they arrive, or one file."""
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if not set(path) & set("*?[{"):  # a stream takes a plain path for a folder, and a pattern for files too
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
@@ -70,13 +68,12 @@ def start_silver_sales_stream(
     loaded_at: dt.datetime = DEFAULT_LOADED_AT,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    pattern: str | None = None,
 ) -> StreamingQuery:
     """Clean arriving sales lines into a Parquet sink (exactly-once file sink).
 
     An impossible eight-digit date fails the query, as in the batch load.
     """
-    raw = read_stream(spark, source, BRONZE_SCHEMAS["crm_sales_details"], max_files_per_trigger, pattern)
+    raw = read_stream(spark, source, BRONZE_SCHEMAS["crm_sales_details"], max_files_per_trigger)
     writer = (
         silver_sales(raw, loaded_at)
         .writeStream.format("parquet")
@@ -143,7 +140,6 @@ def start_monthly_sales_streams(
     loaded_at: dt.datetime = DEFAULT_LOADED_AT,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    pattern: str | None = None,
 ) -> list[StreamingQuery]:
     """Two queries keep the monthly trend current without recomputing history.
 
@@ -156,7 +152,7 @@ def start_monthly_sales_streams(
 
     Late lines of earlier months simply update those months.
     """
-    raw = read_stream(spark, source, BRONZE_SCHEMAS["crm_sales_details"], max_files_per_trigger, pattern)
+    raw = read_stream(spark, source, BRONZE_SCHEMAS["crm_sales_details"], max_files_per_trigger)
     lines = silver_sales(raw, loaded_at).where(F.col("sls_order_dt").isNotNull()).withColumn(
         "order_month", first_of_month("sls_order_dt")
     )
@@ -231,7 +227,6 @@ def start_delivery_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    pattern: str | None = None,
 ) -> StreamingQuery:
     """Upsert arriving delivery lines into the delivery sales table.
 
@@ -240,7 +235,7 @@ def start_delivery_stream(
     the greatest (file name, line number) per key, so batches that split a
     file, or arrive out of order, still give the batch result.
     """
-    lines = read_stream(spark, source, LINES_SCHEMA, max_files_per_trigger, pattern)
+    lines = read_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
     writer = lines.writeStream.foreachBatch(_merge_deliveries(store)).option(
         "checkpointLocation", checkpoint
     )
