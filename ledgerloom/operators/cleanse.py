@@ -1,36 +1,13 @@
-"""Projection, filter and cleansing operators (one narrow stage each)."""
+"""Small cleansing operators."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import (
-    decode,
-    parse_int_date,
-    remove_separators,
-    repaired_amount,
-    repaired_unit_price,
-    split_key_head,
-    split_key_tail,
-    standardize,
-    strip_prefix,
-)
-
-
-def _replace(df: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
-    """Replace columns in place, keeping the column order, in one projection."""
-    return df.select(*[changes[c].alias(c) if c in changes else F.col(c) for c in df.columns])
-
-
-def project_rename(df: DataFrame, mapping: Mapping[str, str] | Sequence[tuple[str, str]]) -> DataFrame:
-    """Select, order and rename columns: ``source -> business name``."""
-    pairs = mapping.items() if isinstance(mapping, Mapping) else mapping
-    return df.select(*[F.col(src).alias(dst) for src, dst in pairs])
-
 
 def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Drop rows whose business key has a NULL part."""
@@ -41,98 +18,6 @@ def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
-def trim_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Strip leading and trailing spaces (U+0020 only); NULL stays NULL."""
-    return _replace(df, {c: F.trim(F.col(c)) for c in cols})
-
-
-def decode_codes(
-    df: DataFrame, col: str, mapping: Mapping[str, Sequence[str] | str], default: str = "unknown"
-) -> DataFrame:
-    """Closed vocabulary: trimmed, upper-cased codes become labels, anything else ``default``."""
-    return _replace(df, {col: decode(F.col(col), mapping, default)})
-
-
-def standardize_values(
-    df: DataFrame, col: str, aliases: Mapping[str, Sequence[str] | str], blank: str = "unknown"
-) -> DataFrame:
-    """Open vocabulary: aliases become labels, blank or NULL becomes ``blank``, others are trimmed."""
-    return _replace(df, {col: standardize(F.col(col), aliases, blank)})
-
-
-def split_composite_key(
-    df: DataFrame, col: str, head: str, head_length: int = 5, tail_start: int = 7
-) -> DataFrame:
-    """Cut a composite key by position: ``head`` gets the first characters with
-    ``-`` changed to ``_``; ``col`` keeps the rest from ``tail_start`` on."""
-    out = []
-    for c in df.columns:
-        if c == col:
-            out.append(split_key_head(F.col(col), head_length).alias(head))
-            out.append(split_key_tail(F.col(col), tail_start).alias(col))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
-
-
-def strip_key_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    """Remove one leading ``prefix`` (any case) from a key."""
-    return _replace(df, {col: strip_prefix(F.col(col), prefix)})
-
-
-def remove_key_separators(df: DataFrame, col: str, sep: str = "-") -> DataFrame:
-    """Remove every ``sep`` from a key."""
-    return _replace(df, {col: remove_separators(F.col(col), sep)})
-
-
-def fill_defaults(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Replace NULLs by defaults, keeping the column type."""
-    types = dict(df.dtypes)
-    return _replace(
-        df, {c: F.coalesce(F.col(c), F.lit(v).cast(types[c])) for c, v in values.items()}
-    )
-
-
-def truncate_to_date(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop the time of day."""
-    return _replace(df, {c: F.col(c).cast("date") for c in cols})
-
-
-def parse_int_dates(df: DataFrame, cols: Iterable[str], strict: bool = True) -> DataFrame:
-    """``yyyyMMdd`` integers to dates; see ``functions.parse_int_date``."""
-    return _replace(df, {c: parse_int_date(F.col(c), strict) for c in cols})
-
-
-def null_future_dates(df: DataFrame, col: str, as_of: dt.date) -> DataFrame:
-    """Dates after ``as_of`` become NULL; old dates are kept."""
-    return _replace(df, {col: F.when(F.col(col) <= F.lit(as_of), F.col(col))})
-
-
-def repair_sales_amounts(
-    df: DataFrame, amount: str, qty: str, price: str
-) -> DataFrame:
-    """Repair amount and unit price from each other's raw values in one projection."""
-    return _replace(
-        df,
-        {
-            amount: repaired_amount(amount, qty, price),
-            price: repaired_unit_price(amount, qty, price),
-        },
-    )
-
-
-def current_versions(df: DataFrame, end_col: str) -> DataFrame:
-    """Keep open-ended versions (NULL end)."""
-    return df.where(F.col(end_col).isNull())
-
-
-def with_load_timestamp(
-    df: DataFrame, loaded_at: dt.datetime, name: str = "dwh_create_date"
-) -> DataFrame:
-    """Add one load timestamp (no time zone) to every row."""
-    return df.withColumn(name, timestamp_ntz_literal(loaded_at))
-
-
 def timestamp_ntz_literal(value: dt.datetime) -> Column:
     """A TIMESTAMP_NTZ literal that does not depend on any time zone."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

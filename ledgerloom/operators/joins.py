@@ -35,22 +35,6 @@ def key_equals(left: Column, right: Column, normalize: bool = True) -> Column:
     return match_key(left) == match_key(right) if normalize else left == right
 
 
-def enrich(
-    master: DataFrame,
-    lookups: Sequence[tuple[DataFrame, str, str]],
-    normalize: bool = True,
-) -> DataFrame:
-    """Left-join each ``(lookup, master_key, lookup_key)`` in turn, keeping every
-    master row. Duplicate lookup keys multiply rows; NULL keys match nothing.
-
-    Lookups should be aliased or have column names distinct from the master.
-    """
-    out = master
-    for lookup, mkey, lkey in lookups:
-        out = out.join(lookup, key_equals(out[mkey], lookup[lkey], normalize), "left")
-    return out
-
-
 def resolve_keys(
     fact: DataFrame,
     dim: DataFrame,
@@ -83,8 +67,3 @@ def matching_keys(df: DataFrame, key: str, other: DataFrame, other_key: str) ->
         .join(used, match_key(F.col(key)) == F.col("_k"), "left_semi")
         .distinct()
     )
-
-
-def find_orphans(fact: DataFrame, key: str) -> DataFrame:
-    """Fact rows whose resolved key is NULL (no dimension row matched)."""
-    return fact.where(F.col(key).isNull())

@@ -36,14 +36,15 @@ def _month_index(c) -> F.Column:
 
 
 def monthly_sales_forecast(history: DataFrame, horizon: int = 3) -> DataFrame:
-    """``horizon`` months of forecast after each category's last month.
+    """``horizon`` months of forecast after the last month of any category.
 
     Columns: ``category``, ``forecast_month``, ``forecast_revenue``, ``trend``,
     ``seasonal_factor``, ``history_months``.
     """
     h = history.withColumn("t", _month_index("month").cast("double"))
     span = h.groupBy("category").agg(F.min("t").alias("_t0"), F.max("t").alias("_t1"))
-    # Fill months without sales with zero revenue inside each category's span.
+    # Months without sales count as zero, up to the last month in which anything was sold.
+    span = span.drop("_t1").crossJoin(F.broadcast(h.agg(F.max("t").alias("_t1"))))  # one number
     months = span.select(
         "category", F.explode(F.sequence(F.col("_t0").cast("int"), F.col("_t1").cast("int"))).alias("_ti")
     ).withColumn("t", F.col("_ti").cast("double"))

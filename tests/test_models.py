@@ -22,8 +22,9 @@ def test_forecast_matches_least_squares_and_seasonal_ratios(spark, data_root):
     for r in rows:
         series.setdefault(r.category, {})[r.month.year * 12 + r.month.month - 1] = float(r.revenue)
     assert {c for c, _ in got} == set(series)
+    last = max(max(points) for points in series.values())
     for cat, points in series.items():
-        t = np.arange(min(points), max(points) + 1, dtype=float)
+        t = np.arange(min(points), last + 1, dtype=float)
         y = np.array([points.get(int(i), 0.0) for i in t])
         b, a = np.polyfit(t, y, 1) if len(t) > 1 else (0.0, y[0])
         trend = a + b * t
