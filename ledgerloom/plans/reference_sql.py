@@ -4,7 +4,9 @@ The ``.sql`` files in ``sql/`` are plain SELECT statements over the raw
 tables, registered as views under their table names. Derived relations
 (silver tables, dimensions, the fact) are written once and prepended as
 common table expressions, so a check over silver reads
-``FROM silver_products`` just like the Spark code does.
+``FROM silver_products`` just like the Spark code does. The cleaned sales lines
+are a view of what Spark has written, ``silver_sales``; their own rules are
+tested on rows worked out by hand.
 
 The tests run these statements with DuckDB and compare their rows with the
 Spark queries; the SQL is a second, independent statement of the semantics,
@@ -13,6 +15,7 @@ not an execution path.
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from pathlib import Path
 
@@ -24,7 +27,6 @@ SQL_DIR = Path(__file__).with_name("sql")
 BASE_RELATIONS = (
     "silver_customers",
     "silver_products",
-    "silver_sales",
     "silver_demographics",
     "silver_locations",
     "silver_categories",
@@ -60,13 +62,20 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+def _relations_of(text: str) -> set[str]:
+    """The derived relations that a statement reads, directly or through others."""
+    found: set[str] = set()
+    for relation in BASE_RELATIONS:
+        if re.search(rf"\b{relation}\b", text):
+            found |= {relation} | (_relations_of(statement(relation)) if statement(relation) != text else set())
+    return found
+
+
 def reference_sql(name: str) -> str:
-    """A complete statement for ``name``: derived relations it may use as CTEs, then its SELECT."""
-    ctes = [f"{rel} AS (\n{statement(rel)}\n)" for rel in BASE_RELATIONS if rel != name]
-    # A relation may only use relations defined before it.
-    if name in BASE_RELATIONS:
-        ctes = ctes[: BASE_RELATIONS.index(name)]
+    """A complete statement for ``name``: the derived relations it reads as CTEs, then its SELECT."""
     body = statement(name)
+    needed = _relations_of(body) - {name}
+    ctes = [f"{rel} AS (\n{statement(rel)}\n)" for rel in BASE_RELATIONS if rel in needed]
     if not ctes:
         return body
     if body[:5].upper() == "WITH ":
@@ -75,5 +84,11 @@ def reference_sql(name: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
+def reads_written_sales(sql: str) -> bool:
+    """Whether a complete statement needs the view ``silver_sales``."""
+    return re.search(r"\bsilver_sales\b", sql) is not None
+
+
 def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in available()}
+    """The statements that need nothing but the raw tables."""
+    return {name: sql for name in available() if not reads_written_sales(sql := reference_sql(name))}
