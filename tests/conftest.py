@@ -12,6 +12,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers import the package from the repository, wherever the tests are started.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
