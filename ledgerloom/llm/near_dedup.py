@@ -89,12 +89,16 @@ def _links_to_first(members: DataFrame, texts: DataFrame, size: int, percent: in
 def _links_within_bands(apart: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between members of a band that are in different groups.
 
-    ``apart`` has ``band``, ``doc``, ``root`` (its group) and ``members`` (of the
-    band). A band is dealt into blocks, and every two blocks meet in one group.
+    ``apart`` has ``band``, ``doc``, ``root`` (its group), ``main`` (the band's
+    largest group) and how many members are in it (``inside``) and not
+    (``outside``). Both parts are dealt into blocks, those outside first. Every two
+    blocks meet in one group, but for two of the largest group: it is joined already.
     """
-    blocks = F.ceil(F.col("members") / _BLOCK)
-    mine = F.pmod(F.xxhash64("doc"), blocks)
-    dealt = apart.select("band", "doc", "root", mine.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    outer, inner = F.ceil(F.col("outside") / _BLOCK), F.ceil(F.col("inside") / _BLOCK)
+    is_inside, draw = F.col("root") == F.col("main"), F.xxhash64("doc")
+    mine = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    met = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
+    dealt = apart.select("band", "doc", "root", mine.alias("block"), F.explode(met).alias("other"))
     dealt = dealt.select(
         "band", "doc", "root", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
@@ -147,10 +151,13 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     links = stored(_links_to_first(members, texts, size, percent), "first-links")
     roots = connected(links)
     placed = members.join(roots, F.col("doc") == F.col("node"), "left").select(
-        "band", "doc", "members", F.coalesce("root", "doc").alias("root")
+        "band", "doc", F.coalesce("root", "doc").alias("root")
     )
-    split = placed.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    apart = stored(placed.join(split.select("band"), "band"), "apart")
+    largest = F.max(F.struct("n", "root"))
+    split = placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
+        largest["root"].alias("main"), largest["n"].alias("inside"), (F.sum("n") - largest["n"]).alias("outside")
+    )
+    apart = stored(placed.join(split.where("outside > 0"), "band"), "apart")
     more = _links_within_bands(apart, texts, size, percent)
     roots = connected(links.union(more))
 
