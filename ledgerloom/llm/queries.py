@@ -72,10 +72,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(documents(spark, data_dir), size=3, percent=85)
 
 
-def labelled_documents(docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a toxicity label, without the third that is held out for measuring."""
-    labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out())
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity labels to learn from, without the third that is held out for measuring."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out())
 
 
 def held_out() -> Column:
@@ -85,7 +84,7 @@ def held_out() -> Column:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic."""
     docs = documents(spark, data_dir)
-    scored = score_toxicity(docs.select("doc_id", "text"), learn_toxicity(labelled_documents(docs, data_dir)))
+    scored = score_toxicity(docs.select("doc_id", "text"), learn_toxicity(docs, toxicity_labels(spark, data_dir)))
     return scored.select("row.doc_id", "score", "predicted").select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

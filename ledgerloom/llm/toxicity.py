@@ -177,23 +177,26 @@ class _Scorer:
         return out
 
 
-def learn_toxicity(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Fit on rows of (``doc_id``, ``text``, ``toxic``), on about ``most_texts`` of each label at most.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = TRAINING_TEXTS) -> ToxicityModel:
+    """Fit on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers, about ``most_texts`` of each label at most.
 
-    The sample is drawn by a hash of ``doc_id``. Rows without a text, label or id are left out.
+    The sample is drawn by a hash of ``doc_id`` from the labels alone. So few ids are broadcast to
+    the texts, which needn't move. Rows without a text, label or id are left out; an id with
+    several labels is toxic if one of them says so.
     """
-    ids = labelled.select("doc_id", "toxic").where("doc_id is not null and toxic is not null")
-    counts = {row["toxic"]: row["n"] for row in ids.groupBy(F.col("toxic") > 0).agg(F.count("*").alias("n")).toDF("toxic", "n").collect()}
-    share = F.when(F.col("toxic") > 0, most_texts / max(1, counts.get(True, 0))).otherwise(most_texts / max(1, counts.get(False, 0)))
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).where("text is not null")
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    counts = {row["toxic"]: row["n"] for row in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    share = F.when(F.col("toxic"), most_texts / max(1, counts.get(True, 0))).otherwise(most_texts / max(1, counts.get(False, 0)))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = [sorted({plain(word) for word in text.split()}) for text in batch.column("text").to_pylist()]
             yield pa.record_batch({"words": pa.array(words, pa.list_(pa.string())), "toxic": batch.column("toxic")})
 
-    sample = drawn.select("text", (F.col("toxic") > 0).alias("toxic")).mapInArrow(distinct_words, "words array<string>, toxic boolean")
-    rows = sorted(sample.where("toxic is not null").toLocalIterator(), key=lambda row: row["words"])
+    sample = texts.select("text", "toxic").mapInArrow(distinct_words, "words array<string>, toxic boolean")
+    rows = sorted(sample.toLocalIterator(), key=lambda row: row["words"])
     return ToxicityModel([set(row["words"]) for row in rows], [row["toxic"] for row in rows])
 
 

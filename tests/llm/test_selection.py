@@ -71,14 +71,15 @@ def test_toxic_words_are_found_also_misspelt(spark):
         if i % 4 == 0:
             words[3], words[20] = draw.sample(insults, 2)
         rows.append((i, " ".join(words), int(i % 4 == 0)))
-    model = learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(known, known.select("doc_id", "toxic"))
     new = [(i, sentence(draw, 200)) for i in range(20)]
     new += [(100, f"{new[0][1]} Blorg-face! and gruntwad"), (101, f"{new[1][1]} blorgxface snotling")]
     docs = table(spark, new + ODD)
     scored = score_toxicity(docs, model)
     assert scored.select("row.*").columns == docs.columns
     assert {row.row.doc_id for row in scored.where("predicted = 1").collect()} == {100, 101}
-    nothing = learn_toxicity(spark.createDataFrame([], "doc_id long, text string, toxic int"))
+    nothing = learn_toxicity(docs, known.select("doc_id", "toxic").limit(0))
     assert score_toxicity(docs, nothing).where("predicted = 1").count() == 0
 
 
