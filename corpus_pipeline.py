@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.near_dedup import group_near_duplicates
 from ledgerloom.llm.packing import pack_documents
-from ledgerloom.llm.queries import documents, labelled_documents
+from ledgerloom.llm.queries import documents, toxicity_labels
 from ledgerloom.llm.storage import stored
 from ledgerloom.llm.substring_dedup import remove_repeated_passages
 from ledgerloom.llm.tokens import default_tokenizer
@@ -20,7 +20,7 @@ from ledgerloom.llm.toxicity import learn_toxicity, score_toxicity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that aren't toxic, by a model fitted on the labelled ones."""
-    scored = score_toxicity(docs, learn_toxicity(labelled_documents(docs, data_dir)))
+    scored = score_toxicity(docs, learn_toxicity(docs, toxicity_labels(spark, data_dir)))
     return scored.where("predicted = 0").select("row.*")
 
 
