@@ -71,13 +71,13 @@ def salted_left_join(
     condition: Column | None = None,
 ) -> DataFrame:
     """``left`` left-joined to ``right`` on ``left_key == right_key`` (and
-    ``condition``, if given), with the rows of ``hot`` keys spread over
-    ``salts`` partitions.
+    ``condition``, if given), with the rows of ``hot`` keys and those without a
+    key spread over ``salts`` partitions.
 
     The salt of a left row is a hash of the whole row, so it is repeatable.
     Join keys are compared as given; hot keys may be given as strings.
     """
-    if not hot or salts <= 1:
+    if salts <= 1:
         cond = left_key == right_key
         return left.join(right, cond if condition is None else cond & condition, "left")
     # Compare in the keys' own types, so no row is converted to text.
@@ -87,7 +87,7 @@ def salted_left_join(
     right_hot = [F.lit(v).cast(right_type) for v in hot]
     left_salted = left.withColumn(
         "_salt",
-        F.when(left_key.isin(*left_hot), F.pmod(F.xxhash64(*left.columns), F.lit(salts))).otherwise(
+        F.when(left_key.isNull() | left_key.isin(*left_hot), F.pmod(F.xxhash64(*left.columns), F.lit(salts))).otherwise(
             F.lit(0).cast("long")
         ),
     )

@@ -11,8 +11,10 @@ those files harmlessly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.sources import deliveries as D
@@ -36,9 +38,12 @@ def apply_deliveries(
     store: TableStore,
     max_errors: int | None = None,
     run_id: str | None = None,
+    also_reject: Callable[[DataFrame], Column] | None = None,
 ) -> dict:
     """Merge not-yet-applied delivery files into the stored sales table.
 
+    ``also_reject`` gives well-formed lines a reason to be rejected, or NULL.
+
     Rejected lines go to the ``quarantine`` table. When a file has more than
     ``max_errors`` rejects, the quarantine is written and the load fails
     before merging. Returns small run facts (files applied, rows, rejects).
@@ -48,7 +53,10 @@ def apply_deliveries(
         applied = store.read(LAYER, "applied_files")
         lines = lines.join(applied, "file_name", "left_anti")
     # Classify every new line once; both the quarantine and the merge read it.
-    classified = D.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = D.classify_lines(lines)
+    if also_reject is not None:
+        classified = classified.withColumn("reason", F.coalesce("reason", also_reject(classified)))
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
         store.write(rejects, LAYER, "quarantine", run_id)
@@ -74,3 +82,13 @@ def apply_deliveries(
     finally:
         classified.unpersist()
     return {"run_id": run_id, "rejected_lines": stored_rejects.count()}
+
+
+def with_deliveries(sales: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Raw sales lines, those of a delivered order and product replaced by the delivered one.
+
+    Keys compare in binary; a delivered line with a missing key replaces nothing.
+    """
+    columns = D.SALES_SCHEMA.fieldNames()
+    kept = sales.join(delivered.select("sls_ord_num", "sls_prd_key"), ["sls_ord_num", "sls_prd_key"], "left_anti")
+    return kept.select(*columns).unionByName(delivered.select(*columns))

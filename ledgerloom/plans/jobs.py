@@ -11,6 +11,7 @@ failure is raised, and is returned as a DataFrame
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import hashlib
 import time
@@ -19,14 +20,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from ledgerloom.operators.cleanse import timestamp_ntz_literal
-from ledgerloom.plans import checks, gold
+from ledgerloom.plans import checks, deliveries, gold, reports, silver
 from ledgerloom.plans.model import SalesModel
 from ledgerloom.plans.params import RunParams
-from ledgerloom.plans.schemas import BRONZE_SCHEMAS, GOLD_TABLES, REPORT_SCHEMA, SILVER_TABLES
+from ledgerloom.plans.schemas import BRONZE_SCHEMAS, GOLD_TABLES, REPORT_SCHEMA, SILVER_TABLES, STRING_WIDTH
 from ledgerloom.session import checkpoint_dir
-from ledgerloom.sources.extracts import read_extract
+from ledgerloom.sources.extracts import CORRUPT, read_extract, read_flagged_extract
 from ledgerloom.sources.parquet import conform_to_schema, read_table
 from ledgerloom.sources.tables import TableStore, new_run_id
 
@@ -239,6 +241,107 @@ def store_quality_reports(spark: SparkSession, store: TableStore, params: RunPar
         store.write(stamped.coalesce(1), "reports", name, run_id)
 
 
+def load_reports(
+    spark: SparkSession, sales: DataFrame, customers: DataFrame, store: TableStore, as_of: dt.date, run_id: str | None = None
+) -> list[ReportRow]:
+    """Build the customer, product and monthly reports as of one day and replace all three together.
+
+    ``sales`` and ``customers`` are silver tables of one load.
+    """
+    run_id = run_id or new_run_id()
+    steps = [
+        ("report_customers", lambda _: reports.customer_report(sales, customers, as_of)),
+        ("report_products", lambda _: reports.product_report(sales, as_of)),
+        ("report_sales_monthly", lambda _: reports.sales_by_month(sales)),
+    ]
+    rows = _refresh_tables(store, "gold", steps, run_id, [])
+    record_report(store, rows, run_id)
+    return rows
+
+
+def load_bronze_with_rejects(
+    spark: SparkSession, source_dir: str, store: TableStore, max_errors: int | None = None,
+    source_format: str = "parquet", run_id: str | None = None,
+) -> list[tuple]:
+    """Refresh bronze with the rows its tables can hold; the others go to ``quarantine.<table>``.
+
+    A row is rejected for a string longer than 50 characters or, in CSV, a line
+    that does not parse. The quarantine holds the table, the reason and the row as
+    JSON. A table with more than ``max_errors`` rejects fails, keeps its content
+    and stops the job. Returns ``(table_name, source_rows, loaded_rows,
+    rejected_rows, status)`` for each table; a failure's ``report`` has the same.
+    """
+    run_id = run_id or new_run_id()
+    report: list[tuple] = []
+    done: list[ReportRow] = []
+    for name, schema in BRONZE_SCHEMAS.items():
+        counts = {"source": 0, "rejected": 0}
+
+        def loadable(_: dict[str, str], name: str = name, schema: StructType = schema, counts: dict = counts) -> DataFrame:
+            rows = _with_reject_reason(spark, source_dir, name, schema, source_format)
+            seen = Observation(f"seen_{uuid.uuid4().hex}")
+            observed = rows.observe(seen, F.count("*").alias("source"), F.count("_reason").alias("rejected"))
+            rejects = observed.where("_reason is not null").select(
+                F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
+                F.to_json(F.struct(*[c for c in rows.columns if c != "_reason"]), {"ignoreNullFields": "false"}).alias("row"),
+            )
+            store.write(rejects, "quarantine", name, run_id)
+            counts.update(seen.get)
+            if max_errors is not None and counts["rejected"] > max_errors:
+                raise ValueError(f"{counts['rejected']} rejected rows, more than the limit of {max_errors}")
+            return spread(rows.where("_reason is null").select(*schema.fieldNames()))
+
+        try:
+            done += _refresh_tables(store, "bronze", [(name, loadable)], run_id, done)
+        except LoadFailed as failure:
+            report.append((name, counts["source"], 0, counts["rejected"], "failed"))
+            raise LoadFailed(str(failure), report) from failure
+        report.append((name, counts["source"], done[-1][2], counts["rejected"], "ok"))
+    record_report(store, done, run_id)
+    return report
+
+
+def _with_reject_reason(spark: SparkSession, source_dir: str, name: str, schema: StructType, source_format: str) -> DataFrame:
+    """An extract's rows with ``_reason``, NULL for those that the declared table can hold."""
+    if source_format == "csv":
+        rows = read_flagged_extract(spark, f"{source_dir.rstrip('/')}/{name}.csv", schema)
+        malformed = F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed line"))
+    else:
+        rows = conform_to_schema(read_table(spark, source_dir, name), schema)
+        malformed = F.lit(None).cast("string")
+    strings = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    long_columns = F.concat_ws(", ", *[F.when(F.length(c) > STRING_WIDTH, F.lit(c)) for c in strings])
+    too_long = F.when(long_columns != "", F.concat(F.lit(f"over {STRING_WIDTH} characters: "), long_columns))
+    return rows.withColumn("_reason", F.coalesce(malformed, too_long))
+
+
+def refresh_fact_from_deliveries(
+    spark: SparkSession, source_dir: str, store: TableStore, params: RunParams | None = None
+) -> list[ReportRow]:
+    """Apply new delivery files, then publish the dimensions and a fact that includes all delivered lines.
+
+    Malformed lines and those that cannot be cleaned are quarantined with a reason.
+    Each file is applied once; a rerun after a stop gives the same fact.
+    """
+    run_id = new_run_id()
+    deliveries.apply_deliveries(
+        spark, read_table(spark, source_dir, "sales_extract_lines"), store, run_id=run_id, also_reject=silver.uncleanable_sales
+    )
+    m = SalesModel(spark, source_dir, params=params or RunParams.now())
+    sales = deliveries.with_deliveries(m.raw("crm_sales_details"), store.read(deliveries.LAYER, "sales"))
+    steps = [
+        ("dim_customers", lambda _: m.dim_customers),
+        ("dim_products", lambda _: m.dim_products),
+        ("fact_sales", lambda written: gold.fact_sales(
+            silver.silver_sales(sales, m.params.loaded_at),
+            *(spark.read.parquet(store.attempt_dir("gold", t, written[t])) for t in ("dim_products", "dim_customers")),
+        )),
+    ]
+    rows = _refresh_tables(store, "gold", steps, run_id, [])
+    record_report(store, rows, run_id)
+    return rows
+
+
 # Registered forms over a folder of extracts -------------------------------
 
 def warehouse_store(spark: SparkSession, data_dir: str) -> TableStore:
@@ -278,3 +381,27 @@ def refresh_warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all three layers from ``data_dir`` and return the combined report."""
     store = warehouse_store(spark, data_dir)
     return report_frame(spark, refresh_warehouse(spark, data_dir, store))
+
+
+def load_reports_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the three report tables and return the run report."""
+    m = SalesModel(spark, data_dir)
+    store = warehouse_store(spark, data_dir)
+    return report_frame(spark, load_reports(spark, m.silver_sales, m.silver_customers, store, m.params.as_of))
+
+
+def load_bronze_with_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh bronze without the rows it cannot hold and return their counts.
+
+    The tables go to a warehouse of their own, so that other jobs still find every row.
+    """
+    store = warehouse_store(spark, f"{data_dir}#accepted")
+    rows = load_bronze_with_rejects(spark, data_dir, store)
+    return spark.createDataFrame(rows, "table_name string, source_rows long, loaded_rows long, rejected_rows long, status string")
+
+
+def refreshed_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact with all delivery files applied."""
+    store = warehouse_store(spark, f"{data_dir}#delivered")
+    refresh_fact_from_deliveries(spark, data_dir, store, RunParams())
+    return store.read("gold", "fact_sales")

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import checks, deliveries, forecast, reports, segmentation
+from ledgerloom.plans import checks, deliveries, forecast, recommendations, reports, rollups, segmentation, silver
 from ledgerloom.plans.model import SalesModel
 from ledgerloom.session import checkpoint_dir
 from ledgerloom.sources import deliveries as D
@@ -87,8 +87,6 @@ gold_quality_report = _over_model(checks.gold_quality_report)
 
 # reports
 
-
-
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, units, orders and active customers."""
     return reports.sales_by_month(SalesModel(spark, data_dir).silver_sales)
@@ -193,6 +191,25 @@ def gross_margin_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.gross_margin_by_year(reports.sales_by_product_version(m.silver_sales, m.silver_products))
 
 
+def sales_by_product_version_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly lines, revenue and units per product version."""
+    m = SalesModel(spark, data_dir)
+    return rollups.product_version_summary(reports.sales_by_product_version(m.silver_sales, m.silver_products))
+
+
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue before cleaning, after cleaning and in the fact."""
+    m = SalesModel(spark, data_dir)
+    sales = silver.silver_sales(m.raw("crm_sales_details"), m.params.loaded_at, keep_raw=["sls_sales"])
+    return rollups.reconcile_layers(sales, m.fact_sales)
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders and customers by year, country and category, with every subtotal."""
+    m = SalesModel(spark, data_dir)
+    return rollups.sales_cube(m.fact_sales, m.dim_customers, m.dim_products)
+
+
 def sales_by_customer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and customers by gender and marital status."""
     m = SalesModel(spark, data_dir)
@@ -298,3 +315,8 @@ def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue forecast for the next three months per product category."""
     m = SalesModel(spark, data_dir)
     return forecast.monthly_sales_forecast(forecast.monthly_category_revenue(m.silver_sales, m.dim_products))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for every buying customer among those they have not bought."""
+    return recommendations.product_recommendations(SalesModel(spark, data_dir).silver_sales)

@@ -8,8 +8,9 @@ single narrow projections.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import (
@@ -84,10 +85,25 @@ def silver_products(
     )
 
 
-def silver_sales(raw: DataFrame, loaded_at: dt.datetime = DEFAULT_LOADED_AT, strict: bool = True) -> DataFrame:
+def uncleanable_sales(raw: DataFrame) -> Column:
+    """Why ``silver_sales`` cannot clean a raw line: 'impossible_date' or 'amount_range', else NULL."""
+    impossible = F.lit(False)
+    for name in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"):
+        eight_characters = F.length(raw[name].cast("string")) == 8
+        impossible = impossible | (eight_characters & parse_int_date(name, strict=False).isNull())
+    s, q, p = (raw[name].cast("long") for name in ("sls_sales", "sls_quantity", "sls_price"))
+    most = 2**31 - 1
+    too_large = (F.abs(p) > most) | (F.abs(q * p) > most) | ((p.isNull() | (p <= 0)) & (s == -most - 1) & (q == -1))
+    return F.when(impossible, F.lit("impossible_date")).when(too_large, F.lit("amount_range"))
+
+
+def silver_sales(
+    raw: DataFrame, loaded_at: dt.datetime = DEFAULT_LOADED_AT, strict: bool = True, keep_raw: Sequence[str] = ()
+) -> DataFrame:
     """Every sales line with parsed dates and repaired amount and unit price.
 
     An eight-digit date that is no calendar date fails the job when ``strict``.
+    Columns named in ``keep_raw`` are also given as delivered, as ``raw_<name>``.
 
     Two projections: the first computes ``qty * |price|`` once; the second
     parses the dates and repairs amount and price. The second reads that
@@ -110,6 +126,7 @@ def silver_sales(raw: DataFrame, loaded_at: dt.datetime = DEFAULT_LOADED_AT, str
         "sls_quantity",
         repaired_unit_price(s, q, p).alias("sls_price"),
         timestamp_ntz_literal(loaded_at).alias(DWH),
+        *[F.col(name).alias(f"raw_{name}") for name in keep_raw],
     )
 
 

@@ -37,6 +37,16 @@ def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).options(**csv_options(), mode="FAILFAST").csv(path)
 
 
+def read_flagged_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV extract with ``schema``; a malformed line is also given whole as ``_corrupt_record``.
+
+    Every field is parsed whichever columns are used later, so the flag does not depend on them.
+    """
+    flagged = StructType([*schema.fields, StructField(CORRUPT, StringType(), True)])
+    options = {**csv_options(), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "columnPruning": "false"}
+    return spark.read.schema(flagged).options(**options).csv(path)
+
+
 def split_rejects(
     spark: SparkSession, path: str, schema: StructType, max_errors: int | None = 10
 ) -> tuple[DataFrame, DataFrame]:

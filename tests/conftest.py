@@ -12,6 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerloom.plans import runs
+
 # Python workers import the package from the repository, wherever the tests are started.
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
@@ -43,6 +45,16 @@ def spark() -> SparkSession:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def written_sales(spark, data_root) -> dict[str, str]:
+    """Cleaned sales lines as Spark writes them, by folder, for statements that read them."""
+    paths = {}
+    for folder in ("odd", "sf0.001"):
+        paths[folder] = os.path.join(tempfile.mkdtemp(prefix="ledgerloom-sales-"), "silver_sales")
+        runs.silver_sales(spark, os.path.join(data_root, folder)).write.parquet(paths[folder])
+    return paths
+
+
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="ledgerloom-test-")

@@ -7,7 +7,6 @@ on the 0.001 scale. Ordered reports are also compared in order.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -22,16 +21,6 @@ ORDERED = {
 NAMES = [n for n in available() if hasattr(runs, n)]
 
 
-@pytest.fixture(scope="module")
-def written_sales(spark, data_root):
-    """Cleaned sales lines as Spark writes them, by folder."""
-    paths = {}
-    for folder in ("odd", "sf0.001"):
-        paths[folder] = os.path.join(tempfile.mkdtemp(prefix="ledgerloom-sales-"), "silver_sales")
-        runs.silver_sales(spark, os.path.join(data_root, folder)).write.parquet(paths[folder])
-    return paths
-
-
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, data_root, written_sales, name, folder):

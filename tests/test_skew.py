@@ -36,15 +36,15 @@ def test_hot_keys_found(spark):
     assert hot_keys(df, {"k": F.col("k")}, share=0.1, fraction=1.0, min_rows=10_000) == {"k": []}
 
 
-def test_fact_with_salted_hot_keys_matches_reference(spark, data_root):
+def test_fact_with_salted_hot_keys_matches_reference(spark, data_root, written_sales):
     d = os.path.join(data_root, "odd")
     m = SalesModel(spark, d, fact_options={"hot_fraction": 1.0, "hot_min_rows": 0, "salts": 5})
     found = hot_keys(m.silver_sales, {"p": match_key("sls_prd_key")}, fraction=1.0, min_rows=0)
     assert found["p"], "the test data should have a hot product key"
-    assert_same_rows(m.fact_sales, d, reference_sql("fact_sales"))
+    assert_same_rows(m.fact_sales, d, reference_sql("fact_sales"), written_sales=written_sales["odd"])
 
 
-def test_versioned_join_with_salted_hot_keys_matches_reference(spark, data_root):
+def test_versioned_join_with_salted_hot_keys_matches_reference(spark, data_root, written_sales):
     from ledgerloom.plans import reports
 
     d = os.path.join(data_root, "odd")
@@ -52,7 +52,7 @@ def test_versioned_join_with_salted_hot_keys_matches_reference(spark, data_root)
     df = reports.sales_by_product_version(
         m.silver_sales, m.silver_products, salts=5, hot_fraction=1.0, hot_min_rows=0
     )
-    assert_same_rows(df, d, reference_sql("sales_by_product_version"))
+    assert_same_rows(df, d, reference_sql("sales_by_product_version"), written_sales=written_sales["odd"])
 
 
 def test_salted_join_on_numeric_keys(spark):

@@ -65,7 +65,7 @@ def test_running_sums_match_plain_window(spark):
         assert got == expected
 
 
-def test_dimensions_with_many_buckets_match_reference(spark, data_root):
+def test_dimensions_with_many_buckets_match_reference(spark, data_root, written_sales):
     import os
 
     from ledgerloom.plans.model import SalesModel
@@ -75,7 +75,7 @@ def test_dimensions_with_many_buckets_match_reference(spark, data_root):
     d = os.path.join(data_root, "odd")
     m = SalesModel(spark, d, key_options={"rows_per_bucket": 40, "sample_fraction": 0.5})
     for name in ("dim_customers", "dim_products", "fact_sales"):
-        assert_same_rows(getattr(m, name), d, reference_sql(name))
+        assert_same_rows(getattr(m, name), d, reference_sql(name), written_sales=written_sales["odd"])
 
 
 def test_validity_in_many_ranges_matches_reference(spark, data_root):
