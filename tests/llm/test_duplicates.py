@@ -81,6 +81,40 @@ def test_passages_stay_where_they_occur_first(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_near_copies_go_although_many_lines_share_a_run_of_words(spark):
+    draw = random.Random(11)
+    common = sentence(draw, 14)
+    texts = [(i, f"{sentence(draw, 40)} {common} {sentence(draw, 40)}") for i in range(300)]
+    for i in range(300, 340):
+        words = texts[i - 300][1].split()
+        words[8] = "changed"
+        texts.append((i, " ".join(words)))
+    after = {row.doc_id: row.text for row in remove_repeated_passages(table(spark, texts)).collect()}
+    assert after == {i: text if i < 300 else "" for i, text in texts}
+
+
+def test_passages_within_lines_go_as_a_whole(spark):
+    draw = random.Random(12)
+    passages = [sentence(draw, draw.randint(24, 60)) for _ in range(60)]
+    own = [(sentence(draw, 30), sentence(draw, 30)) for _ in range(120)]
+    texts = [(i, f"{a} {passages[i % 60]} {b}") for i, (a, b) in enumerate(own)]
+    after = {row.doc_id: row.text for row in remove_repeated_passages(table(spark, texts)).collect()}
+    assert after == {i: text if i < 60 else " ".join(own[i]) for i, text in texts}
+
+
+def test_passages_in_short_lines_go(spark):
+    draw = random.Random(13)
+    items = [sentence(draw, draw.randint(1, 4)) for _ in range(25)]
+    own = [sentence(draw, 40) for _ in range(4)]
+    texts = [
+        (1, "\n".join([own[0], *items])),
+        (2, "\n".join([own[1], *items, own[2]])),
+        (3, "\n".join([own[3], " ".join(items)])),
+    ]
+    after = {row.doc_id: row.text for row in remove_repeated_passages(table(spark, texts)).collect()}
+    assert after[1] == texts[0][1] and after[2] == f"{own[1]}\n{own[2]}" and after[3] == f"{own[3]}\n"
+
+
 def test_near_vectors_match_brute_force(spark):
     draw = np.random.default_rng(6)
     base = draw.normal(size=(40, 24))
