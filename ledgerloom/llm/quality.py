@@ -18,6 +18,7 @@ from ledgerloom.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 8  # words that count as repeated together
+BLOCK = 200  # words among which distinct ones are counted, so that long texts aren't held to have fewer
 SYMBOLS = "#*$%&|<>"
 GOOD, BAD, ABSTAIN = 1, 0, 2
 
@@ -37,7 +38,7 @@ RULES = [
     Rule("symbol_share", "n_symbols / greatest(word_chars, 1)", 0.01, 0.05),
     Rule("marked_words", "n_marked / greatest(n_words, 1)", 0.02, 0.1),
     Rule("repeated_words", "n_repeat_words / greatest(n_words, 1)", 0.05, 0.2),
-    Rule("few_distinct_words", "1 - n_distinct_words / least(greatest(n_words, 1), 200)", 0.55, 0.8),
+    Rule("few_distinct_words", "1 - n_distinct_words / greatest(n_words, 1)", 0.55, 0.8),
     Rule("capitals", "n_capitals / greatest(word_chars, 1)", 0.15, 0.4),
     Rule("repeated_lines", "n_dup_lines / greatest(n_lines, 1)", 0.1, 0.3),
     Rule("odd_word_length", "abs(word_chars / greatest(n_words, 1) - 6)", 3, 6),
@@ -50,10 +51,11 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
     ``n_words``; ``word_chars``, code points in them; ``n_symbols``, characters of
     ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier line;
-    ``n_repeat_words``, words in runs of eight found twice or more in the text.
+    ``n_repeat_words``, words in runs of eight found twice or more in the text;
+    ``n_distinct_words``, the distinct words of each 200 in a row, added up.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    removed = lambda characters: F.length("text") - F.length(F.translate("text", characters, ""))
+    removed = lambda characters: F.length("text") - F.length(F.translate("text", characters, ""))
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.trim(F.translate(line, "\t\x0b\f\r", ""))) > 0)
     counted = docs.select("doc_id", text.alias("text")).select(
         "doc_id",
@@ -73,12 +75,14 @@ def text_measures(docs: DataFrame) -> DataFrame:
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     in_order = F.array_sort(F.transform("windows", lambda window, i: F.struct(window.alias("window"), i.alias("at"))))
     counted = counted.withColumn("in_order", F.when(repeats, in_order))
-    same = lambda x, i: (x["window"] == F.get("in_order", i + 1)["window"]) | (
+    same = lambda x, i: (x["window"] == F.get("in_order", i + 1)["window"]) | (
         (i > 0) & (x["window"] == F.get("in_order", F.greatest(i - 1, F.lit(0)))["window"])
     )
     again = F.array_sort(F.transform(F.filter("in_order", lambda x, i: F.coalesce(same(x, i), F.lit(False))), lambda x: x["at"]))
     counted = counted.withColumn("again", again)
     covered = F.transform("again", lambda at, i: F.least(F.lit(WINDOW), F.coalesce(F.get("again", i + 1) - at, F.lit(WINDOW))))
+    blocks = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(BLOCK))
+    distinct = F.transform(blocks, lambda i: F.size(F.array_distinct(F.slice("words", i, F.lit(BLOCK)))))
     return counted.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -86,7 +90,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.size(F.array_distinct(F.slice("words", 1, 200))).alias("n_distinct_words"),
+        F.aggregate(distinct, F.lit(0), lambda a, b: a + b).alias("n_distinct_words"),
         F.size("lines").alias("n_lines"),
         "n_capitals",
         "n_exclamations",

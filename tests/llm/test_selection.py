@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from ledgerloom.llm.mixing import mix_sources
-from ledgerloom.llm.quality import judge_quality, text_measures
+from ledgerloom.llm.quality import BAD, GOOD, RULES, judge_quality, text_measures, vote
 from ledgerloom.llm.toxicity import learn_toxicity, score_toxicity
 from ledgerloom.llm.url_filter import filter_urls
 from tests.llm.texts import ODD, sentence, table
@@ -53,6 +53,18 @@ def test_measures_match_brute_force(spark):
     assert sorted(map(tuple, found)) == sorted(measures(row.text or "") for row in docs.collect())
 
 
+def test_distinct_words_are_counted_over_the_whole_text(spark):
+    draw = random.Random(14)
+    prose, few = sentence(draw, 1800), ["a", "b", "c", "d", "e"]
+    texts = [
+        (1, " ".join([*prose.split()[:200], *draw.choices(few, k=1800)])),
+        (2, " ".join([*draw.choices(few, k=200), prose])),
+    ]
+    rule = next(rule for rule in RULES if rule.name == "few_distinct_words")
+    votes = text_measures(table(spark, texts)).select("doc_id", vote(rule).alias("vote")).collect()
+    assert {row.doc_id: row.vote for row in votes} == {1: BAD, 2: GOOD}
+
+
 def test_junk_is_rejected_without_labels(spark):
     draw = random.Random(9)
     good = [(i, sentence(draw, 60)) for i in range(300)]
