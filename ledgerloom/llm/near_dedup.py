@@ -150,7 +150,8 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     links = stored(_links_to_first(members, texts, size, percent), "first-links")
     roots = connected(links)
-    placed = members.join(roots, F.col("doc") == F.col("node"), "left").select(
+    # Of two members, one is the smallest: they are compared already.
+    placed = members.where("members > 2").join(roots, F.col("doc") == F.col("node"), "left").select(
         "band", "doc", F.coalesce("root", "doc").alias("root")
     )
     largest = F.max(F.struct("n", "root"))
