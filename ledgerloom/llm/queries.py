@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.exact_dedup import group_equal_texts
+from ledgerloom.llm.importance import draw_like
 from ledgerloom.llm.length_histogram import length_histogram
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.near_dedup import group_near_duplicates
@@ -96,3 +98,13 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of the corpus, each passage only where it occurs first."""
     return remove_repeated_passages(documents(spark, data_dir)).select("doc_id", "text")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose texts differ in white space at most, and which one stays."""
+    return group_equal_texts(documents(spark, data_dir))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the longer documents, drawn to read like the benchmark's texts."""
+    return draw_like(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
