@@ -30,9 +30,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def key_equals(left: Column, right: Column, normalize: bool = True) -> Column:
-    """Join condition on business keys; strings compare through ``match_key``."""
-    return match_key(left) == match_key(right) if normalize else left == right
+def find_orphans(df: DataFrame, key: Column, other: DataFrame, other_key: Column) -> DataFrame:
+    """Rows of ``df`` whose ``key`` no row of ``other`` has, or that have none.
+
+    An anti join: it runs before anything is looked up, and no row is multiplied.
+    """
+    known = other.select(other_key.alias("_known"))
+    return df.join(known, key == F.col("_known"), "left_anti")
 
 
 def resolve_keys(

@@ -8,13 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions._col import ColumnOrName, as_col
-from ledgerloom.operators.surrogate import (
-    DEFAULT_ROWS_PER_BUCKET,
-    SAMPLE_FRACTION,
-    _boundaries,
-    _bucket_of,
-    sample_for_buckets,
-)
+from ledgerloom.operators.ranges import next_in_group
 
 
 def keep_latest(
@@ -36,59 +30,15 @@ def keep_latest(
 
 
 def derive_validity(
-    df: DataFrame,
-    group: ColumnOrName,
-    start: str,
-    end: str,
-    tie_break: Sequence[str] = (),
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    sample_fraction: float = SAMPLE_FRACTION,
-    seed: int = 5,
+    df: DataFrame, group: ColumnOrName, start: str, end: str, tie_break: Sequence[str] = ()
 ) -> DataFrame:
     """Rebuild an inclusive end date: the next version's start minus one day,
     NULL for the last version of its group (or when the next start is NULL).
 
     Versions are ordered by ``start`` (NULL first) then ``tie_break``; NULL
     groups form one group. ``end`` is replaced in place (or added) as a date.
-
-    Small inputs (sized by one sample) use one window per group. Larger ones
-    are cut into ranges of (group, start, tie-break) by sampled boundaries, so
-    a group with very many versions is spread over several tasks: the next
-    start is found inside each range, and the last row of a group in a range
-    takes the first start of the same group in the following range, from a
-    table with one row per (range, group).
+    A group with very many versions is spread over tasks.
     """
-    order_names = ["_g", start, *tie_break]
-    order = [F.col(c).asc_nulls_first() for c in order_names[1:]]
-    base = df.withColumn("_g", as_col(group))
-    sample, n_buckets = sample_for_buckets(base, order_names, rows_per_bucket, sample_fraction, seed)
-    if n_buckets == 1:
-        out = base.withColumn("_next", F.lead(F.col(start)).over(Window.partitionBy("_g").orderBy(*order)))
-    else:
-        types = {f.name: f.dataType for f in base.schema.fields}
-        ranged = base.withColumn("_b", _bucket_of(order_names, types, _boundaries(sample, n_buckets)))
-        w = Window.partitionBy("_b", "_g").orderBy(*order)
-        ranged = ranged.select(
-            "*",
-            F.lead(F.col(start)).over(w).alias("_next"),
-            F.lead(F.lit(1)).over(w).isNull().alias("_last"),
-            F.row_number().over(w).alias("_rn"),
-        )
-        firsts = ranged.where(F.col("_rn") == 1).select("_b", "_g", F.col(start).alias("_first"))
-        links = firsts.select(
-            F.col("_b").alias("_lb"),
-            F.col("_g").alias("_lg"),
-            F.lead("_first").over(Window.partitionBy("_g").orderBy("_b")).alias("_carry"),
-        )
-        inner = ranged.where(~F.col("_last"))
-        last = ranged.where(F.col("_last"))
-        last = last.join(
-            links, (last["_b"] == links["_lb"]) & last["_g"].eqNullSafe(links["_lg"]), "left"
-        ).withColumn("_next", F.col("_carry"))
-        cols = base.columns + ["_next"]
-        out = inner.select(*cols).unionByName(last.select(*cols))
-    next_end = F.date_sub(F.col("_next").cast("date"), 1)
-    kept = [c for c in df.columns]
-    if end in kept:
-        return out.select(*[next_end.alias(c) if c == end else F.col(c) for c in kept])
-    return out.select(*kept, next_end.alias(end))
+    out = next_in_group(df, as_col(group), [start, *tie_break], start, "_next_start")
+    next_end = F.date_sub(F.col("_next_start").cast("date"), 1)
+    return out.withColumn(end, next_end).drop("_next_start")

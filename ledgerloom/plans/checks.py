@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import match_key, remove_separators
 from ledgerloom.functions.vocab import decode
 from ledgerloom.operators import profile, quality
-from ledgerloom.operators.joins import matching_keys
+from ledgerloom.operators.joins import find_orphans, matching_keys
 from ledgerloom.plans import vocabularies as V
+from ledgerloom.plans.gold import fact_columns
 from ledgerloom.plans.model import SalesModel
 from ledgerloom.plans.params import OLDEST_BIRTHDATE
 from ledgerloom.plans.schemas import BRONZE_SCHEMAS, STRING_WIDTH
@@ -212,27 +213,19 @@ def dim_product_number_duplicates(m: SalesModel) -> DataFrame:
 
 def orphan_fact_products(m: SalesModel) -> DataFrame:
     """Fact rows with no current product, with the details of their customer rows."""
-    orphans = quality_orphans(m.fact_sales, "product_key")
-    cust = m.dim_customers.select(
-        F.col("customer_key").alias("_ck"), "customer_id", "customer_number", "first_name",
-        "last_name", "country",
-    )
-    joined = orphans.join(cust, orphans["customer_key"] == cust["_ck"], "left")
-    return joined.select(
-        *m.fact_sales.columns, "customer_id", "customer_number", "first_name", "last_name", "country"
-    )
+    lines = find_orphans(m.silver_sales, match_key("sls_prd_key"), m.dim_products, match_key("product_number"))
+    details = ["customer_id", "customer_number", "first_name", "last_name", "country"]
+    known = lines.join(m.dim_customers.select("customer_key", *details), F.col("sls_cust_id") == F.col("customer_id"), "left")
+    return fact_columns(known.withColumn("product_key", F.lit(None).cast("long")), *details)
 
 
 def orphan_fact_customers(m: SalesModel) -> DataFrame:
     """Fact rows with no known customer, with the details of their product row."""
-    orphans = quality_orphans(m.fact_sales, "customer_key")
-    prod = m.dim_products.select(F.col("product_key").alias("_pk"), "product_number", "product_name")
-    joined = orphans.join(prod, orphans["product_key"] == prod["_pk"], "left")
-    return joined.select(*m.fact_sales.columns, "product_number", "product_name")
-
-
-def quality_orphans(fact: DataFrame, key: str) -> DataFrame:
-    return fact.where(F.col(key).isNull())
+    lines = find_orphans(m.silver_sales, F.col("sls_cust_id"), m.dim_customers, F.col("customer_id"))
+    details = ["product_number", "product_name"]
+    products = m.dim_products.select("product_key", *details)
+    known = lines.join(products, match_key("sls_prd_key") == match_key("product_number"), "left")
+    return fact_columns(known.withColumn("customer_key", F.lit(None).cast("long")), *details)
 
 
 # summaries

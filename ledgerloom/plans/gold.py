@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import match_key, prefer_source
 from ledgerloom.operators.joins import bounded_broadcast, resolve_keys
+from ledgerloom.operators.ranges import assign_surrogate_key
 from ledgerloom.operators.skew import MIN_HOT_ROWS, SAMPLE_FRACTION, hot_keys
-from ledgerloom.operators.surrogate import assign_surrogate_key
 
 CUSTOMER_COLUMNS = (
     "customer_key", "customer_id", "customer_number", "first_name", "last_name",
@@ -45,12 +45,10 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     )
 
 
-def dim_customers(
-    customers: DataFrame, demographics: DataFrame, locations: DataFrame, **key_options
-) -> DataFrame:
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension numbered 1..N by customer id after the joins."""
     rows = customer_rows(customers, demographics, locations)
-    return assign_surrogate_key(rows, ["customer_id"], "customer_key", **key_options)
+    return assign_surrogate_key(rows, ["customer_id"], "customer_key")
 
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -74,10 +72,10 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def dim_products(products: DataFrame, categories: DataFrame, **key_options) -> DataFrame:
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension numbered 1..N by start date then short product key."""
     rows = product_rows(products, categories)
-    return assign_surrogate_key(rows, ["start_date", "product_number"], "product_key", **key_options)
+    return assign_surrogate_key(rows, ["start_date", "product_number"], "product_key")
 
 
 def fact_sales(
@@ -109,7 +107,12 @@ def fact_sales(
         joined, customers, "sls_cust_id", "customer_id", "customer_key", normalize=False,
         hot=hot["customer"], salts=salts,
     )
-    return joined.select(
+    return fact_columns(joined)
+
+
+def fact_columns(lines: DataFrame, *more: str) -> DataFrame:
+    """Sales lines that have both surrogate keys, under the fact's column names, and ``more`` of their columns."""
+    return lines.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
         "customer_key",
@@ -119,4 +122,5 @@ def fact_sales(
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *more,
     )

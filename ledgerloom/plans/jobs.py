@@ -178,16 +178,15 @@ def load_silver(
 
 def load_gold(
     spark: SparkSession, store: TableStore, run_id: str | None = None, _done: list | None = None,
-    **key_options,
 ) -> list[ReportRow]:
     """Build the dimensions, then the fact keyed by them, and replace all three together."""
     run_id = run_id or new_run_id()
     s = {name: store.read("silver", name) for name in SILVER_TABLES}
     steps = [
         ("dim_customers", lambda _: gold.dim_customers(
-            s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], **key_options)),
+            s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])),
         ("dim_products", lambda _: gold.dim_products(
-            s["crm_prd_info"], s["erp_px_cat_g1v2"], **key_options)),
+            s["crm_prd_info"], s["erp_px_cat_g1v2"])),
         ("fact_sales", lambda written: gold.fact_sales(
             s["crm_sales_details"],
             *(spark.read.parquet(store.attempt_dir("gold", t, written[t])) for t in ("dim_products", "dim_customers")),
@@ -201,7 +200,7 @@ def load_gold(
 
 def refresh_warehouse(
     spark: SparkSession, source_dir: str, store: TableStore, params: RunParams | None = None,
-    source_format: str = "parquet", **key_options,
+    source_format: str = "parquet",
 ) -> list[ReportRow]:
     """Bronze, silver, then gold with one run id and one set of run parameters.
 
@@ -216,7 +215,7 @@ def refresh_warehouse(
     params = params or RunParams.now()
     rows = load_bronze(spark, source_dir, store, run_id, source_format, _done=[])
     rows += load_silver(spark, store, params, run_id, _done=rows)
-    rows += load_gold(spark, store, run_id, _done=rows, **key_options)
+    rows += load_gold(spark, store, run_id, _done=rows)
     record_report(store, rows, run_id)
     store_quality_reports(spark, store, params, run_id)
     return rows

@@ -25,9 +25,7 @@ class SalesModel:
         data_dir: str | None = None,
         params: RunParams | None = None,
         bronze: dict[str, DataFrame] | None = None,
-        key_options: dict | None = None,
         fact_options: dict | None = None,
-        window_options: dict | None = None,
     ) -> None:
         if data_dir is None and bronze is None:
             raise ValueError("give a data folder or bronze DataFrames")
@@ -35,9 +33,7 @@ class SalesModel:
         self.data_dir = data_dir
         self.params = params or RunParams()
         self._bronze = dict(bronze or {})
-        self.key_options = dict(key_options or {})
         self.fact_options = dict(fact_options or {})
-        self.window_options = dict(window_options or {})
 
     @classmethod
     def from_tables(
@@ -81,7 +77,7 @@ class SalesModel:
 
     @cached_property
     def silver_products(self) -> DataFrame:
-        return silver.silver_products(self.raw("crm_prd_info"), self.params.loaded_at, **self.window_options)
+        return silver.silver_products(self.raw("crm_prd_info"), self.params.loaded_at)
 
     @cached_property
     def silver_sales(self) -> DataFrame:
@@ -104,14 +100,11 @@ class SalesModel:
     # gold
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return gold.dim_customers(
-            self.silver_customers, self.silver_demographics, self.silver_locations,
-            **self.key_options,
-        )
+        return gold.dim_customers(self.silver_customers, self.silver_demographics, self.silver_locations)
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return gold.dim_products(self.silver_products, self.silver_categories, **self.key_options)
+        return gold.dim_products(self.silver_products, self.silver_categories)
 
     @cached_property
     def fact_sales(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import match_key
-from ledgerloom.operators.ordered import ranked_running_sums
+from ledgerloom.operators.ranges import number_rows
 
 
 def product_recommendations(sales: DataFrame, until: dt.date | None = None, top: int = 5) -> DataFrame:
@@ -26,8 +26,8 @@ def product_recommendations(sales: DataFrame, until: dt.date | None = None, top:
     if until is not None:
         lines = lines.where(F.col("sls_order_dt") <= F.lit(until))
     bought = lines.select(F.col("sls_cust_id").alias("customer_id"), match_key("sls_prd_key").alias("product_number")).distinct()
-    buyers = bought.groupBy("product_number").agg(F.count("*").alias("buyers")).withColumn("_order", -F.col("buyers"))
-    ranking = ranked_running_sums(buyers, ["_order", "product_number"], {}, rank="place").select("product_number", "buyers", "place")
+    buyers = bought.groupBy("product_number").agg(F.count("*").alias("buyers"))
+    ranking = number_rows(buyers, [F.col("buyers").desc(), F.col("product_number")], "place")
 
     customers = bought.groupBy("customer_id").agg(F.count("*").alias("products"))
     places = customers.select("customer_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("products") + top)).alias("place"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import completed_years, first_of_month, match_key, month_diff
-from ledgerloom.operators.ordered import ranked_running_sums
+from ledgerloom.operators.ranges import running_sums
 from ledgerloom.operators.skew import MIN_HOT_ROWS, SAMPLE_FRACTION, hot_keys, salted_left_join
 from ledgerloom.plans.params import DEFAULT_AS_OF
 
@@ -114,13 +114,8 @@ def category_share_of_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(_lsum0("_sales").alias("total_sales"))
     )
-    return ranked_running_sums(
-        by_cat, ["category"], {"_all": F.col("total_sales")}
-    ).select(
-        "category",
-        "total_sales",
-        (F.col("total_sales") / F.nullif(F.col("_all_total"), F.lit(0))).alias("share"),
-    )
+    total = by_cat.agg(F.nullif(F.sum("total_sales"), F.lit(0))).scalar()
+    return by_cat.select("category", "total_sales", (F.col("total_sales") / total).alias("share"))
 
 
 def sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -347,8 +342,8 @@ def repeat_purchase_gaps(sales: DataFrame) -> DataFrame:
 def pareto_products(sales: DataFrame) -> DataFrame:
     """Products ranked by revenue with cumulative share and the first-80% flag.
 
-    Rank and cumulative revenue use range-bucketed running sums, so no step
-    gathers all products into one task.
+    Ranks and cumulative revenue are taken in ranges, so no step gathers all
+    products into one task.
     """
     per_product = (
         sales.select(match_key("sls_prd_key").alias("product_number"), "sls_sales")
@@ -357,10 +352,8 @@ def pareto_products(sales: DataFrame) -> DataFrame:
         .agg(_lsum0("sls_sales").alias("total_sales"))
         .withColumn("_neg", -F.col("total_sales"))
     )
-    ranked = ranked_running_sums(
-        per_product, ["_neg", "product_number"], {"_cum": F.col("total_sales")}, rank="sales_rank"
-    )
-    total = F.nullif(F.col("_cum_total"), F.lit(0))
+    ranked = running_sums(per_product, ["_neg", "product_number"], {"_cum": F.col("total_sales")}, rank="sales_rank")
+    total = per_product.agg(F.nullif(F.sum("total_sales"), F.lit(0))).scalar()
     return ranked.select(
         "product_number",
         "sales_rank",
@@ -507,7 +500,7 @@ def heavy_hitter_products(sales: DataFrame, support: float = 0.01) -> DataFrame:
         .groupBy("product_number")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    with_total = ranked_running_sums(counts, ["product_number"], {"_all": F.col("_n")})
-    return with_total.where(F.col("_n") >= F.col("_all_total") * support).select(
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") >= total * support).select(
         "product_number", F.col("_n").cast("double").alias("estimated_lines")
     )

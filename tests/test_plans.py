@@ -24,18 +24,22 @@ def _single_partition_children(plan: str) -> list[str]:
 
 @pytest.fixture(scope="module")
 def model(spark, data_root):
-    return SalesModel(
-        spark, os.path.join(data_root, "sf0.001"), key_options={"rows_per_bucket": 20, "sample_fraction": 0.5}
-    )
+    return SalesModel(spark, os.path.join(data_root, "sf0.001"))
 
 
 @pytest.mark.parametrize("name", ["dim_customers", "dim_products", "fact_sales"])
 def test_gold_plans_are_distributed(model, name):
     plan = _plan(getattr(model, name))
     assert not [f for f in FORBIDDEN if f in plan]
-    # Only the per-bucket count table (at most 512 rows) meets in one task.
+    # Only the counts of ranges meet in one task.
     for child in _single_partition_children(plan):
-        assert "_bucket" in child, child
+        assert "_range" in child, child
+
+
+@pytest.mark.parametrize("name", ["orphan_fact_products", "orphan_fact_customers"])
+def test_orphans_are_found_before_lookups(model, name):
+    plan = _plan(getattr(checks, name)(model))
+    assert "LeftAnti" in plan and plan.index("LeftOuter") < plan.index("LeftAnti")  # the anti join is below
 
 
 def test_pareto_ranking_is_distributed(spark, model):
