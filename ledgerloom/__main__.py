@@ -1,6 +1,7 @@
 """Command line: run the warehouse jobs or print a query.
 
     python -m ledgerloom refresh SOURCE_DIR WAREHOUSE_ROOT [--csv]
+    python -m ledgerloom release SOURCE_DIR WAREHOUSE_ROOT [--csv]
     python -m ledgerloom load-bronze SOURCE_DIR WAREHOUSE_ROOT [--csv]
     python -m ledgerloom load-silver WAREHOUSE_ROOT
     python -m ledgerloom load-gold WAREHOUSE_ROOT
@@ -31,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
     p.add_argument("--loaded-at", type=dt.datetime.fromisoformat, default=None)
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("refresh", "load-bronze"):
+    for name in ("refresh", "release", "load-bronze"):
         s = sub.add_parser(name)
         s.add_argument("source_dir")
         s.add_argument("warehouse")
@@ -62,6 +63,11 @@ def main(argv: list[str] | None = None) -> int:
         store = TableStore(spark, args.warehouse)
         if args.command == "refresh":
             rows = jobs.refresh_warehouse(spark, args.source_dir, store, params, source_format=fmt)
+        elif args.command == "release":
+            rows = jobs.release_warehouse(spark, args.source_dir, store, params, source_format=fmt)
+            released = all(row[-1] for row in rows)
+            print("released" if released else "not released: see reports.release_checks")
+            return 0 if released else 1
         elif args.command == "load-bronze":
             rows = jobs.load_bronze(spark, args.source_dir, store, source_format=fmt)
         elif args.command == "load-silver":
@@ -74,10 +80,8 @@ def main(argv: list[str] | None = None) -> int:
                 store.read("reports", name).show(truncate=False)
             return 0
         else:
-            facts = deliveries.apply_deliveries(
-                spark, read_table(spark, args.source_dir, "sales_extract_lines"), store, args.max_errors
-            )
-            print(facts)
+            lines = read_table(spark, args.source_dir, "sales_extract_lines")
+            print(f"applied as {deliveries.apply_deliveries(lines, store, args.max_errors)}")
             return 0
     except jobs.LoadFailed as failure:
         jobs.report_frame(spark, failure.report).show(truncate=False)

@@ -1,8 +1,7 @@
 """Named data-quality checks of the sales warehouse and their summaries.
 
-Each check returns the offending rows (empty passes). The summaries count
-every check in one lazy DataFrame: a union of one global aggregate per check,
-so Spark plans all of them in one job and no rows reach the driver.
+Each check returns the offending rows (empty passes). The summaries count what all
+checks find, in one lazy DataFrame that reads each table once.
 """
 
 from __future__ import annotations
@@ -254,30 +253,47 @@ GOLD_CHECKS: dict[str, Callable[[SalesModel], DataFrame]] = {
 }
 
 
-def summarize(m: SalesModel, checks: dict[str, Callable[[SalesModel], DataFrame]]) -> DataFrame:
-    """One row per check: ``check_name``, ``offending_rows``, ``passed``."""
-    parts = []
-    for name, check in checks.items():
-        rows = check(m)
-        # A sort under a global count is removed by the optimizer.
-        parts.append(
-            rows.agg(F.count(F.lit(1)).alias("offending_rows")).select(
-                F.lit(name).alias("check_name"), "offending_rows"
-            )
-        )
-    return _union(parts).select(
-        "check_name", "offending_rows", (F.col("offending_rows") == 0).alias("passed")
-    )
+def _summary(counts: list[DataFrame]) -> DataFrame:
+    return _union(counts).withColumn("passed", F.col("offending_rows") == 0)
 
 
 def silver_quality_report(m: SalesModel) -> DataFrame:
-    """Counts of the bronze and silver checks over one load."""
-    return summarize(m, SILVER_CHECKS)
+    """Counts of the bronze and silver checks over one load: ``check_name``, ``offending_rows``, ``passed``."""
+    implausible = quality.out_of_bounds("bdate", OLDEST_BIRTHDATE, m.params.as_of)
+    products = {
+        "product_name_whitespace": quality.padded(["prd_nm"]),
+        "negative_cost_check": quality.negative_or_missing("prd_cost"),
+        "validity_range_check": quality.ends_before_start("prd_start_dt", "prd_end_dt"),
+    }
+    sales = {
+        "sales_int_date_check": quality.bad_int_date("sls_due_dt"),
+        "sales_date_order_check": quality.out_of_order("sls_order_dt", ["sls_ship_dt", "sls_due_dt"]),
+        "sales_amount_check": quality.bad_amounts("sls_sales", "sls_quantity", "sls_price"),
+    }
+    categories = {"category_whitespace": quality.padded(["cat", "subcat", "maintenance"])}
+    return _summary([
+        quality.count_offences(m.silver_customers, primary={"customer_id_check": "cst_id"}),
+        quality.count_offences(m.silver_products, products, primary={"product_id_check": "prd_id"}),
+        quality.count_offences(m.raw("crm_sales_details"), sales),
+        quality.count_offences(m.raw("erp_cust_az12"), values={"birthdate_bounds_check": ("bdate", implausible)}),
+        quality.count_offences(m.silver_demographics, values={"silver_birthdate_check": ("bdate", implausible)}),
+        quality.count_offences(m.raw("erp_px_cat_g1v2"), categories),
+    ])
 
 
 def gold_quality_report(m: SalesModel) -> DataFrame:
-    """Counts of the gold key and referential checks over one load."""
-    return summarize(m, GOLD_CHECKS)
+    """Counts of the gold key and referential checks over one load.
+
+    A line without a product or customer has no surrogate key in the fact.
+    """
+    customers = {"dim_customer_key_unique": "customer_key", "dim_customer_id_duplicates": "customer_id"}
+    products = {"dim_product_key_unique": "product_key", "dim_product_number_duplicates": "product_number"}
+    orphans = {"orphan_fact_products": F.col("product_key").isNull(), "orphan_fact_customers": F.col("customer_key").isNull()}
+    return _summary([
+        quality.count_offences(m.dim_customers, unique=customers),
+        quality.count_offences(m.dim_products, unique=products),
+        quality.count_offences(m.fact_sales, orphans),
+    ])
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -1,26 +1,28 @@
 """Ingestion of sales delivery files into one sales table keyed by order and product.
 
-Delivery files are applied in ascending file-name order. For each
-(order number, product key) pair the line from the last file holding it, and
-within that file the highest line number, wins. Because the winner is a
-maximum, applying files one at a time, all at once, or again after a stop
-gives the same table; ``apply_deliveries`` records applied file names only
-after the merged table is committed, so a crash in between just re-applies
-those files harmlessly.
+For each (order number, product key) pair the line from the last file holding it, in
+the order of file names, and within that file the highest line number, wins. The winner
+is a maximum, so files may be applied one at a time, all at once, or again after a stop.
+
+Applying files appends their lines, so it costs what the new files cost, however long
+the history is. Readers pick each pair's winner. After some loads the winners are
+written in place of all lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.sources import deliveries as D
 from ledgerloom.sources.tables import TableStore, new_run_id
 
 LAYER = "deliveries"
+#: Loads after which replaced lines are dropped from the stored ones.
+COMPACT_AFTER = 20
+_REJECT = ("file_name", "line_no", "line", "reason")
 
 
 class TooManyRejects(RuntimeError):
@@ -32,56 +34,61 @@ def ingest_sales_deliveries(lines: DataFrame) -> DataFrame:
     return D.latest_per_key(D.parse_delivery_lines(lines))
 
 
+def delivered_sales(store: TableStore, layer: str = LAYER) -> DataFrame:
+    """The delivery sales table from all lines applied so far."""
+    return D.latest_per_key(store.read(layer, "lines"))
+
+
+def quarantine_lines(rejects: DataFrame, store: TableStore, run_id: str, max_errors: int | None = None, layer: str = LAYER) -> None:
+    """Add rejected lines to the quarantine table, each once, however often its file is tried.
+
+    Raises afterwards if a file has more than ``max_errors`` of them.
+    """
+    released = store.snapshot()
+    new = rejects
+    if released.exists(layer, "quarantine"):
+        new = rejects.join(released.read(layer, "quarantine"), ["file_name", "line_no", "line"], "left_anti")
+    store.write(new.select(*_REJECT), layer, "quarantine", run_id, replaces=False)
+    if max_errors is not None:
+        worst = D.rejects_over_limit(rejects, max_errors).orderBy(F.desc("rejected_lines")).limit(20).collect()
+        if worst:
+            detail = ", ".join(f"{row.file_name}: {row.rejected_lines}" for row in worst)
+            raise TooManyRejects(f"files over the reject limit of {max_errors}: {detail}")
+
+
+def append_lines(classified: DataFrame, store: TableStore, layer: str, run_id: str, files: DataFrame | None = None) -> None:
+    """Add the valid ones of new lines, and the ``files`` they come from, in one release."""
+    valid = classified.where("reason is null").select(*D.SALES_SCHEMA.fieldNames(), "file_name", "line_no")
+    store.stage(valid, layer, "lines", run_id)
+    if files is not None:
+        store.stage(files, layer, "files", run_id)
+    store.release(run_id, [f"{layer}.lines"] + [f"{layer}.files"] * (files is not None), replaces=False)
+    if len(store.snapshot().runs(layer, "lines")) > COMPACT_AFTER:
+        store.write(delivered_sales(store, layer), layer, "lines", new_run_id())
+
+
 def apply_deliveries(
-    spark: SparkSession,
     lines: DataFrame,
     store: TableStore,
     max_errors: int | None = None,
-    run_id: str | None = None,
     also_reject: Callable[[DataFrame], Column] | None = None,
-) -> dict:
-    """Merge not-yet-applied delivery files into the stored sales table.
-
-    ``also_reject`` gives well-formed lines a reason to be rejected, or NULL.
+) -> str:
+    """Apply the delivery files among ``lines`` that have not been applied yet, and return the run's id.
 
-    Rejected lines go to the ``quarantine`` table. When a file has more than
-    ``max_errors`` rejects, the quarantine is written and the load fails
-    before merging. Returns small run facts (files applied, rows, rejects).
+    Rejected lines go to the quarantine table. ``also_reject`` gives well-formed lines
+    a reason to be rejected, or NULL. If a file has more than ``max_errors`` rejects,
+    the load fails and applies no file.
     """
-    run_id = run_id or new_run_id()
-    if store.exists(LAYER, "applied_files"):
-        applied = store.read(LAYER, "applied_files")
-        lines = lines.join(applied, "file_name", "left_anti")
-    # Classify every new line once; both the quarantine and the merge read it.
+    run_id = new_run_id()
+    released = store.snapshot()
+    if released.exists(LAYER, "files"):
+        lines = lines.join(F.broadcast(released.read(LAYER, "files")), "file_name", "left_anti")  # one row per file
     classified = D.classify_lines(lines)
     if also_reject is not None:
         classified = classified.withColumn("reason", F.coalesce("reason", also_reject(classified)))
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejects = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-        store.write(rejects, LAYER, "quarantine", run_id)
-        stored_rejects = store.read_version(LAYER, "quarantine", run_id)
-        if max_errors is not None:
-            over = D.rejects_over_limit(stored_rejects, max_errors)
-            worst = over.orderBy(F.col("rejected_lines").desc()).collect()  # one row per bad file
-            if worst:
-                detail = ", ".join(f"{r.file_name}: {r.rejected_lines}" for r in worst)
-                raise TooManyRejects(f"files over the reject limit of {max_errors}: {detail}")
-        new_rows = classified.where(F.col("reason").isNull()).select(
-            *D.SALES_SCHEMA.fieldNames(), "file_name", "line_no"
-        )
-        if store.exists(LAYER, "sales"):
-            merged = D.latest_per_key(store.read(LAYER, "sales").unionByName(new_rows))
-        else:
-            merged = D.latest_per_key(new_rows)
-        store.write(merged, LAYER, "sales", run_id)
-        files = classified.select("file_name").distinct()
-        if store.exists(LAYER, "applied_files"):
-            files = files.unionByName(store.read(LAYER, "applied_files")).distinct()
-        store.write(files, LAYER, "applied_files", run_id)
-    finally:
-        classified.unpersist()
-    return {"run_id": run_id, "rejected_lines": stored_rejects.count()}
+    quarantine_lines(classified.where("reason is not null"), store, run_id, max_errors)
+    append_lines(classified, store, LAYER, run_id, lines.select("file_name").distinct())
+    return run_id
 
 
 def with_deliveries(sales: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -1,22 +1,19 @@
 """Layer jobs: full refreshes of bronze, silver and gold, and the whole warehouse.
 
-Each job refreshes its tables in a fixed order through the ``TableStore``
-(new version, then commit, then publish as ``<layer>.<table>``), times each
-table, counts the rows written with a
-``DataFrame.observe`` metric collected during the write (no second pass), and
-stops at the first failure. The run report is recorded in the store before a
-failure is raised, and is returned as a DataFrame
-``(layer, table_name, rows, status, error, seconds)``.
+A job writes its tables one after another, times each and counts its rows with a
+metric observed during the write. Readers get them when they are complete: a layer's
+dimensions and fact together, or all layers at once (``release_warehouse``). A job
+stops at the first failure. Its report is stored before the failure is raised, and is
+returned as rows ``(layer, table_name, rows, status, error, seconds)``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import functools
 import hashlib
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,72 +27,69 @@ from ledgerloom.plans.schemas import BRONZE_SCHEMAS, GOLD_TABLES, REPORT_SCHEMA,
 from ledgerloom.session import checkpoint_dir
 from ledgerloom.sources.extracts import CORRUPT, read_extract, read_flagged_extract
 from ledgerloom.sources.parquet import conform_to_schema, read_table
-from ledgerloom.sources.tables import TableStore, new_run_id
+from ledgerloom.sources.tables import Snapshot, TableStore, new_run_id
 
 ReportRow = tuple  # (layer, table_name, rows, status, error, seconds)
+#: Checks that new tables have to pass before readers get them.
+REQUIRED_CHECKS = ("dim_customer_key_unique", "dim_product_key_unique")
 
 
 class LoadFailed(RuntimeError):
-    """A layer job stopped at a failed table; ``report`` holds the rows attempted."""
+    """A job stopped at a failed table; ``report`` holds the rows attempted."""
 
-    def __init__(self, message: str, report: Sequence[ReportRow]) -> None:
+    def __init__(self, message: str, report: Sequence[tuple]) -> None:
         super().__init__(message)
         self.report = list(report)
 
 
-def _refresh_tables(
-    store: TableStore,
-    layer: str,
-    steps: Sequence[tuple[str, Callable[[dict[str, str]], DataFrame]]],
-    run_id: str,
-    done: list[ReportRow],
-) -> list[ReportRow]:
-    """Write the tables, and make them current only when all of them are written.
+class Load:
+    """One run of a job: the tables it writes, and its report."""
 
-    Each step builds its table from the attempts written before it. After a
-    failure every table of these steps keeps its previous content, in the store
-    and in the catalog.
-    """
-    rows: list[ReportRow] = []
-    written: dict[str, str] = {}
-    published: list[str] = []
-    table, start = "", time.perf_counter()
-    try:
-        for table, build in steps:
-            start = time.perf_counter()
-            obs = Observation(f"rows_{uuid.uuid4().hex}")
-            df = build(written).observe(obs, F.count(F.lit(1)).alias("rows"))
-            written[table] = store.stage(df, layer, table, run_id)
-            rows.append((layer, table, int(obs.get["rows"]), "ok", None, time.perf_counter() - start))
-        for table, attempt in written.items():
-            published.append(table)
-            store.publish(layer, table, attempt)
-        for table, attempt in written.items():
-            store.commit(layer, table, attempt)
-    except Exception as exc:  # recorded in the report, then raised
-        for name in published:
-            if store.exists(layer, name):
-                store.publish(layer, name)
-        kept = [row for row in rows if row[1] != table]
-        failure = (layer, table, None, "failed", f"{type(exc).__name__}: {exc}", time.perf_counter() - start)
-        report = [*done, *kept, failure]
-        record_report(store, report, run_id)
-        raise LoadFailed(f"{layer}.{table} failed: {exc}", report) from exc
-    return rows
-
-
-def _refresh_each(store: TableStore, layer: str, steps, run_id: str, done: list[ReportRow]) -> list[ReportRow]:
-    """Refresh tables that don't depend on each other, each as soon as it is written."""
-    rows: list[ReportRow] = []
-    for table, build in steps:
-        rows += _refresh_tables(store, layer, [(table, lambda _, build=build: build())], run_id, done + rows)
-    return rows
-
-
-def record_report(store: TableStore, rows: Sequence[ReportRow], run_id: str) -> None:
-    """Store a run report (a handful of rows) as its own table version."""
-    df = store.spark.createDataFrame(list(rows), REPORT_SCHEMA)
-    store.write(df.coalesce(1), "reports", "run_report", run_id)
+    def __init__(self, store: TableStore, run_id: str | None = None) -> None:
+        self.store = store
+        self.run_id = run_id or new_run_id()
+        self.report: list[ReportRow] = []
+
+    def write(self, layer: str, table: str, build: Callable[[], DataFrame]) -> None:
+        """Write a table, without releasing it."""
+        start = time.perf_counter()
+        try:
+            seen = Observation(f"rows_{uuid.uuid4().hex}")
+            self.store.stage(build().observe(seen, F.count("*").alias("rows")), layer, table, self.run_id)
+            self.report.append((layer, table, int(seen.get["rows"]), "ok", None, time.perf_counter() - start))
+        except Exception as exc:  # recorded in the report, then raised
+            self.report.append((layer, table, None, "failed", f"{type(exc).__name__}: {exc}", time.perf_counter() - start))
+            self.record()
+            raise LoadFailed(f"{layer}.{table} failed: {exc}", self.report) from exc
+
+    def read(self, layer: str, tables: Iterable[str]) -> dict[str, DataFrame]:
+        """Tables that this run has written."""
+        return {table: self.store.read_run(layer, table, self.run_id) for table in tables}
+
+    def release(self, tables: Mapping[str, Iterable[str]]) -> None:
+        """Give readers the tables of each layer, all at once."""
+        names = [(layer, table) for layer, each in tables.items() for table in each]
+        for name in names:
+            self.store.publish(*name)
+        if names:
+            self.store.release(self.run_id, [f"{layer}.{table}" for layer, table in names])
+
+    def record(self) -> None:
+        self.store.write(report_frame(self.store.spark, self.report).coalesce(1), "reports", "run_report", self.run_id)
+
+    def replace(self, layer: str, steps: Mapping[str, Callable[[], DataFrame]], together: bool = False) -> None:
+        """Write tables in order and release them.
+
+        After a failure those before it are released, or none if they belong ``together``.
+        """
+        written: list[str] = []
+        try:
+            for table, build in steps.items():
+                self.write(layer, table, build)
+                written.append(table)
+        finally:
+            if written and (len(written) == len(steps) or not together):
+                self.release({layer: written})
 
 
 def report_frame(spark: SparkSession, rows: Sequence[ReportRow]) -> DataFrame:
@@ -132,70 +126,67 @@ def bronze_extract(
     return spread(df)
 
 
-def bronze_steps(spark: SparkSession, source_dir: str, source_format: str = "parquet"):
-    return [
-        (name, functools.partial(bronze_extract, spark, source_dir, name, source_format))
-        for name in BRONZE_SCHEMAS
-    ]
+def silver_steps(bronze: dict[str, DataFrame], params: RunParams) -> dict[str, Callable[[], DataFrame]]:
+    """How each silver table is made from the bronze tables, in load order."""
+    m = SalesModel(next(iter(bronze.values())).sparkSession, bronze=bronze, params=params)
+    return {
+        "crm_cust_info": lambda: m.silver_customers,
+        "crm_prd_info": lambda: m.silver_products,
+        "crm_sales_details": lambda: m.silver_sales,
+        "erp_cust_az12": lambda: m.silver_demographics,
+        "erp_loc_a101": lambda: m.silver_locations,
+        "erp_px_cat_g1v2": lambda: m.silver_categories,
+    }
+
+
+def gold_steps(load: Load, clean: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """The dimensions from silver tables, and then the fact with the keys that they were written with."""
+
+    def fact() -> DataFrame:
+        written = load.read("gold", ("dim_products", "dim_customers"))
+        return gold.fact_sales(clean["crm_sales_details"], written["dim_products"], written["dim_customers"])
+
+    return {
+        "dim_customers": lambda: gold.dim_customers(clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"]),
+        "dim_products": lambda: gold.dim_products(clean["crm_prd_info"], clean["erp_px_cat_g1v2"]),
+        "fact_sales": fact,
+    }
+
+
+def _current(released: Snapshot, layer: str, tables: Iterable[str]) -> dict[str, DataFrame]:
+    return {table: released.read(layer, table) for table in tables}
+
+
+def _run(store: TableStore, load: Load | None, steps: Callable[[Load], None]) -> list[ReportRow]:
+    """Run the steps as a job of their own, or as a part of ``load``."""
+    own = load or Load(store)
+    before = len(own.report)
+    steps(own)
+    if load is None:
+        own.record()
+    return own.report[before:]
 
 
 def load_bronze(
-    spark: SparkSession, source_dir: str, store: TableStore, run_id: str | None = None,
-    source_format: str = "parquet", _done: list | None = None,
+    spark: SparkSession, source_dir: str, store: TableStore, source_format: str = "parquet", load: Load | None = None
 ) -> list[ReportRow]:
     """Refresh the six bronze tables from the extracts in ``source_dir``."""
-    run_id = run_id or new_run_id()
-    done = list(_done or [])
-    rows = _refresh_each(store, "bronze", bronze_steps(spark, source_dir, source_format), run_id, done)
-    if _done is None:
-        record_report(store, rows, run_id)
-    return rows
+    steps = {name: lambda name=name: bronze_extract(spark, source_dir, name, source_format) for name in BRONZE_SCHEMAS}
+    return _run(store, load, lambda run: run.replace("bronze", steps))
 
 
 def load_silver(
-    spark: SparkSession, store: TableStore, params: RunParams | None = None,
-    run_id: str | None = None, _done: list | None = None,
+    spark: SparkSession, store: TableStore, params: RunParams | None = None, load: Load | None = None
 ) -> list[ReportRow]:
     """Refresh the six silver tables from the current bronze tables."""
-    run_id = run_id or new_run_id()
-    params = params or RunParams.now()
-    bronze = {name: store.read("bronze", name) for name in BRONZE_SCHEMAS}
-    m = SalesModel(spark, bronze=bronze, params=params)
-    builders = {
-        "crm_cust_info": lambda: m.silver_customers,
-        "crm_prd_info": lambda: m.silver_products,
-        "crm_sales_details": lambda: m.silver_sales,
-        "erp_cust_az12": lambda: m.silver_demographics,
-        "erp_loc_a101": lambda: m.silver_locations,
-        "erp_px_cat_g1v2": lambda: m.silver_categories,
-    }
-    steps = [(t, builders[t]) for t in SILVER_TABLES]
-    rows = _refresh_each(store, "silver", steps, run_id, list(_done or []))
-    if _done is None:
-        record_report(store, rows, run_id)
-    return rows
+    steps = silver_steps(_current(store.snapshot(), "bronze", BRONZE_SCHEMAS), params or RunParams.now())
+    return _run(store, load, lambda run: run.replace("silver", steps))
 
 
-def load_gold(
-    spark: SparkSession, store: TableStore, run_id: str | None = None, _done: list | None = None,
-) -> list[ReportRow]:
+def load_gold(spark: SparkSession, store: TableStore, load: Load | None = None) -> list[ReportRow]:
     """Build the dimensions, then the fact keyed by them, and replace all three together."""
-    run_id = run_id or new_run_id()
-    s = {name: store.read("silver", name) for name in SILVER_TABLES}
-    steps = [
-        ("dim_customers", lambda _: gold.dim_customers(
-            s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])),
-        ("dim_products", lambda _: gold.dim_products(
-            s["crm_prd_info"], s["erp_px_cat_g1v2"])),
-        ("fact_sales", lambda written: gold.fact_sales(
-            s["crm_sales_details"],
-            *(spark.read.parquet(store.attempt_dir("gold", t, written[t])) for t in ("dim_products", "dim_customers")),
-        )),
-    ]
-    rows = _refresh_tables(store, "gold", steps, run_id, list(_done or []))
-    if _done is None:
-        record_report(store, rows, run_id)
-    return rows
+    clean = _current(store.snapshot(), "silver", SILVER_TABLES)
+    return _run(store, load, lambda run: run.replace("gold", gold_steps(run, clean), together=True))
 
 
 def refresh_warehouse(
@@ -207,60 +198,85 @@ def refresh_warehouse(
     The clock is read once, at the start, unless ``params`` says otherwise. Both
     quality reports are stored at the end with the same time.
 
-    Stops at the first failure, runs no later layer, records the combined
-    report and raises ``LoadFailed``. Rerunning after any stop produces the
-    same tables: every refresh writes a fresh version and commits it whole.
+    Stops at the first failure, runs no later layer, stores the combined report and
+    raises ``LoadFailed``. A rerun after any stop gives the same tables.
     """
-    run_id = new_run_id()
     params = params or RunParams.now()
-    rows = load_bronze(spark, source_dir, store, run_id, source_format, _done=[])
-    rows += load_silver(spark, store, params, run_id, _done=rows)
-    rows += load_gold(spark, store, run_id, _done=rows)
-    record_report(store, rows, run_id)
-    store_quality_reports(spark, store, params, run_id)
-    return rows
-
-
-def store_quality_reports(spark: SparkSession, store: TableStore, params: RunParams | None = None,
-                          run_id: str | None = None) -> None:
-    """Compute the silver and gold quality reports over the stored tables of the
-    current load and store them with the run's load timestamp."""
+    load = Load(store)
+    load_bronze(spark, source_dir, store, source_format, load)
+    load_silver(spark, store, params, load)
+    load_gold(spark, store, load)
+    load.record()
+    store_quality_reports(spark, store, params, load.run_id)
+    return load.report
+
+
+def store_quality_reports(
+    spark: SparkSession, store: TableStore, params: RunParams | None = None, run_id: str | None = None
+) -> None:
+    """Compute the silver and gold quality reports over the current tables and
+    store them with the run's load timestamp."""
     run_id = run_id or new_run_id()
     params = params or RunParams.now()
+    released = store.snapshot()
     m = SalesModel.from_tables(
         spark,
-        bronze={name: store.read("bronze", name) for name in BRONZE_SCHEMAS},
-        silver={name: store.read("silver", name) for name in SILVER_TABLES},
-        gold={name: store.read("gold", name) for name in GOLD_TABLES},
+        bronze=_current(released, "bronze", BRONZE_SCHEMAS),
+        silver=_current(released, "silver", SILVER_TABLES),
+        gold=_current(released, "gold", GOLD_TABLES),
         params=params,
     )
-    for name, report in (("silver_quality_report", checks.silver_quality_report(m)),
-                         ("gold_quality_report", checks.gold_quality_report(m))):
+    found = {"silver_quality_report": checks.silver_quality_report(m), "gold_quality_report": checks.gold_quality_report(m)}
+    for name, report in found.items():
         stamped = report.withColumn("dwh_create_date", timestamp_ntz_literal(params.loaded_at))
-        store.write(stamped.coalesce(1), "reports", name, run_id)
+        store.stage(stamped.coalesce(1), "reports", name, run_id)
+    store.release(run_id, [f"reports.{name}" for name in found])
 
 
 def load_reports(
-    spark: SparkSession, sales: DataFrame, customers: DataFrame, store: TableStore, as_of: dt.date, run_id: str | None = None
+    spark: SparkSession, sales: DataFrame, customers: DataFrame, store: TableStore, as_of: dt.date
 ) -> list[ReportRow]:
     """Build the customer, product and monthly reports as of one day and replace all three together.
 
     ``sales`` and ``customers`` are silver tables of one load.
     """
-    run_id = run_id or new_run_id()
-    steps = [
-        ("report_customers", lambda _: reports.customer_report(sales, customers, as_of)),
-        ("report_products", lambda _: reports.product_report(sales, as_of)),
-        ("report_sales_monthly", lambda _: reports.sales_by_month(sales)),
-    ]
-    rows = _refresh_tables(store, "gold", steps, run_id, [])
-    record_report(store, rows, run_id)
-    return rows
+    steps = {
+        "report_customers": lambda: reports.customer_report(sales, customers, as_of),
+        "report_products": lambda: reports.product_report(sales, as_of),
+        "report_sales_monthly": lambda: reports.sales_by_month(sales),
+    }
+    return _run(store, None, lambda run: run.replace("gold", steps, together=True))
+
+
+def _accept(load: Load, source_dir: str, name: str, source_format: str, max_errors: int | None, report: list[tuple]) -> None:
+    """Write the bronze table ``name`` without the rows it can't hold, and quarantine those."""
+    store, counts = load.store, {"source": 0, "rejected": 0}
+
+    def loadable() -> DataFrame:
+        rows = _with_reject_reason(store.spark, source_dir, name, source_format)
+        seen = Observation(f"seen_{uuid.uuid4().hex}")
+        observed = rows.observe(seen, F.count("*").alias("source"), F.count("_reason").alias("rejected"))
+        rejects = observed.where("_reason is not null").select(
+            F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
+            F.to_json(F.struct(*[c for c in rows.columns if c != "_reason"]), {"ignoreNullFields": "false"}).alias("row"),
+        )
+        store.stage(rejects, "quarantine", name, load.run_id)
+        counts.update(seen.get)
+        if max_errors is not None and counts["rejected"] > max_errors:
+            raise ValueError(f"{counts['rejected']} rejected rows, more than the limit of {max_errors}")
+        return spread(rows.where("_reason is null").select(*BRONZE_SCHEMAS[name].fieldNames()))
+
+    try:
+        load.write("bronze", name, loadable)
+    except LoadFailed:
+        report.append((name, counts["source"], 0, counts["rejected"], "failed"))
+        raise
+    report.append((name, counts["source"], load.report[-1][2], counts["rejected"], "ok"))
 
 
 def load_bronze_with_rejects(
     spark: SparkSession, source_dir: str, store: TableStore, max_errors: int | None = None,
-    source_format: str = "parquet", run_id: str | None = None,
+    source_format: str = "parquet",
 ) -> list[tuple]:
     """Refresh bronze with the rows its tables can hold; the others go to ``quarantine.<table>``.
 
@@ -270,38 +286,22 @@ def load_bronze_with_rejects(
     and stops the job. Returns ``(table_name, source_rows, loaded_rows,
     rejected_rows, status)`` for each table; a failure's ``report`` has the same.
     """
-    run_id = run_id or new_run_id()
-    report: list[tuple] = []
-    done: list[ReportRow] = []
-    for name, schema in BRONZE_SCHEMAS.items():
-        counts = {"source": 0, "rejected": 0}
-
-        def loadable(_: dict[str, str], name: str = name, schema: StructType = schema, counts: dict = counts) -> DataFrame:
-            rows = _with_reject_reason(spark, source_dir, name, schema, source_format)
-            seen = Observation(f"seen_{uuid.uuid4().hex}")
-            observed = rows.observe(seen, F.count("*").alias("source"), F.count("_reason").alias("rejected"))
-            rejects = observed.where("_reason is not null").select(
-                F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
-                F.to_json(F.struct(*[c for c in rows.columns if c != "_reason"]), {"ignoreNullFields": "false"}).alias("row"),
-            )
-            store.write(rejects, "quarantine", name, run_id)
-            counts.update(seen.get)
-            if max_errors is not None and counts["rejected"] > max_errors:
-                raise ValueError(f"{counts['rejected']} rejected rows, more than the limit of {max_errors}")
-            return spread(rows.where("_reason is null").select(*schema.fieldNames()))
-
-        try:
-            done += _refresh_tables(store, "bronze", [(name, loadable)], run_id, done)
-        except LoadFailed as failure:
-            report.append((name, counts["source"], 0, counts["rejected"], "failed"))
-            raise LoadFailed(str(failure), report) from failure
-        report.append((name, counts["source"], done[-1][2], counts["rejected"], "ok"))
-    record_report(store, done, run_id)
+    load, report = Load(store), []
+    try:
+        for name in BRONZE_SCHEMAS:
+            _accept(load, source_dir, name, source_format, max_errors, report)
+    except LoadFailed as failure:
+        raise LoadFailed(str(failure), report) from failure
+    finally:
+        loaded = [row[0] for row in report if row[-1] == "ok"]
+        load.release({"quarantine": [row[0] for row in report if row[-1] == "ok" or row[1]], "bronze": loaded})
+    load.record()
     return report
 
 
-def _with_reject_reason(spark: SparkSession, source_dir: str, name: str, schema: StructType, source_format: str) -> DataFrame:
+def _with_reject_reason(spark: SparkSession, source_dir: str, name: str, source_format: str) -> DataFrame:
     """An extract's rows with ``_reason``, NULL for those that the declared table can hold."""
+    schema: StructType = BRONZE_SCHEMAS[name]
     if source_format == "csv":
         rows = read_flagged_extract(spark, f"{source_dir.rstrip('/')}/{name}.csv", schema)
         malformed = F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed line"))
@@ -314,6 +314,44 @@ def _with_reject_reason(spark: SparkSession, source_dir: str, name: str, schema:
     return rows.withColumn("_reason", F.coalesce(malformed, too_long))
 
 
+def release_warehouse(
+    spark: SparkSession, source_dir: str, store: TableStore, params: RunParams | None = None,
+    required_checks: Sequence[str] = REQUIRED_CHECKS, source_format: str = "parquet",
+) -> list[tuple]:
+    """Build all layers from the rows the tables can hold, and release them only if they pass their checks.
+
+    Readers change from all tables of the earlier release to all new ones at once. They
+    keep the earlier release if a check in ``required_checks`` finds a row, if a table
+    can't be built (then ``LoadFailed`` is raised), or if the job is stopped. Rejected
+    rows go to ``quarantine.<table>``, and ``reports.release_checks`` has what every check
+    of every run found. Returns ``(layer, table_name, rows, released)`` for each table.
+    """
+    unknown = set(required_checks) - {*checks.SILVER_CHECKS, *checks.GOLD_CHECKS}
+    if unknown:
+        raise ValueError(f"unknown checks: {', '.join(sorted(unknown))}")
+    params = params or RunParams.now()
+    load = Load(store)
+    for name in BRONZE_SCHEMAS:
+        _accept(load, source_dir, name, source_format, None, [])
+    bronze = load.read("bronze", BRONZE_SCHEMAS)
+    for table, build in silver_steps(bronze, params).items():
+        load.write("silver", table, build)
+    clean = load.read("silver", SILVER_TABLES)
+    for table, build in gold_steps(load, clean).items():
+        load.write("gold", table, build)
+
+    m = SalesModel.from_tables(spark, bronze, clean, load.read("gold", GOLD_TABLES), params)
+    found = checks.silver_quality_report(m).union(checks.gold_quality_report(m))
+    stamped = found.select(F.lit(load.run_id).alias("run"), "*", F.col("check_name").isin(*required_checks).alias("required"))
+    store.write(stamped.coalesce(1), "reports", "release_checks", load.run_id, replaces=False)
+    passed = store.read_run("reports", "release_checks", load.run_id).where("required and not passed").isEmpty()
+
+    tables = {"quarantine": BRONZE_SCHEMAS}
+    load.release(tables | {"bronze": BRONZE_SCHEMAS, "silver": SILVER_TABLES, "gold": GOLD_TABLES} if passed else tables)
+    load.record()
+    return [(layer, table, rows, passed) for layer, table, rows, *_ in load.report]
+
+
 def refresh_fact_from_deliveries(
     spark: SparkSession, source_dir: str, store: TableStore, params: RunParams | None = None
 ) -> list[ReportRow]:
@@ -322,23 +360,19 @@ def refresh_fact_from_deliveries(
     Malformed lines and those that cannot be cleaned are quarantined with a reason.
     Each file is applied once; a rerun after a stop gives the same fact.
     """
-    run_id = new_run_id()
-    deliveries.apply_deliveries(
-        spark, read_table(spark, source_dir, "sales_extract_lines"), store, run_id=run_id, also_reject=silver.uncleanable_sales
-    )
+    lines = read_table(spark, source_dir, "sales_extract_lines")
+    deliveries.apply_deliveries(lines, store, also_reject=silver.uncleanable_sales)
     m = SalesModel(spark, source_dir, params=params or RunParams.now())
-    sales = deliveries.with_deliveries(m.raw("crm_sales_details"), store.read(deliveries.LAYER, "sales"))
-    steps = [
-        ("dim_customers", lambda _: m.dim_customers),
-        ("dim_products", lambda _: m.dim_products),
-        ("fact_sales", lambda written: gold.fact_sales(
-            silver.silver_sales(sales, m.params.loaded_at),
-            *(spark.read.parquet(store.attempt_dir("gold", t, written[t])) for t in ("dim_products", "dim_customers")),
-        )),
-    ]
-    rows = _refresh_tables(store, "gold", steps, run_id, [])
-    record_report(store, rows, run_id)
-    return rows
+    sales = deliveries.with_deliveries(m.raw("crm_sales_details"), deliveries.delivered_sales(store))
+    clean = {
+        "crm_cust_info": m.silver_customers,
+        "crm_prd_info": m.silver_products,
+        "crm_sales_details": silver.silver_sales(sales, m.params.loaded_at),
+        "erp_cust_az12": m.silver_demographics,
+        "erp_loc_a101": m.silver_locations,
+        "erp_px_cat_g1v2": m.silver_categories,
+    }
+    return _run(store, None, lambda run: run.replace("gold", gold_steps(run, clean), together=True))
 
 
 # Registered forms over a folder of extracts -------------------------------
@@ -350,9 +384,10 @@ def warehouse_store(spark: SparkSession, data_dir: str) -> TableStore:
 
 
 def _ensure(spark: SparkSession, data_dir: str, store: TableStore, layers: Sequence[str]) -> None:
-    if "bronze" in layers and not all(store.exists("bronze", t) for t in BRONZE_SCHEMAS):
+    released = store.snapshot()
+    if "bronze" in layers and not all(released.exists("bronze", t) for t in BRONZE_SCHEMAS):
         load_bronze(spark, data_dir, store)
-    if "silver" in layers and not all(store.exists("silver", t) for t in SILVER_TABLES):
+    if "silver" in layers and not all(released.exists("silver", t) for t in SILVER_TABLES):
         load_silver(spark, store)
 
 
@@ -382,6 +417,13 @@ def refresh_warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, refresh_warehouse(spark, data_dir, store))
 
 
+def release_warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check and release all layers, in a warehouse of their own, and list the new tables."""
+    store = warehouse_store(spark, f"{data_dir}#released")
+    rows = release_warehouse(spark, data_dir, store, RunParams())
+    return spark.createDataFrame(rows, "layer string, table_name string, rows long, released boolean")
+
+
 def load_reports_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the three report tables and return the run report."""
     m = SalesModel(spark, data_dir)

@@ -260,15 +260,17 @@ def parse_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed delivery-file lines with the reason they were rejected."""
-    return D.quarantine_delivery_lines(_lines(spark, data_dir))
+    """Write the malformed delivery-file lines to the quarantine table, with the reason, and return it."""
+    store = TableStore(spark, _scratch(spark, "quarantine"))
+    deliveries.quarantine_lines(D.quarantine_delivery_lines(_lines(spark, data_dir)), store, new_run_id())
+    return store.read(deliveries.LAYER, "quarantine")
 
 
 def ingest_sales_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every delivery file to the stored delivery sales table and return it."""
     store = TableStore(spark, _scratch(spark, "deliveries"))
-    deliveries.apply_deliveries(spark, _lines(spark, data_dir), store)
-    return store.read(deliveries.LAYER, "sales")
+    deliveries.apply_deliveries(_lines(spark, data_dir), store)
+    return deliveries.delivered_sales(store)
 
 
 def stream_sales_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,17 +281,18 @@ def stream_sales_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, f"{data_dir}/sales_extract_lines.parquet", store, f"{root}/checkpoint"
     )
     streaming.run_to_end(query)
-    return store.read(streaming.DELIVERY_LAYER, "sales")
+    return deliveries.delivered_sales(store, streaming.DELIVERY_LAYER)
 
 
 def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean sales lines as a stream until the input is consumed; return the sink."""
+    """Clean sales lines as a stream until the input is consumed; return the silver table that it fills."""
     root = _scratch(spark, "silver-sales-stream")
+    store = TableStore(spark, f"{root}/tables")
     query = streaming.start_silver_sales_stream(
-        spark, f"{data_dir}/crm_sales_details.parquet", f"{root}/sink", f"{root}/checkpoint"
+        spark, f"{data_dir}/crm_sales_details.parquet", store, f"{root}/checkpoint"
     )
     streaming.run_to_end(query)
-    return spark.read.parquet(f"{root}/sink")
+    return store.read("silver", "crm_sales_details")
 
 
 def incremental_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Streaming sales jobs: continuous silver cleaning, incremental monthly
 totals and the delivery upsert.
 
-Micro-batch writes go through ``TableStore`` versions named after the batch
-id. Spark replays an unfinished batch with the same id and the same rows after
-a restart, so a batch whose version is already committed is skipped: each
-batch is applied exactly once.
+Each micro-batch is a run of its own in the ``TableStore``, named after the stream and
+the batch. Spark replays an unfinished batch with the same number and the same rows
+after a restart, so a batch that is already released is skipped: each is applied
+exactly once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions import first_of_month
+from ledgerloom.plans.deliveries import append_lines, quarantine_lines
 from ledgerloom.plans.params import DEFAULT_LOADED_AT
 from ledgerloom.plans.schemas import BRONZE_SCHEMAS
 from ledgerloom.plans.silver import silver_sales
@@ -35,8 +37,9 @@ LINES_SCHEMA = StructType.fromJson(
 )
 
 
-def batch_version(batch_id: int) -> str:
-    return f"b{batch_id:015d}"
+def batch_run(batch_id: int, checkpoint: str = "") -> str:
+    """The run of one micro-batch; a stream keeps its checkpoint folder when it starts again."""
+    return f"b{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}-{batch_id:015d}"
 
 
 def read_stream(
@@ -63,24 +66,23 @@ def _trigger(writer, available_now: bool):
 def start_silver_sales_stream(
     spark: SparkSession,
     source: str,
-    sink: str,
+    store: TableStore,
     checkpoint: str,
     loaded_at: dt.datetime = DEFAULT_LOADED_AT,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Clean arriving sales lines into a Parquet sink (exactly-once file sink).
+    """Clean arriving sales lines and add them to the silver sales table.
 
-    An impossible eight-digit date fails the query, as in the batch load.
+    An impossible eight-digit date fails the query, as in the batch load. A full
+    refresh of the table replaces what was added before it.
     """
     raw = read_stream(spark, source, BRONZE_SCHEMAS["crm_sales_details"], max_files_per_trigger)
-    writer = (
-        silver_sales(raw, loaded_at)
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.write(batch, "silver", "crm_sales_details", batch_run(batch_id, checkpoint), replaces=False)
+
+    writer = silver_sales(raw, loaded_at).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
@@ -93,8 +95,8 @@ LAYER = "monthly_sales"
 
 def _add_sums(store: TableStore):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_version(batch_id)
-        if version in store.committed_versions(LAYER, MONTHLY_SUMS):
+        run = batch_run(batch_id)
+        if store.is_released(run, LAYER, MONTHLY_SUMS):
             return
         part = batch.groupBy("order_month").agg(
             F.sum(F.col("sls_sales").cast("long")).alias("sum_sales"),
@@ -102,32 +104,34 @@ def _add_sums(store: TableStore):
             F.sum(F.col("sls_quantity").cast("long")).alias("sum_quantity"),
             F.count("sls_quantity").alias("n_quantity"),
         )
-        if store.exists(LAYER, MONTHLY_SUMS):
-            part = part.unionByName(store.read(LAYER, MONTHLY_SUMS))
+        released = store.snapshot()
+        if released.exists(LAYER, MONTHLY_SUMS):
+            part = part.unionByName(released.read(LAYER, MONTHLY_SUMS))
         merged = part.groupBy("order_month").agg(
             F.sum("sum_sales").alias("sum_sales"), F.sum("n_sales").alias("n_sales"),
             F.sum("sum_quantity").alias("sum_quantity"), F.sum("n_quantity").alias("n_quantity"),
         )
-        store.write(merged.coalesce(1), LAYER, MONTHLY_SUMS, version)
+        store.write(merged.coalesce(1), LAYER, MONTHLY_SUMS, run)
 
     return apply
 
 
 def _add_distinct(store: TableStore):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_version(batch_id)
-        if version in store.committed_versions(LAYER, MONTHLY_DISTINCT):
+        run = batch_run(batch_id)
+        if store.is_released(run, LAYER, MONTHLY_DISTINCT):
             return
         part = batch.groupBy("order_month").agg(
             F.count_if(F.col("kind") == "order").alias("order_count"),
             F.count_if(F.col("kind") == "customer").alias("customer_count"),
         )
-        if store.exists(LAYER, MONTHLY_DISTINCT):
-            part = part.unionByName(store.read(LAYER, MONTHLY_DISTINCT))
+        released = store.snapshot()
+        if released.exists(LAYER, MONTHLY_DISTINCT):
+            part = part.unionByName(released.read(LAYER, MONTHLY_DISTINCT))
         merged = part.groupBy("order_month").agg(
             F.sum("order_count").alias("order_count"), F.sum("customer_count").alias("customer_count")
         )
-        store.write(merged.coalesce(1), LAYER, MONTHLY_DISTINCT, version)
+        store.write(merged.coalesce(1), LAYER, MONTHLY_DISTINCT, run)
 
     return apply
 
@@ -203,19 +207,12 @@ DELIVERY_LAYER = "delivery_stream"
 
 def _merge_deliveries(store: TableStore):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_version(batch_id)
-        if version in store.committed_versions(DELIVERY_LAYER, "sales"):
+        run = batch_run(batch_id)
+        if store.is_released(run, DELIVERY_LAYER, "lines"):
             return
-        batch = batch.persist()
-        try:
-            if version not in store.committed_versions(DELIVERY_LAYER, "quarantine"):
-                store.write(D.quarantine_delivery_lines(batch), DELIVERY_LAYER, "quarantine", version)
-            new_rows = D.parse_delivery_lines(batch)
-            if store.exists(DELIVERY_LAYER, "sales"):
-                new_rows = new_rows.unionByName(store.read(DELIVERY_LAYER, "sales"))
-            store.write(D.latest_per_key(new_rows), DELIVERY_LAYER, "sales", version)
-        finally:
-            batch.unpersist()
+        classified = D.classify_lines(batch)
+        quarantine_lines(classified.where("reason is not null"), store, run, layer=DELIVERY_LAYER)
+        append_lines(classified, store, DELIVERY_LAYER, run)
 
     return apply
 
@@ -228,12 +225,11 @@ def start_delivery_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Upsert arriving delivery lines into the delivery sales table.
+    """Add arriving delivery lines to the delivery sales table, and rejected ones to its quarantine.
 
-    Rejected lines of each batch are kept as one quarantine version per batch
-    (read them all with ``TableStore.read_all``). The merge keeps the line of
-    the greatest (file name, line number) per key, so batches that split a
-    file, or arrive out of order, still give the batch result.
+    The line of the greatest (file name, line number) counts for each key, so batches
+    that split a file, or arrive out of order, still give the batch result. Read the
+    table with ``deliveries.delivered_sales(store, DELIVERY_LAYER)``.
     """
     lines = read_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
     writer = lines.writeStream.foreachBatch(_merge_deliveries(store)).option(

@@ -60,16 +60,32 @@ def test_latest_line_wins_in_any_application_order(spark, scratch):
     assert len(winner) == 1 and winner[0][-2:] == ("f2.csv", 2)
     store = TableStore(spark, scratch)
     for name in ("f2.csv", "f1.csv", "f2.csv"):  # out of order, and a resend
-        deliveries.apply_deliveries(spark, lines.where(F.col("file_name") == name), store)
-    assert sorted((tuple(r) for r in store.read(deliveries.LAYER, "sales").collect()), key=repr) == at_once
+        deliveries.apply_deliveries(lines.where(F.col("file_name") == name), store)
+    assert sorted((tuple(r) for r in deliveries.delivered_sales(store).collect()), key=repr) == at_once
+    assert store.read(deliveries.LAYER, "quarantine").count() == 5
+
+
+def test_loads_cost_what_their_files_cost(spark, scratch, monkeypatch):
+    monkeypatch.setattr(deliveries, "COMPACT_AFTER", 2)
+    store = TableStore(spark, scratch)
+    for i in range(4):
+        lines = [(f"f{i}.csv", 1, "header"), (f"f{i}.csv", 2, f"SO1,P1,7,0,0,0,{i},1,1"), (f"f{i}.csv", 3, f"SO{i + 2},P1,7,0,0,0,1,1,1")]
+        run = deliveries.apply_deliveries(spark.createDataFrame(lines, "file_name string, line_no long, line string"), store)
+        assert store.read_run(deliveries.LAYER, "lines", run).count() == 2  # only what is new
+    assert store.read(deliveries.LAYER, "lines").count() == 6  # the first three loads' four winners, and two lines
+    found = {row.sls_ord_num: row.sls_sales for row in deliveries.delivered_sales(store).collect()}
+    assert found == {"SO1": 3, "SO2": 1, "SO3": 1, "SO4": 1, "SO5": 1}
 
 
 def test_reject_limit_fails_after_writing_quarantine(spark, scratch):
     store = TableStore(spark, scratch)
     with pytest.raises(deliveries.TooManyRejects):
-        deliveries.apply_deliveries(spark, _lines(spark), store, max_errors=2)
+        deliveries.apply_deliveries(_lines(spark), store, max_errors=2)
+    assert store.read(deliveries.LAYER, "quarantine").count() == 5
+    assert not store.exists(deliveries.LAYER, "lines")
+    deliveries.apply_deliveries(_lines(spark), store, max_errors=3)
     assert store.read(deliveries.LAYER, "quarantine").count() == 5
-    assert not store.exists(deliveries.LAYER, "sales")
+    assert deliveries.delivered_sales(store).count() == 4
 
 
 def test_whole_table_has_no_line_in_both_outputs(spark, data_root):

@@ -41,7 +41,7 @@ def test_failed_table_keeps_previous_version(spark, data_root, scratch):
     src = os.path.join(data_root, "sf0.001")
     store = TableStore(spark, scratch)
     jobs.load_bronze(spark, src, store)
-    before = store.current_version("bronze", "crm_sales_details")
+    before = store.snapshot().runs("bronze", "crm_sales_details")
     broken = os.path.join(scratch, "broken")
     os.makedirs(broken)
     for t in ("crm_cust_info", "crm_prd_info"):
@@ -53,7 +53,7 @@ def test_failed_table_keeps_previous_version(spark, data_root, scratch):
         ("crm_cust_info", "ok"), ("crm_prd_info", "ok"), ("crm_sales_details", "failed"),
     ]
     assert report[-1][2] is None and report[-1][4]
-    assert store.current_version("bronze", "crm_sales_details") == before
+    assert store.snapshot().runs("bronze", "crm_sales_details") == before != store.snapshot().runs("bronze", "crm_cust_info")
 
 
 def test_impossible_date_fails_silver_load(spark, scratch):
@@ -128,16 +128,14 @@ def test_csv_extracts_load_like_parquet(spark, data_root, scratch):
         assert _rows(store.read("bronze", name)) == _rows(expected), name
 
 
-def test_failed_write_leaves_no_version(spark, scratch):
+def test_failed_write_keeps_the_table(spark, scratch):
     store = TableStore(spark, scratch)
-    good = spark.range(5).withColumnRenamed("id", "x")
-    store.write(good, "bronze", "t", "v1")
-    bad = spark.range(5).select(F.when(F.col("id") == 3, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("x"))
-    with pytest.raises(Exception):
+    store.write(spark.range(5), "bronze", "t", "v1")
+    bad = spark.range(5).select(F.when(F.col("id") == 3, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="boom"):
         store.write(bad, "bronze", "t", "v2")
-    assert store.committed_versions("bronze", "t") == ["v1"]
-    assert not [name for name in os.listdir(store.table_dir("bronze", "t")) if name.startswith("v=v2")]
-    assert sorted(r.x for r in store.read("bronze", "t").collect()) == [0, 1, 2, 3, 4]
+    assert store.snapshot().runs("bronze", "t") == ["v1"]
+    assert sorted(row.id for row in store.read("bronze", "t").collect()) == [0, 1, 2, 3, 4]
 
 
 def test_quality_reports_over_stored_load(spark, data_root, scratch):
@@ -164,7 +162,7 @@ def test_failed_silver_table_keeps_previous_content(spark, data_root, scratch):
     jobs.load_bronze(spark, src, store)
     jobs.load_silver(spark, store)
     before = _rows(store.read("silver", "crm_sales_details"))
-    customers_before = store.current_version("silver", "crm_cust_info")
+    customers_before = store.snapshot().runs("silver", "crm_cust_info")
     # A made-up bronze sales table whose only line has an impossible date.
     bad = spark.createDataFrame(
         [("SO1", "P", 1, 20230229, 0, 0, 10, 1, 10)], BRONZE_SCHEMAS["crm_sales_details"]
@@ -173,15 +171,57 @@ def test_failed_silver_table_keeps_previous_content(spark, data_root, scratch):
     with pytest.raises(jobs.LoadFailed) as err:
         jobs.load_silver(spark, store)
     assert [r[3] for r in err.value.report] == ["ok", "ok", "failed"]
-    assert store.current_version("silver", "crm_cust_info") != customers_before
+    assert store.snapshot().runs("silver", "crm_cust_info") != customers_before
     assert _rows(store.read("silver", "crm_sales_details")) == before
 
 
+class Stopped(BaseException):
+    """Stands for a job that is killed: nothing that handles errors sees it."""
+
+
+def _stop_at(monkeypatch, owner, name, nth):
+    """Let the nth call of a method stop the job, before it does anything."""
+    real, calls = getattr(owner, name), []
+
+    def maybe(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == nth:
+            raise Stopped
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, maybe)
+
+
+def test_readers_see_one_run_wherever_the_load_stops(spark, data_root, scratch):
+    store = TableStore(spark, scratch)
+    jobs.refresh_warehouse(spark, os.path.join(data_root, "sf0.001"), store)
+
+    def seen():
+        runs = [tuple(store.snapshot().runs("gold", table)) for table in jobs.GOLD_TABLES]
+        rows = [spark.table(f"gold.{table}").count() for table in jobs.GOLD_TABLES]
+        assert rows == [store.read("gold", table).count() for table in jobs.GOLD_TABLES]
+        return set(runs)
+
+    before = seen()
+    assert len(before) == 1
+    steps = [("stage", 1), ("stage", 2), ("stage", 3), ("publish", 1), ("publish", 3), ("release", 1)]
+    for name, nth in steps:
+        with pytest.MonkeyPatch.context() as patch:
+            _stop_at(patch, TableStore, name, nth)
+            with pytest.raises(Stopped):
+                jobs.load_gold(spark, store)
+        assert seen() == before, (name, nth)
+    with pytest.MonkeyPatch.context() as patch:
+        _stop_at(patch, TableStore, "release", 2)  # the gold tables are out, the report isn't
+        with pytest.raises(Stopped):
+            jobs.load_gold(spark, store)
+    assert len(seen()) == 1 and seen() != before
+
+
 def test_failed_fact_keeps_the_old_dimensions(spark, data_root, scratch, monkeypatch):
     store = TableStore(spark, scratch)
     jobs.refresh_warehouse(spark, os.path.join(data_root, "sf0.001"), store)
-    before = {t: store.current_version("gold", t) for t in jobs.GOLD_TABLES}
-    places = {t: spark.sql(f"DESCRIBE EXTENDED gold.{t}").where("col_name = 'Location'").first().data_type for t in before}
+    before = [store.snapshot().runs("gold", t) for t in jobs.GOLD_TABLES]
 
     def broken(*_):
         raise ValueError("no fact")
@@ -189,13 +229,24 @@ def test_failed_fact_keeps_the_old_dimensions(spark, data_root, scratch, monkeyp
     monkeypatch.setattr(jobs.gold, "fact_sales", broken)
     with pytest.raises(jobs.LoadFailed):
         jobs.load_gold(spark, store)
-    assert {t: store.current_version("gold", t) for t in before} == before
-    assert {t: spark.sql(f"DESCRIBE EXTENDED gold.{t}").where("col_name = 'Location'").first().data_type for t in before} == places
+    assert [store.snapshot().runs("gold", t) for t in jobs.GOLD_TABLES] == before
 
 
-def test_killed_write_can_be_repeated(spark, scratch):
+def test_stopped_write_can_be_repeated(spark, scratch):
     store = TableStore(spark, scratch)
-    store.stage(spark.range(3), "monthly", "sums", "b1")  # written, but the job ended before the commit
+    store.stage(spark.range(3), "monthly", "sums", "b1")  # written, but the job ended before the release
     assert not store.exists("monthly", "sums")
     store.write(spark.range(5), "monthly", "sums", "b1")
+    store.write(spark.range(9), "monthly", "sums", "b1")  # released already
     assert store.read("monthly", "sums").count() == 5
+
+
+def test_runs_are_added_until_one_replaces_them(spark, scratch):
+    store = TableStore(spark, scratch)
+    for run, rows, replaces, expected in [("a", 1, False, 1), ("b", 2, False, 3), ("c", 4, True, 4), ("d", 8, False, 12)]:
+        store.write(spark.range(rows), "added", "t", run, replaces)
+        store.publish("added", "t")
+        assert store.read("added", "t").count() == spark.table("added.t").count() == expected
+    earlier = store.snapshot()
+    store.write(spark.range(1), "added", "t", "e")
+    assert earlier.read("added", "t").count() == 12 and store.read("added", "t").count() == 1

@@ -60,7 +60,7 @@ def test_reports_are_replaced_together(spark, scratch, data_root, monkeypatch):
     rows = jobs.load_reports(spark, m.silver_sales, m.silver_customers, store, dt.date(2026, 7, 1))
     assert [row[1:4:2] for row in rows] == [(t, "ok") for t in ("report_customers", "report_products", "report_sales_monthly")]
     assert spark.table("gold.report_customers").count() == rows[0][2]
-    before = store.current_version("gold", "report_customers")
+    before = store.snapshot().runs("gold", "report_customers")
 
     def broken(_):
         raise RuntimeError("no months")
@@ -68,7 +68,7 @@ def test_reports_are_replaced_together(spark, scratch, data_root, monkeypatch):
     monkeypatch.setattr(reports, "sales_by_month", broken)
     with pytest.raises(jobs.LoadFailed):
         jobs.load_reports(spark, m.silver_sales, m.silver_customers, store, dt.date(2026, 8, 1))
-    assert store.current_version("gold", "report_customers") == before
+    assert store.snapshot().runs("gold", "report_customers") == before
 
 
 def test_fact_follows_the_deliveries(spark, scratch):
@@ -90,6 +90,26 @@ def test_fact_follows_the_deliveries(spark, scratch):
         jobs.refresh_fact_from_deliveries(spark, source, store, RunParams())
         fact = store.read("gold", "fact_sales").select("order_number", "sales_amount")
         assert sorted(map(tuple, fact.collect())) == expected
-    first = store.committed_versions("deliveries", "quarantine")[0]
-    reasons = [row.reason for row in store.read_version("deliveries", "quarantine", first).collect()]
+    reasons = [row.reason for row in store.read("deliveries", "quarantine").collect()]
     assert sorted(reasons) == ["amount_range", "field_count", "impossible_date", "impossible_date"]
+
+
+def test_release_needs_the_required_checks(spark, scratch):
+    customers = [(i, f"CR{i}", "x" * (51 if i == 9 else 5), None, "S", "F", None) for i in range(10)]
+    source = _extracts(spark, f"{scratch}/in", crm_cust_info=customers, crm_sales_details=[("A", "P", 1, 20250105, 0, 0, 10, 1, 10)])
+    store = TableStore(spark, f"{scratch}/out")
+    rows = jobs.release_warehouse(spark, source, store, RunParams())
+    assert len(rows) == 15 and all(row[-1] for row in rows)
+    assert rows[0] == ("bronze", "crm_cust_info", 9, True) and store.read("quarantine", "crm_cust_info").count() == 1
+    first = store.snapshot()
+    assert len({tuple(first.runs(layer, table)) for layer, table, *_ in rows}) == 1
+
+    # The only line has no product, so this check can't pass.
+    rows = jobs.release_warehouse(spark, source, store, RunParams(), required_checks=["orphan_fact_products"])
+    assert len(rows) == 15 and not any(row[-1] for row in rows)
+    second = store.snapshot()
+    assert all(second.runs(layer, table) == first.runs(layer, table) for layer, table, *_ in rows)
+    found = store.read("reports", "release_checks").where("required and not passed").collect()
+    assert [(row.check_name, row.offending_rows) for row in found] == [("orphan_fact_products", 1)]
+    with pytest.raises(ValueError, match="unknown checks: no_such_check"):
+        jobs.release_warehouse(spark, source, store, required_checks=["no_such_check"])

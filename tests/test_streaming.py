@@ -29,13 +29,13 @@ def test_silver_stream_with_restart_equals_batch(spark, data_root, scratch):
     raw = spark.read.parquet(os.path.join(data_root, "odd", "crm_sales_details.parquet"))
     src = os.path.join(scratch, "in")
     _write_parts(spark, raw, src, 2, n_parts=4)
-    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    sink, ckpt = TableStore(spark, os.path.join(scratch, "tables")), os.path.join(scratch, "ckpt")
     S.run_to_end(S.start_silver_sales_stream(spark, f"{src}/*", sink, ckpt))
     _write_parts(spark, raw, src, 4, start=2, n_parts=4)
     S.run_to_end(S.start_silver_sales_stream(spark, f"{src}/*", sink, ckpt))
     S.run_to_end(S.start_silver_sales_stream(spark, f"{src}/*", sink, ckpt))  # nothing new
     expected = SalesModel(spark, os.path.join(data_root, "odd")).silver_sales
-    assert _rows(spark.read.parquet(sink)) == _rows(expected)
+    assert _rows(sink.read("silver", "crm_sales_details")) == _rows(expected)
 
 
 def test_monthly_stream_with_late_lines_equals_batch(spark, data_root, scratch):
@@ -75,8 +75,8 @@ def test_delivery_stream_equals_batch_ingestion(spark, data_root, scratch):
         lines.where(F.col("file_name") == name).coalesce(1).write.parquet(f"{src}/f{i:04d}")
         S.run_to_end(S.start_delivery_stream(spark, f"{src}/*", store, ckpt))
     expected = deliveries.ingest_sales_deliveries(lines)
-    assert _rows(store.read(S.DELIVERY_LAYER, "sales")) == _rows(expected)
-    quarantined = store.read_all(S.DELIVERY_LAYER, "quarantine")
+    assert _rows(deliveries.delivered_sales(store, S.DELIVERY_LAYER)) == _rows(expected)
+    quarantined = store.read(S.DELIVERY_LAYER, "quarantine")
     assert quarantined.count() == quarantined.select("file_name", "line_no").distinct().count()
 
 
@@ -91,7 +91,7 @@ def test_impossible_date_stops_the_silver_stream(spark, scratch):
     )
     bad.write.parquet(os.path.join(scratch, "in", "part000"))
     query = S.start_silver_sales_stream(
-        spark, os.path.join(scratch, "in", "*"), os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+        spark, os.path.join(scratch, "in", "*"), TableStore(spark, os.path.join(scratch, "tables")), os.path.join(scratch, "ckpt")
     )
     with pytest.raises(Exception, match="impossible"):
         S.run_to_end(query)
