@@ -21,6 +21,8 @@ LEAST, MOST = 500, 8000  # characters in a chunk
 #: A chunk ends with the first sentence after its least length, or at its greatest length.
 CHUNK = rf"(?s).{{{LEAST},{MOST - 1}}}?[.!?。！？]|.{{1,{MOST}}}"
 
+COMMON_GROUPS = 1000  # groups of equal texts with at least one row in so many are joined without a shuffle
+
 #: Identifiers to try, from short to long. A chunk itself can't be mistaken for another one.
 IDENTIFIERS: list[Callable[[Column], Column]] = [F.md5, lambda chunk: F.sha2(chunk, 512), lambda chunk: chunk]
 
@@ -66,9 +68,15 @@ def group_equal_texts(docs: DataFrame, identifiers: list[Callable[[Column], Colu
         "recipes",
     )
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
-    # Texts that occur once need no partner, so the join's other side has only repeated recipes.
     repeated = recipes.groupBy("recipe").agg(first, F.count("*").alias("size")).where("size > 1")
-    return recipes.join(repeated, "recipe", "left").select(
+    repeated = stored(repeated, "repeated-recipes")
+    # At most so many groups hold that share of all rows. Their rows stay where they are; the others meet by recipe.
+    is_common = F.col("size") * COMMON_GROUPS >= recipes.count()
+    common = F.broadcast(repeated.where(is_common))
+    grouped = recipes.join(common, "recipe").unionByName(
+        recipes.join(common, "recipe", "left_anti").join(repeated.where(~is_common), "recipe", "left")
+    )
+    return grouped.select(
         "doc_id",
         F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),

@@ -59,22 +59,23 @@ def mix_sources(
     most_copies: float = 2.0,
     seed: int = 0,
     importance: str | None = None,
+    key: str = "doc_id",
 ) -> DataFrame:
     """How often to take each document so that every source's words come near its target.
 
-    Returns one row per document: ``doc_id``, ``source``, ``size`` (words),
+    Returns one row per document: its ``key``, ``source``, ``size`` (words),
     ``source_size``, ``target`` (its source's), ``copies`` and ``taken``
     (copies times size). ``importance`` names a column of positive numbers that
     make a document of a source likelier than others; without it all are equal.
     A document is taken at most ``most_copies`` times, rounded up.
 
-    Draws depend on ``doc_id`` and ``seed`` alone, so reruns agree. Null texts
+    Draws depend on ``key`` and ``seed`` alone, so reruns agree. Null texts
     have size 0, null sources form a source of their own, documents without an
     id share a draw, repeated rows count separately. An empty table gives no rows.
     """
     own = F.lit(1.0) if importance is None else F.coalesce(F.col(importance).cast("double"), F.lit(1.0))
     sized = docs.select(
-        "doc_id",
+        key,
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         own.alias("importance"),
@@ -91,7 +92,7 @@ def mix_sources(
         F.lit(float(most_copies)),
         F.coalesce(F.try_divide(F.col("target") * F.col("importance"), F.col("important_size")), F.lit(0.0)),
     )
-    draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
+    draw = (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     documents = (
         sized.withColumnRenamed("source", "from")
         .join(targets, F.col("from").eqNullSafe(F.col("source")))
@@ -117,13 +118,27 @@ def mix_sources(
         (F.sum("words").over(up_to) - F.col("words")).alias("before"),
     )
     documents = documents.join(ranges, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("in")))
-    columns = ["doc_id", "source", "size", "source_size", "target"]
+    columns = [key, "source", "size", "source_size", "target"]
     split = (F.col("before") < F.col("wanted")) & (F.col("to") > F.col("wanted"))
     whole = documents.where(~split).withColumn("drawn", (F.col("to") <= F.col("wanted")).cast("long"))
-    in_order = Window.partitionBy("source", "range").orderBy("rank", "doc_id", "size")
+    in_order = Window.partitionBy("source", "range").orderBy("rank", key, "size")
     reached = F.col("before") + F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     # The document that crosses the target is taken if that brings the sum nearer to it.
     parted = documents.where(split).withColumn("drawn", (reached - F.col("size") / 2 <= F.col("wanted")).cast("long"))
     drawn = whole.select(*columns, "certain", "drawn").unionByName(parted.select(*columns, "certain", "drawn"))
     copies = F.col("certain") + F.col("drawn")
     return drawn.select(*columns, copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+
+
+def take_mixed(docs: DataFrame, weights: list[float], share: float = 1.0, most_copies: float = 2.0, seed: int = 0) -> DataFrame:
+    """The documents as often as ``mix_sources`` takes them, with all their columns.
+
+    Rows count one by one, also those that repeat an id or have none. Documents
+    without words, null texts among them, add nothing to a mix and aren't taken.
+    An empty table gives no rows.
+    """
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    sources = numbered.select("number", "row.source", "row.text")
+    copies = mix_sources(sources, weights, share, most_copies, seed, key="number").where("copies > 0 and size > 0")
+    taken = numbered.join(copies.select("number", "copies"), "number")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

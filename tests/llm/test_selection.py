@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from ledgerloom.llm.mixing import mix_sources
+from ledgerloom.llm.mixing import mix_sources, take_mixed
 from ledgerloom.llm.quality import BAD, GOOD, RULES, judge_quality, text_measures, vote
 from ledgerloom.llm.toxicity import learn_toxicity, score_toxicity
 from ledgerloom.llm.url_filter import filter_urls
@@ -37,6 +37,16 @@ def test_important_documents_are_taken_more_often(spark):
     assert len(taken) == 800 and 550 < sum(taken) < 650
 
 
+def test_mixed_rows_stay_whole(spark):
+    texts = [(i, f"a b c d {i}") for i in range(40)] + [(7, "again one id"), (7, "again one id"), (None, "no id"), *ODD]
+    docs = table(spark, texts).selectExpr("*", "'own' as taken", "'own' as copies", "'own' as number", "'own' as row")
+    mixed = take_mixed(docs, weights=[1], share=1.0)
+    assert mixed.columns == docs.columns
+    with_words = [row for row in docs.collect() if (row.text or "").strip(" \t\n")]
+    assert sorted(map(tuple, mixed.collect()), key=repr) == sorted(map(tuple, with_words), key=repr)
+    assert take_mixed(docs.limit(0), weights=[1]).count() == 0
+
+
 def measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
@@ -116,3 +126,24 @@ def test_longest_url_rule_wins(spark):
     verdicts = {host + path: verdict for host, path, verdict in rules}
     assert all(row.verdict == verdicts.get(row.rule, "allow") for row in found)
     assert filter_urls(pages, spark.createDataFrame([], "host string, path string, verdict string")).where("rule is not null").count() == 0
+    assert filter_urls(pages.limit(0), spark.createDataFrame(rules, "host string, path string, verdict string")).count() == 0
+
+
+def brute_force_rule(url, rules):
+    host, path = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url).groups() if "://" in (url or "") else ("", "")
+    host = re.sub("[A-Z]", lambda m: m[0].lower(), host)
+    fits = [(-len(h + p), h + p) for h, p, _ in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+    return min(fits)[1] if fits else None
+
+
+def test_url_rules_match_brute_force(spark):
+    draw = random.Random(15)
+    name = lambda most: ".".join(draw.choices(["a", "b", "com"], k=draw.randint(1, most)))
+    folders = lambda: "/" + "".join(draw.choices(["x/", "y/", "x", "/", ""], k=draw.randint(0, 4)))
+    rules = sorted({(name(3), draw.choice(["", folders()])): draw.choice(["allow", "block"]) for _ in range(60)}.items())
+    rules = [(host, path, verdict) for (host, path), verdict in rules]
+    urls = [f"http://{name(5).upper() if i % 5 == 0 else name(5)}{folders()}{draw.choice(['', '?q=/x/', '#x'])}" for i in range(500)]
+    urls += ["http://a.com/" + "x/" * 16_000, "http://" + "a." * 2_000 + "com/x/", "://", "a://b://com/x/"]
+    pages = spark.createDataFrame([(i, url, "own") for i, url in enumerate(urls)], "page_id long, url string, key string")
+    found = filter_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+    assert {row.page_id: row.rule for row in found} == {i: brute_force_rule(url, rules) for i, url in enumerate(urls)}
