@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage takes ``(spark, docs, data_dir)`` and returns what the next one reads.
+Each stage takes ``(spark, docs, data_dir)`` and returns what the next one reads: all
+columns of ``docs``, whatever their names, up to the last stage. Null and blank texts
+and rows without an id pass until the mix, which takes documents with words only. Rows
+that repeat an id stay rows of their own. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -8,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.mixing import mix_sources
+from ledgerloom.llm.mixing import take_mixed
 from ledgerloom.llm.near_dedup import group_near_duplicates
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.queries import documents, toxicity_labels
@@ -26,20 +29,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
-    others = group_near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("other"))
-    return docs.join(stored(others, "duplicates"), F.col("doc_id") == F.col("other"), "left_anti")
+    others = stored(group_near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("duplicate")), "duplicates")
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(others, F.col("row.doc_id") == F.col("duplicate"), "left_anti").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without the passages that an earlier document has."""
-    return remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Texts without the passages that an earlier document has; ``n_chars``, if there is one, follows."""
+    shorter = remove_repeated_passages(docs)
+    if "n_chars" not in docs.columns:
+        return shorter
+    return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: sources weigh 3, 1, 2 in turn, none more than doubled."""
-    copies = mix_sources(docs, weights=[3, 1, 2], share=1.0, most_copies=2).where("copies > 0")
-    copies = copies.select(F.col("doc_id").alias("taken"), F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return docs.join(copies.drop("col"), F.col("doc_id") == F.col("taken")).drop("taken")
+    return take_mixed(docs, weights=[3, 1, 2], share=1.0, most_copies=2)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
