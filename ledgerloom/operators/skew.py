@@ -1,64 +1,38 @@
-"""Skew handling for joins of a large table to a keyed table.
+"""Skew handling for joins of keyed tables.
 
-One key may hold a large share of a fact table (a best-selling product, a
-wholesale customer). A hash-partitioned join sends all its rows to one task.
-``hot_keys`` finds such keys from one sampled pass over the key columns, and
-``salted_left_join`` spreads the rows of those keys over several salts,
-replicating only the matching rows of the other side once per salt. Keys that
-are not hot keep salt 0 and join as usual.
+One key may hold a large share of a table (a best-selling product, a wholesale
+customer, a customer number that a source system repeats). A hash-partitioned join
+sends all its rows to one task. ``hot_keys`` finds such keys with a frequency sketch of
+the key columns. ``salted_left_join`` spreads the left rows of those keys over several
+salts and replicates the matching right rows; ``spread_left_join`` does the reverse
+where the right side repeats them. Keys that are not hot join as usual.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Fraction of rows sampled to find hot keys, and the share of rows that makes
-# a key hot.
-SAMPLE_FRACTION = 1e-3
-HOT_SHARE = 0.01
-# Keys seen fewer times than this in the sample are never reported.
-MIN_SAMPLED = 20
-MAX_HOT_KEYS = 1000
+#: A key with at least one row in so many is hot, so there are no more hot keys than this.
+HOT_KEYS = 1000
+# Keys that a task's sketch keeps apart; it finds every key with one row in about 7,500.
+_TRACKED = 10_000
 # A key is only worth spreading when its rows would make one task long.
 MIN_HOT_ROWS = 1_000_000
 
 
-def hot_keys(
-    df: DataFrame,
-    keys: dict[str, Column],
-    share: float = HOT_SHARE,
-    fraction: float = SAMPLE_FRACTION,
-    seed: int = 13,
-    min_rows: int = MIN_HOT_ROWS,
-) -> dict[str, list]:
-    """Values holding at least ``share`` of the rows and an estimated
-    ``min_rows`` rows, per named key expression.
+def hot_keys(df: DataFrame, keys: Mapping[str, Column], min_rows: int = MIN_HOT_ROWS) -> dict[str, list]:
+    """Values with at least one in ``HOT_KEYS`` rows and about ``min_rows`` rows, per named key expression.
 
-    One sampling job; at most ``MAX_HOT_KEYS`` sampled counts reach the driver.
-    Keys are compared as strings.
+    One pass over the key columns. Each task sends one sketch of fixed size, and at
+    most ``HOT_KEYS`` values of each key reach the driver.
     """
-    entries = [F.struct(F.lit(name).alias("kind"), expr.cast("string").alias("key")) for name, expr in keys.items()]
-    entries.append(F.struct(F.lit("*").alias("kind"), F.lit(None).cast("string").alias("key")))
-    sampled = df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    counts = (
-        sampled.select(F.explode(F.array(*entries)).alias("_e"))
-        .groupBy("_e.kind", "_e.key")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= MIN_SAMPLED)
-        .orderBy(F.col("n").desc())
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    total = next((r.n for r in counts if r.kind == "*"), 0)
-    out: dict[str, list] = {name: [] for name in keys}
-    for r in counts:
-        big = r.n / fraction >= min_rows
-        if r.kind != "*" and r.key is not None and total and r.n >= share * total and big:
-            out[r.kind].append(r.key)
-    return out
+    sketches = [F.expr(f"approx_top_k({name}, {HOT_KEYS}, {_TRACKED})").alias(name) for name in keys]
+    found = df.select(*(key.alias(name) for name, key in keys.items())).agg(F.count("*").alias("_rows"), *sketches).first()
+    least = max(found["_rows"] / HOT_KEYS, min_rows)
+    return {name: [key.item for key in found[name] if key.item is not None and key["count"] >= least] for name in keys}
 
 
 def salted_left_join(
@@ -103,3 +77,20 @@ def salted_left_join(
     cond = (left_key == right_key) & (left_salted["_salt"] == right_salted["_rsalt"])
     joined = left_salted.join(right_salted, cond if condition is None else cond & condition, "left")
     return joined.drop("_salt", "_rsalt")
+
+
+def spread_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot: Sequence, salts: int) -> DataFrame:
+    """``left`` left-joined to ``right``, whose rows of ``hot`` keys are spread over ``salts`` partitions.
+
+    Every hot key has to occur in ``right``: its left rows are replicated and joined
+    inner, since a copy may meet no row. All other rows are joined as usual. ``right``
+    has to return its rows in the same order when it is computed again, as a scan does.
+    """
+    plain = lambda rows, others: rows.join(others, F.col(left_key) == F.col(right_key), "left")
+    if not hot:
+        return plain(left, right)
+    is_hot = lambda key: F.coalesce(F.col(key).isin(*hot), F.lit(False))
+    copies = left.where(is_hot(left_key)).withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    dealt = right.where(is_hot(right_key)).withColumn("_salt", F.monotonically_increasing_id() % salts)
+    spread = copies.join(dealt, (F.col(left_key) == F.col(right_key)) & (F.col("_copy") == F.col("_salt"))).drop("_copy", "_salt")
+    return plain(left.where(~is_hot(left_key)), right.where(~is_hot(right_key))).unionByName(spread)

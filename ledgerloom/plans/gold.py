@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import match_key, prefer_source
 from ledgerloom.operators.joins import bounded_broadcast, resolve_keys
 from ledgerloom.operators.ranges import assign_surrogate_key
-from ledgerloom.operators.skew import MIN_HOT_ROWS, SAMPLE_FRACTION, hot_keys
+from ledgerloom.operators.skew import MIN_HOT_ROWS, hot_keys, spread_left_join
 
 CUSTOMER_COLUMNS = (
     "customer_key", "customer_id", "customer_number", "first_name", "last_name",
@@ -24,30 +24,38 @@ FACT_COLUMNS = (
 )
 
 
-def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def customer_rows(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame, hot_min_rows: int = MIN_HOT_ROWS
+) -> DataFrame:
     """Customers with every matching demographics and location row (fan-out kept),
-    gender resolved CRM first; not yet numbered."""
-    c = customers.alias("c")
-    d = demographics.select(match_key("cid").alias("_dk"), "bdate", "gen").alias("d")
-    loc = locations.select(match_key("cid").alias("_lk"), "cntry").alias("l")
-    ck = match_key(F.col("c.cst_key"))
-    joined = c.join(d, ck == F.col("d._dk"), "left").join(loc, ck == F.col("l._lk"), "left")
-    return joined.select(
-        F.col("c.cst_id").alias("customer_id"),
-        F.col("c.cst_key").alias("customer_number"),
-        F.col("c.cst_firstname").alias("first_name"),
-        F.col("c.cst_lastname").alias("last_name"),
-        F.col("l.cntry").alias("country"),
-        F.col("c.cst_marital_status").alias("marital_status"),
-        prefer_source(F.col("c.cst_gndr"), F.col("d.gen")).alias("gender"),
-        F.col("d.bdate").alias("birthdate"),
-        F.col("c.cst_create_date").alias("create_date"),
+    gender resolved CRM first; not yet numbered.
+
+    A customer number that makes up much of an ERP table is spread over tasks.
+    """
+    salts = customers.sparkSession.sparkContext.defaultParallelism
+    rows = customers.withColumn("_number", match_key("cst_key"))
+    for name, table in {"_d": demographics.select("cid", "bdate", "gen"), "_l": locations.select("cid", "cntry")}.items():
+        keyed = table.withColumn(name, match_key("cid")).drop("cid")
+        hot = hot_keys(keyed, {name: F.col(name)}, min_rows=hot_min_rows)[name]
+        rows = spread_left_join(rows, keyed, "_number", name, hot, salts)
+    return rows.select(
+        F.col("cst_id").alias("customer_id"),
+        F.col("cst_key").alias("customer_number"),
+        F.col("cst_firstname").alias("first_name"),
+        F.col("cst_lastname").alias("last_name"),
+        F.col("cntry").alias("country"),
+        F.col("cst_marital_status").alias("marital_status"),
+        prefer_source(F.col("cst_gndr"), F.col("gen")).alias("gender"),
+        F.col("bdate").alias("birthdate"),
+        F.col("cst_create_date").alias("create_date"),
     )
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def dim_customers(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame, hot_min_rows: int = MIN_HOT_ROWS
+) -> DataFrame:
     """Customer dimension numbered 1..N by customer id after the joins."""
-    rows = customer_rows(customers, demographics, locations)
+    rows = customer_rows(customers, demographics, locations, hot_min_rows)
     return assign_surrogate_key(rows, ["customer_id"], "customer_key")
 
 
@@ -83,7 +91,6 @@ def fact_sales(
     products: DataFrame,
     customers: DataFrame,
     salts: int | None = None,
-    hot_fraction: float = SAMPLE_FRACTION,
     hot_min_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Sales lines with both surrogate keys in place of the natural keys.
@@ -91,14 +98,10 @@ def fact_sales(
     Only two columns of each dimension take part. Lines link to the current
     product version whatever their date; unmatched lines keep NULL keys and
     several matching dimension rows multiply the line. Product keys and
-    customers holding a large share of the lines (found from one sample of
-    the two key columns) are spread over ``salts`` join partitions (default:
+    customers holding a large share of the lines are spread over ``salts`` join partitions (default:
     the cluster's parallelism).
     """
-    hot = hot_keys(
-        sales, {"product": match_key("sls_prd_key"), "customer": F.col("sls_cust_id")},
-        fraction=hot_fraction, min_rows=hot_min_rows,
-    )
+    hot = hot_keys(sales, {"product": match_key("sls_prd_key"), "customer": F.col("sls_cust_id")}, min_rows=hot_min_rows)
     salts = salts or sales.sparkSession.sparkContext.defaultParallelism
     joined = resolve_keys(
         sales, products, "sls_prd_key", "product_number", "product_key", hot=hot["product"], salts=salts

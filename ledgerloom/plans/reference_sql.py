@@ -4,9 +4,9 @@ The ``.sql`` files in ``sql/`` are plain SELECT statements over the raw
 tables, registered as views under their table names. Derived relations
 (silver tables, dimensions, the fact) are written once and prepended as
 common table expressions, so a check over silver reads
-``FROM silver_products`` just like the Spark code does. The cleaned sales lines
-are a view of what Spark has written, ``silver_sales``; their own rules are
-tested on rows worked out by hand.
+``FROM silver_products`` just like the Spark code does. The cleaned sales lines and
+demographics are views of what Spark has written, ``silver_sales`` and
+``silver_demographics``; their own rules are tested on rows worked out by hand.
 
 The tests run these statements with DuckDB and compare their rows with the
 Spark queries; the SQL is a second, independent statement of the semantics,
@@ -27,7 +27,6 @@ SQL_DIR = Path(__file__).with_name("sql")
 BASE_RELATIONS = (
     "silver_customers",
     "silver_products",
-    "silver_demographics",
     "silver_locations",
     "silver_categories",
     "dim_customers",
@@ -84,11 +83,11 @@ def reference_sql(name: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
-def reads_written_sales(sql: str) -> bool:
-    """Whether a complete statement needs the view ``silver_sales``."""
-    return re.search(r"\bsilver_sales\b", sql) is not None
+def reads_written_tables(sql: str) -> bool:
+    """Whether a complete statement needs the view ``silver_sales`` or ``silver_demographics``."""
+    return re.search(r"\bsilver_(sales|demographics)\b", sql) is not None
 
 
 def all_reference_sql() -> dict[str, str]:
     """The statements that need nothing but the raw tables."""
-    return {name: sql for name in available() if not reads_written_sales(sql := reference_sql(name))}
+    return {name: sql for name in available() if not reads_written_tables(sql := reference_sql(name))}

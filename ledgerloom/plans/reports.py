@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import completed_years, first_of_month, match_key, month_diff
 from ledgerloom.operators.ranges import running_sums
-from ledgerloom.operators.skew import MIN_HOT_ROWS, SAMPLE_FRACTION, hot_keys, salted_left_join
+from ledgerloom.operators.skew import MIN_HOT_ROWS, hot_keys, salted_left_join
 from ledgerloom.plans.params import DEFAULT_AS_OF
 
 
@@ -367,7 +367,6 @@ def sales_by_product_version(
     sales: DataFrame,
     products: DataFrame,
     salts: int | None = None,
-    hot_fraction: float = SAMPLE_FRACTION,
     hot_min_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Each sales line with the product version valid on its order date.
@@ -387,7 +386,7 @@ def sales_by_product_version(
     in_range = (v["prd_start_dt"] <= s["sls_order_dt"]) & (
         v["prd_end_dt"].isNull() | (s["sls_order_dt"] <= v["prd_end_dt"])
     )
-    hot = hot_keys(s, {"product": F.col("_sk")}, fraction=hot_fraction, min_rows=hot_min_rows)["product"]
+    hot = hot_keys(s, {"product": F.col("_sk")}, min_rows=hot_min_rows)["product"]
     salts = salts or sales.sparkSession.sparkContext.defaultParallelism
     return salted_left_join(s, v, s["_sk"], v["_vk"], hot, salts, condition=in_range).select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity", "prd_id", "cat_id", "prd_cost"

@@ -19,13 +19,14 @@ RAW_TABLES = (
 )
 
 
-def duckdb_rows(data_dir: str, sql: str, written_sales: str | None = None) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(data_dir: str, sql: str, written: str | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     try:
         for t in RAW_TABLES:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-        if written_sales:
-            con.execute(f"CREATE VIEW silver_sales AS SELECT * FROM read_parquet('{written_sales}/*.parquet')")
+        if written:
+            for t in ("silver_sales", "silver_demographics"):
+                con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{written}/{t}/*.parquet')")
         cur = con.execute(sql)
         names = [d[0] for d in cur.description]
         return names, [tuple(r) for r in cur.fetchall()]
@@ -51,10 +52,10 @@ def normalize(rows) -> list[tuple]:
 
 
 def assert_same_rows(
-    df, data_dir: str, sql: str, order_by: list[str] | None = None, written_sales: str | None = None
+    df, data_dir: str, sql: str, order_by: list[str] | None = None, written: str | None = None
 ) -> None:
     """Same multiset of rows; with ``order_by``, also the same sequence of those columns."""
-    names, expected = duckdb_rows(data_dir, sql, written_sales)
+    names, expected = duckdb_rows(data_dir, sql, written)
     assert list(df.columns) == names, (df.columns, names)
     got = [tuple(r) for r in df.collect()]
     if order_by:

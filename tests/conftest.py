@@ -46,12 +46,13 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def written_sales(spark, data_root) -> dict[str, str]:
-    """Cleaned sales lines as Spark writes them, by folder, for statements that read them."""
+def written(spark, data_root) -> dict[str, str]:
+    """Cleaned sales lines and demographics as Spark writes them, by folder, for statements that read them."""
     paths = {}
     for folder in ("odd", "sf0.001"):
-        paths[folder] = os.path.join(tempfile.mkdtemp(prefix="ledgerloom-sales-"), "silver_sales")
-        runs.silver_sales(spark, os.path.join(data_root, folder)).write.parquet(paths[folder])
+        paths[folder] = tempfile.mkdtemp(prefix="ledgerloom-silver-")
+        for name in ("silver_sales", "silver_demographics"):
+            getattr(runs, name)(spark, os.path.join(data_root, folder)).write.parquet(f"{paths[folder]}/{name}")
     return paths
 
 

@@ -75,7 +75,7 @@ def test_latest_customer_is_limited_before_the_shuffle(spark, data_root):
 
 def test_fact_join_salts_hot_keys(spark, data_root):
     m = SalesModel(
-        spark, os.path.join(data_root, "odd"), fact_options={"hot_fraction": 1.0, "hot_min_rows": 0, "salts": 4}
+        spark, os.path.join(data_root, "odd"), fact_options={"hot_min_rows": 0, "salts": 4}
     )
     plan = _plan(m.fact_sales)
     assert "_salt" in plan and "xxhash64" in plan

@@ -67,8 +67,8 @@ def test_validity_matches_a_window(spark, ranges):
     assert _rows(derive_validity(df, F.col("k"), "s", "e", tie_break=["id"])) == _rows(plain)
 
 
-def test_tables_in_ranges_match_reference(spark, data_root, written_sales, ranges):
+def test_tables_in_ranges_match_reference(spark, data_root, written, ranges):
     d = os.path.join(data_root, "odd")
     m = SalesModel(spark, d)
     for name in ("silver_products", "dim_customers", "dim_products", "fact_sales"):
-        assert_same_rows(getattr(m, name), d, reference_sql(name), written_sales=written_sales["odd"])
+        assert_same_rows(getattr(m, name), d, reference_sql(name), written=written["odd"])

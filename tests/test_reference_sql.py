@@ -23,10 +23,10 @@ NAMES = [n for n in available() if hasattr(runs, n)]
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_root, written_sales, name, folder):
+def test_matches_reference_sql(spark, data_root, written, name, folder):
     data_dir = os.path.join(data_root, folder)
     df = getattr(runs, name)(spark, data_dir)
-    assert_same_rows(df, data_dir, reference_sql(name), order_by=ORDERED.get(name), written_sales=written_sales[folder])
+    assert_same_rows(df, data_dir, reference_sql(name), order_by=ORDERED.get(name), written=written[folder])
 
 
 def test_every_reference_statement_has_a_query():

@@ -1,4 +1,4 @@
-"""Cleaned sales lines, their checks and the streams, on made-up rows worked out by hand."""
+"""Cleaned sales lines and demographics, their checks and the streams, on made-up rows worked out by hand."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 
 from ledgerloom.plans import runs
 from ledgerloom.plans.schemas import BRONZE_SCHEMAS
-from ledgerloom.plans.silver import silver_sales
+from ledgerloom.plans.silver import silver_demographics, silver_sales
 from tests.compare import normalize
 
 # order date, sales, quantity, price -> order date, sales, price
@@ -29,6 +29,23 @@ def test_sales_lines_are_repaired(spark):
     assert found == {f"SO{i}": expected for i, (_, expected) in enumerate(LINES)}
 
 
+def test_demographics_are_cleaned(spark):
+    # Made-up customers: key, birth date and gender as delivered and as they should be.
+    past, future = dt.date(1980, 5, 6), dt.date(2030, 1, 1)
+    rows = {
+        ("NASCR0001", past, "F"): ("CR0001", past, "Female"),
+        ("nasCR0002", future, " female "): ("CR0002", None, "Female"),
+        ("CR0003", dt.date(2026, 7, 1), "m"): ("CR0003", dt.date(2026, 7, 1), "Male"),
+        ("NASNAS4", dt.date(2026, 7, 2), "MALE"): ("NAS4", None, "Male"),
+        ("NA5", None, "x"): ("NA5", None, "unknown"),
+        ("NAS", past, ""): ("", past, "unknown"),
+        (None, past, None): (None, past, "unknown"),
+    }
+    cleaned = silver_demographics(spark.createDataFrame(list(rows), BRONZE_SCHEMAS["erp_cust_az12"])).collect()
+    assert sorted((row[:3] for row in cleaned), key=repr) == sorted(rows.values(), key=repr)
+    assert {row.dwh_create_date for row in cleaned} == {dt.datetime(2026, 7, 1)}
+
+
 @pytest.mark.parametrize("name", ["stream_silver_sales", "incremental_monthly_sales"])
 def test_streams_read_tables_of_several_files(spark, data_root, scratch, name):
     source = os.path.join(data_root, "sf0.001")
