@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.sources import deliveries as D
@@ -99,3 +99,24 @@ def with_deliveries(sales: DataFrame, delivered: DataFrame) -> DataFrame:
     columns = D.SALES_SCHEMA.fieldNames()
     kept = sales.join(delivered.select("sls_ord_num", "sls_prd_key"), ["sls_ord_num", "sls_prd_key"], "left_anti")
     return kept.select(*columns).unionByName(delivered.select(*columns))
+
+
+def delivery_impact(lines: DataFrame) -> DataFrame:
+    """What each delivery file changed: new, corrected, resent and rejected order lines, and total sales.
+
+    A file's last valid line for an order and product is compared with that of the last
+    earlier file that has one. Files without valid lines have zeros.
+    """
+    keys, values = ["sls_ord_num", "sls_prd_key"], F.struct(*D.SALES_SCHEMA.fieldNames())
+    classified = D.classify_lines(lines)
+    versions = D.latest_per_key(classified.where("reason is null"), keys=("file_name", *keys))
+    earlier = F.lag(values).over(Window.partitionBy(*keys).orderBy("file_name"))
+    versions = versions.select("file_name", values.alias("now"), earlier.alias("before"))
+    sales = lambda row: F.coalesce(F.col(f"{row}.sls_sales").cast("long"), F.lit(0))
+    kind = F.when(F.col("before").isNull(), "new").when(F.col("now").eqNullSafe(F.col("before")), "resent").otherwise("corrected")
+    changes = versions.select("file_name", kind.alias("kind"), (sales("now") - sales("before")).alias("change"))
+    no_change = F.lit(0).cast("long").alias("change")
+    rejected = classified.where("reason is not null").select("file_name", F.lit("rejected").alias("kind"), no_change)
+    files = lines.select("file_name").distinct().select("file_name", F.lit("file").alias("kind"), no_change)
+    counts = [F.count_if(F.col("kind") == kind).alias(f"{kind}_lines") for kind in ("new", "corrected", "resent", "rejected")]
+    return changes.union(rejected).union(files).groupBy("file_name").agg(*counts, F.sum("change").alias("sales_change"))

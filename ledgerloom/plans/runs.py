@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import checks, deliveries, forecast, recommendations, reports, rollups, segmentation, silver
+from ledgerloom.plans import checks, deliveries, forecast, people, recommendations, reports, rollups, segmentation, silver
 from ledgerloom.plans.model import SalesModel
 from ledgerloom.session import checkpoint_dir
 from ledgerloom.sources import deliveries as D
@@ -273,6 +273,11 @@ def ingest_sales_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivered_sales(store)
 
 
+def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, corrected, resent and rejected lines of each delivery file, and its effect on total sales."""
+    return deliveries.delivery_impact(_lines(spark, data_dir))
+
+
 def stream_sales_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the delivery upsert as a stream until the input is consumed; return the table."""
     root = _scratch(spark, "delivery-stream")
@@ -323,3 +328,13 @@ def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for every buying customer among those they have not bought."""
     return recommendations.product_recommendations(SalesModel(spark, data_dir).silver_sales)
+
+
+def resolve_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One person id for all customer ids of a person."""
+    return people.resolve_customers(SalesModel(spark, data_dir).dim_customers)
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of another order and expected spend of every buying customer in the next half year."""
+    return people.customer_value_forecast(SalesModel(spark, data_dir).silver_sales)
