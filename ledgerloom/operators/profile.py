@@ -69,3 +69,40 @@ def long_strings(df: DataFrame, table_name: str, width: int) -> DataFrame:
         )
         .where(F.col("length") > width)
     )
+
+
+#: Size of a sketch, as a power of two: distinct counts are mostly (95%) within 2.6%.
+SKETCH_SIZE = 12
+
+
+def sketch_columns(df: DataFrame, load: str) -> DataFrame:
+    """What each value of column ``load`` holds of every other column, in a form that can be merged.
+
+    Rows are (``load``, ``column_name``, ``row_count``, ``null_count``, ``blank_count``,
+    ``sketch``). One aggregation with map-side combine; a load's sketches take a few
+    kilobytes a column, however many rows it has.
+    """
+    entries = []
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, f in enumerate(f for f in df.schema.fields if f.name != load):
+        c = F.col(f"`{f.name}`")
+        blank = F.trim(c) == "" if isinstance(f.dataType, StringType) else F.lit(False)
+        # Hashes let a sketch take any type, and count empty strings as a value.
+        hashed = F.when(c.isNotNull(), F.xxhash64(c))
+        aggs += [F.count_if(c.isNull()).alias(f"_n{i}"), F.count_if(blank).alias(f"_b{i}")]
+        aggs.append(F.hll_sketch_agg(hashed, SKETCH_SIZE).alias(f"_s{i}"))
+        parts = {"column_name": F.lit(f.name), "null_count": F.col(f"_n{i}"), "blank_count": F.col(f"_b{i}"), "sketch": F.col(f"_s{i}")}
+        entries.append(F.struct(*(part.alias(name) for name, part in parts.items())))
+    each = df.groupBy(F.col(load).alias("load")).agg(*aggs).select("load", F.col("_rows").alias("row_count"), F.explode(F.array(*entries)).alias("_c"))
+    return each.select("load", "_c.column_name", "row_count", "_c.null_count", "_c.blank_count", "_c.sketch")
+
+
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One row per column over all loads in ``sketches``: exact counts of rows, NULLs and
+    blank strings, and ``approx_distinct_count`` of the non-NULL values."""
+    return sketches.groupBy("column_name").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("null_count").alias("null_count"),
+        F.sum("blank_count").alias("blank_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct_count"),
+    )

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import checks, deliveries, forecast, people, recommendations, reports, rollups, segmentation, silver
+from ledgerloom.plans import checks, deliveries, forecast, people, profiles, recommendations, reports, rollups, segmentation, silver
 from ledgerloom.plans.model import SalesModel
 from ledgerloom.session import checkpoint_dir
 from ledgerloom.sources import deliveries as D
@@ -273,6 +273,13 @@ def ingest_sales_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivered_sales(store)
 
 
+def delivered_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every delivery file, and profile the columns of the stored lines from the sketches of their loads."""
+    store = TableStore(spark, _scratch(spark, "delivery-profile"))
+    deliveries.apply_deliveries(_lines(spark, data_dir), store)
+    return profiles.profile_table(store, deliveries.LAYER, "lines")
+
+
 def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, corrected, resent and rejected lines of each delivery file, and its effect on total sales."""
     return deliveries.delivery_impact(_lines(spark, data_dir))

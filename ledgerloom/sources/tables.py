@@ -94,6 +94,11 @@ class TableStore:
         """What one run wrote, released or not."""
         return self.spark.read.parquet(self.run_dir(layer, table, run))
 
+    def read_runs(self, layer: str, table: str, runs: Iterable[str]) -> DataFrame:
+        """What some runs wrote, with the column ``run``."""
+        folders = (self.run_dir(layer, table, run) for run in runs)
+        return self.spark.read.option("basePath", self.table_dir(layer, table)).parquet(*folders)
+
     # writing
     def stage(self, df: DataFrame, layer: str, table: str, run: str) -> None:
         """Write ``df`` where nobody reads it yet, in place of what a stopped attempt at the same run left."""
