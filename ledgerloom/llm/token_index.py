@@ -113,6 +113,31 @@ class WaveletMatrix:
             low, high = (middle, high) if (ones if one else middle - ones) <= nth else (low, middle)
         return low
 
+    def places(self, token: int, first: int = 0, last: int | None = None) -> np.ndarray:
+        """The positions of a token's occurrences from the ``first`` up to the ``last``, in order."""
+        low, high = self._range(token, 0, self.length)
+        at = np.arange(low, high)[first:last]
+        for level in range(len(self.planes) - 1, -1, -1):
+            one = bool(token >> (len(self.planes) - 1 - level) & 1)
+            at = self._select_bits(level, at - self.zeros[level] if one else at, one)
+        return at
+
+    def _select_bits(self, level: int, nth: np.ndarray, one: bool) -> np.ndarray:
+        """``_select_bit`` for ascending numbers. Only the blocks that hold those bits are unpacked."""
+        before = self.ranks[level].astype(np.int64)
+        if not one:
+            before = np.minimum(np.arange(len(before)) * _BLOCK, self.length) - before
+        block = np.searchsorted(before, nth, side="right") - 1
+        plane, out = self.planes[level], np.empty_like(nth)
+        plane = np.pad(plane, (0, -len(plane) % (_BLOCK // 8))).reshape(-1, _BLOCK // 8)
+        for i in range(0, len(nth), 4096):
+            part = slice(i, i + 4096)
+            held, row = np.unique(block[part], return_inverse=True)
+            seen = np.cumsum(np.unpackbits(plane[held], axis=1, bitorder="little") == one, axis=1, dtype=np.int16)
+            left = nth[part] - before[block[part]]
+            out[part] = block[part] * _BLOCK + (seen[row] <= left[:, None]).sum(axis=1)
+        return out
+
 
 def write_token_index(
     docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, bits: int = 16, shard_tokens: int = SHARD_TOKENS
