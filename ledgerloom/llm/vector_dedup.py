@@ -2,9 +2,11 @@
 
 Cross-polytope hashing turns each vector by a pseudo-random rotation (signs and
 fast Hadamard transforms) and takes the nearest coordinate axis. Vectors with
-equal axes for three rotations meet in a bucket; each also visits the bucket of
-its next-best axis. At a cosine of 0.93 one pair in 7,000 misses all tables. Buckets are compared exactly, in blocks, and give only the
-links that hold a group together. Within the groups all links are then counted
+equal axes for three rotations or more meet in a bucket; each also visits the
+bucket of its next-best axis. The more vectors there are, the more rotations make a
+bucket, so that buckets don't fill up; more tables then keep the recall. At a cosine
+of 0.93 about one pair in several thousand misses all tables. Buckets are compared
+exactly, in blocks, and give only the links that hold a group together. Within the groups all links are then counted
 by products of blocks, so no pair is ever listed.
 """
 
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.components import connected
 from ledgerloom.llm.storage import stored
 
-TABLES = 20
-_TURNS = 3  # rotations whose axes make a bucket
+_TURNS = 3  # rotations whose axes make a bucket, at least
+_TABLES = 20  # for that many; each further rotation halves the pairs that meet in one table
 _BLOCK = 512  # vectors multiplied with as many others in one group
 
 
@@ -36,16 +38,29 @@ def _hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(width)
 
 
-def cross_polytope_keys(vectors: np.ndarray, tables: int) -> np.ndarray:
+def _width(size: int) -> int:
+    """The next power of two."""
+    return 1 << max(1, (size - 1).bit_length())
+
+
+def bucket_plan(vectors: int, size: int) -> tuple[int, int]:
+    """Rotations per bucket and tables for so many vectors of a size: a table has more buckets than vectors."""
+    turns = _TURNS
+    while (2 * _width(size)) ** turns < vectors:
+        turns += 1
+    return turns, _TABLES << (turns - _TURNS)
+
+
+def cross_polytope_keys(vectors: np.ndarray, turns: int, tables: int) -> np.ndarray:
     """Two buckets per table for each row: that of its nearest axes, and one with the closest runner-up."""
-    width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
+    width = _width(vectors.shape[1])
     padded = np.zeros((len(vectors), width))
     padded[:, : vectors.shape[1]] = vectors
     draw, rows = np.random.default_rng(width), np.arange(len(vectors))
     out = np.empty((len(vectors), tables, 2), dtype=np.int64)
     for table in range(tables):
         first, second, gap = [], [], []
-        for _ in range(_TURNS):
+        for _ in range(turns):
             turned = padded
             for _ in range(3):
                 turned = _hadamard(turned * draw.choice([-1.0, 1.0], width))
@@ -76,12 +91,15 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _bucket_keys(classes: DataFrame) -> DataFrame:
+    sizes = classes.groupBy("space", "size").count().groupBy("size").agg(F.max("count").alias("most"))
+    plans = {row["size"]: bucket_plan(row["most"], row["size"]) for row in sizes.collect()}  # one row per length of vectors
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = batch.column("size").to_numpy()
             for one in np.unique(size):
                 part = batch.filter(pa.array(size == one))
-                keys = cross_polytope_keys(_matrix(part.column("vector")), TABLES)
+                keys = cross_polytope_keys(_matrix(part.column("vector")), *plans[int(one)])
                 row = np.repeat(np.arange(len(keys)), keys.shape[1])
                 columns = {c: part.column(c).take(pa.array(row)) for c in ("space", "class")}
                 yield pa.record_batch(columns | {"bucket": pa.array(keys.ravel())})

@@ -8,7 +8,7 @@ import pytest
 from ledgerloom.llm.components import connected
 from ledgerloom.llm.near_dedup import group_near_duplicates
 from ledgerloom.llm.substring_dedup import remove_repeated_passages
-from ledgerloom.llm.vector_dedup import group_near_vectors
+from ledgerloom.llm.vector_dedup import bucket_plan, cross_polytope_keys, group_near_vectors
 from tests.llm.texts import ODD, sentence, table
 
 
@@ -130,3 +130,19 @@ def test_near_vectors_match_brute_force(spark):
     assert {row.vec_id: row.n_links for row in usable} == dict(enumerate((near.sum(axis=1) - 1).tolist()))
     assert len(found) == len(rows) + len(odd)
     assert all(row.n_links == 0 and row.kept for row in found if row not in usable)
+
+
+def test_more_vectors_get_more_buckets_at_equal_recall():
+    assert bucket_plan(50_000, 64) == (3, 20)
+    draw = np.random.default_rng(8)
+    one, other = draw.normal(size=(2, 400, 16))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    other -= (one * other).sum(axis=1)[:, None] * one
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    near = 0.93 * one + np.sqrt(1 - 0.93**2) * other
+    for vectors in (1_000, 1_000_000, 30_000_000):
+        turns, tables = bucket_plan(vectors, 16)
+        assert 32**turns >= vectors
+        a, b = (cross_polytope_keys(x, turns, tables) for x in (one, near))
+        assert np.mean([len(np.intersect1d(x, y)) > 0 for x, y in zip(a, b)]) >= 0.99
+        assert np.mean([len(np.intersect1d(x, y)) > 0 for x, y in zip(a, np.roll(b, 1, axis=0))]) < 0.3
