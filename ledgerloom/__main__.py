@@ -7,6 +7,7 @@
     python -m ledgerloom load-gold WAREHOUSE_ROOT
     python -m ledgerloom quality-reports WAREHOUSE_ROOT
     python -m ledgerloom deliveries SOURCE_DIR WAREHOUSE_ROOT [--max-errors N]
+    python -m ledgerloom profile LAYER.TABLE WAREHOUSE_ROOT
     python -m ledgerloom query NAME SOURCE_DIR [--rows N]
 
 Jobs print their run report. ``--as-of`` and ``--loaded-at`` fix the run
@@ -20,7 +21,7 @@ import argparse
 import datetime as dt
 import sys
 
-from ledgerloom.plans import deliveries, jobs, runs
+from ledgerloom.plans import deliveries, jobs, profiles, runs
 from ledgerloom.plans.params import RunParams
 from ledgerloom.session import build_session
 from ledgerloom.sources.parquet import read_table
@@ -43,6 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     d.add_argument("source_dir", help="folder holding sales_extract_lines.parquet")
     d.add_argument("warehouse")
     d.add_argument("--max-errors", type=int, default=None)
+    c = sub.add_parser("profile")
+    c.add_argument("table", help="a stored table, as <layer>.<table>")
+    c.add_argument("warehouse")
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("source_dir")
@@ -61,6 +65,9 @@ def main(argv: list[str] | None = None) -> int:
             getattr(runs, args.name)(spark, args.source_dir).show(args.rows, truncate=False)
             return 0
         store = TableStore(spark, args.warehouse)
+        if args.command == "profile":
+            profiles.profile_table(store, *args.table.split(".", 1)).orderBy("column_name").show(1000, truncate=False)
+            return 0
         if args.command == "refresh":
             rows = jobs.refresh_warehouse(spark, args.source_dir, store, params, source_format=fmt)
         elif args.command == "release":

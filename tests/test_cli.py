@@ -16,6 +16,8 @@ def test_refresh_then_quality_reports(spark, data_root, scratch, capsys):
     assert main(["quality-reports", wh]) == 0
     store = TableStore(spark, wh)
     assert store.exists("reports", "silver_quality_report")
+    assert main(["profile", "silver.crm_cust_info", wh]) == 0
+    assert "cst_marital_status" in capsys.readouterr().out
     assert main(["query", "sales_by_year", src, "--rows", "3"]) == 0
     assert "order_year" in capsys.readouterr().out
 
