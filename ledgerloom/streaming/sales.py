@@ -18,12 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions import first_of_month
-from ledgerloom.plans.deliveries import append_lines, quarantine_lines
+from ledgerloom.plans.deliveries import COMPACT_AFTER, append_lines, quarantine_lines
 from ledgerloom.plans.params import DEFAULT_LOADED_AT
 from ledgerloom.plans.schemas import BRONZE_SCHEMAS
 from ledgerloom.plans.silver import silver_sales
 from ledgerloom.sources import deliveries as D
-from ledgerloom.sources.tables import TableStore
+from ledgerloom.sources.tables import Snapshot, TableStore, new_run_id
 
 LINES_SCHEMA = StructType.fromJson(
     {
@@ -90,6 +90,7 @@ def start_silver_sales_stream(
 
 MONTHLY_SUMS = "monthly_sums"
 MONTHLY_DISTINCT = "monthly_distinct"
+MONTHLY_PAIRS = "monthly_pairs"
 LAYER = "monthly_sales"
 
 
@@ -121,21 +122,35 @@ def _add_distinct(store: TableStore):
         run = batch_run(batch_id)
         if store.is_released(run, LAYER, MONTHLY_DISTINCT):
             return
-        part = batch.groupBy("order_month").agg(
+        released = store.snapshot()
+        if not store.is_released(run, LAYER, MONTHLY_PAIRS):
+            store.write(_new_pairs(batch, released), LAYER, MONTHLY_PAIRS, run, replaces=False)
+        part = store.read_run(LAYER, MONTHLY_PAIRS, run).groupBy("order_month").agg(
             F.count_if(F.col("kind") == "order").alias("order_count"),
             F.count_if(F.col("kind") == "customer").alias("customer_count"),
         )
-        released = store.snapshot()
         if released.exists(LAYER, MONTHLY_DISTINCT):
             part = part.unionByName(released.read(LAYER, MONTHLY_DISTINCT))
         merged = part.groupBy("order_month").agg(
             F.sum("order_count").alias("order_count"), F.sum("customer_count").alias("customer_count")
         )
         store.write(merged.coalesce(1), LAYER, MONTHLY_DISTINCT, run)
+        if len(store.snapshot().runs(LAYER, MONTHLY_PAIRS)) > COMPACT_AFTER:
+            store.write(store.read(LAYER, MONTHLY_PAIRS), LAYER, MONTHLY_PAIRS, new_run_id())
 
     return apply
 
 
+def _new_pairs(batch: DataFrame, released: Snapshot) -> DataFrame:
+    """The batch's pairs of month and order or customer that no earlier batch had, each once."""
+    pairs = batch.select("order_month", "kind", "key")
+    if released.exists(LAYER, MONTHLY_PAIRS):
+        months = [row.order_month for row in pairs.select("order_month").distinct().collect()]  # one row per month
+        seen = released.read(LAYER, MONTHLY_PAIRS).where(F.col("order_month").isin(months))
+        pairs = pairs.distinct().join(seen, ["order_month", "kind", "key"], "left_anti")
+    return pairs.distinct()
+
+
 def start_monthly_sales_streams(
     spark: SparkSession,
     source: str,
@@ -149,10 +164,10 @@ def start_monthly_sales_streams(
 
     * Sums: each micro-batch's per-month sums are added to a one-row-per-month
       table.
-    * Distinct orders and customers: a streaming ``dropDuplicates`` on
-      (month, kind, key) emits each pair the first time it is seen; its state
-      is the set of pairs already counted. Each batch adds the number of new
-      pairs per month, which keeps the distinct counts exact across batches.
+    * Distinct orders and customers: a table holds every (month, kind, key) pair
+      already counted. Each batch adds those it is the first to have, and their
+      number per month, which keeps the distinct counts exact across batches.
+      No pair stays in memory between batches.
 
     Late lines of earlier months simply update those months.
     """
@@ -175,7 +190,6 @@ def start_monthly_sales_streams(
         lines.select("order_month", keys.alias("_p"))
         .select("order_month", "_p.kind", "_p.key")
         .where(F.col("key").isNotNull())
-        .dropDuplicates(["order_month", "kind", "key"])
     )
     distinct = pairs.writeStream.foreachBatch(_add_distinct(store)).option(
         "checkpointLocation", f"{checkpoint}/distinct"

@@ -107,3 +107,22 @@ def test_replayed_distinct_batch_is_applied_once(spark, scratch):
     add(batch, 3)  # a replay after a crash
     row = store.read(S.LAYER, S.MONTHLY_DISTINCT).collect()[0]
     assert (row.order_count, row.customer_count) == (1, 1)
+
+
+def test_monthly_streams_keep_no_pairs_in_memory(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001", "crm_sales_details.parquet")
+    queries = S.start_monthly_sales_streams(spark, source, TableStore(spark, os.path.join(scratch, "tables")), os.path.join(scratch, "ckpt"))
+    S.run_to_end(queries)
+    progress = [step for query in queries for step in query.recentProgress]
+    assert progress and not any(step["stateOperators"] for step in progress)
+
+
+def test_pairs_count_once_across_batches_and_after_compaction(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_AFTER", 1)
+    store = TableStore(spark, scratch)
+    add = S._add_distinct(store)
+    for number, keys in enumerate((["SO1", "SO1"], ["SO1", "SO2"], ["SO2", "SO3", "SO1"])):
+        batch = spark.createDataFrame([("2026-01-01", "order", key) for key in keys], "order_month string, kind string, key string")
+        add(batch.withColumn("order_month", F.col("order_month").cast("date")), number)
+    assert [row.order_count for row in store.read(S.LAYER, S.MONTHLY_DISTINCT).collect()] == [3]
+    assert store.read(S.LAYER, S.MONTHLY_PAIRS).count() == 3
