@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import product as combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import first_of_month
+from ledgerloom.sources.intermediate import stored
 
 
 def _total(column: str) -> F.Column:
@@ -63,24 +66,37 @@ def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     """Revenue, orders and customers by year, country and category, with every subtotal.
 
     ``by_year``, ``by_country`` and ``by_category`` tell a subtotal's empty column
-    from a missing value. Repeated combinations of order and dimension keys are
-    summed before the joins, and those of order, customer and attributes before
-    the rows are copied for the eight groupings.
+    from a missing value. Only a row per combination of year, country and category is
+    copied for the eight groupings. An order or a customer counts once in each group
+    that one of its own combinations belongs to, so it is looked at only once.
     """
-    sold = fact.groupBy(F.year("order_date").alias("order_year"), "order_number", "customer_key", "product_key").agg(
-        F.sum(F.col("sales_amount").cast("long")).alias("sales")
-    )
+    split = ["order_year", "country", "category"]
+    sold = fact.select(F.year("order_date").alias("order_year"), "order_number", "customer_key", "product_key", F.col("sales_amount").alias("total_sales"))
     sold = sold.join(products.select("product_key", "category"), "product_key", "left")
     sold = sold.join(customers.select("customer_key", "customer_id", "country"), "customer_key", "left")
-    sold = sold.groupBy("order_year", "country", "category", "order_number", "customer_id").agg(F.sum("sales").alias("total_sales"))
-    cube = sold.cube("order_year", "country", "category").agg(
-        (F.grouping("order_year") == 0).alias("by_year"),
-        (F.grouping("country") == 0).alias("by_country"),
-        (F.grouping("category") == 0).alias("by_category"),
-        _total("total_sales"),
-        F.count_distinct("order_number").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-    )
-    return cube.select(
-        "by_year", "by_country", "by_category", "order_year", "country", "category", "total_sales", "order_count", "customer_count"
-    )
+    sold = stored(sold.select(*split, "order_number", "customer_id", "total_sales"), "cube")
+
+    amounts = sold.groupBy(*split).agg(_total("total_sales"))
+    parts = [_subtotals(amounts.withColumn("_all", F.array(F.struct(*split))), "total_sales")]
+    for member, count in {"order_number": "order_count", "customer_id": "customer_count"}.items():
+        own = sold.where(F.col(member).isNotNull()).groupBy(member).agg(F.collect_set(F.struct(*split)).alias("_all"))
+        parts.append(_subtotals(own.withColumn(count, F.lit(1).cast("long")), count))
+    values = ["total_sales", "order_count", "customer_count"]
+    cube = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    by = ["by_year", "by_country", "by_category", *split]
+    return cube.groupBy(*by).agg(*map(_total, values))
+
+
+def _subtotals(rows: DataFrame, value: str) -> DataFrame:
+    """``value`` summed over each group of the cube that one of a row's combinations in ``_all`` belongs to."""
+    columns = {"by_year": "order_year", "by_country": "country", "by_category": "category"}
+
+    def grouped(kept: tuple[bool, ...]) -> F.Column:
+        def group(one: F.Column) -> F.Column:
+            flags = [F.lit(keep).alias(name) for name, keep in zip(columns, kept)]
+            return F.struct(*flags, *(F.when(F.lit(keep), one[c]).alias(c) for c, keep in zip(columns.values(), kept)))
+
+        return F.array_distinct(F.transform("_all", group))
+
+    groups = F.concat(*map(grouped, combinations((True, False), repeat=3)))
+    return rows.select(F.explode(groups).alias("_group"), value).groupBy("_group").agg(F.sum(value).alias(value)).select("_group.*", value)

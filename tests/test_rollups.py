@@ -74,6 +74,17 @@ def test_cube_equals_grouping_by_hand(spark):
     assert _rows(cube) == sorted(expected, key=repr)
 
 
+def test_cube_copies_no_sales_rows(spark, capsys):
+    fact = spark.createDataFrame(
+        [("A", 1, 1, JAN, 5)], "order_number string, product_key long, customer_key long, order_date date, sales_amount int"
+    )
+    customers = spark.createDataFrame([(1, 10, "DE")], "customer_key long, customer_id long, country string")
+    cube = rollups.sales_cube(fact, customers, spark.createDataFrame([(1, "Bikes")], "product_key long, category string"))
+    assert {tuple(row[6:]) for row in cube.collect()} == {(5, 1, 1)} and cube.count() == 8
+    cube.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_customers_get_the_best_products_they_lack(spark):
     bought = {1: "abcdefg", 2: "ab", 3: "a", 4: "abc"}
     lines = [(c, f"{p} ", JAN) for c, products in bought.items() for p in products] * 2
