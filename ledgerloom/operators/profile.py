@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -11,38 +13,20 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: ``row_count``, ``null_count``, ``blank_count`` (empty or
     only spaces, strings only) and ``distinct_count`` (non-NULL, binary).
 
-    One aggregation over the table; the distinct counts share one expanded
-    shuffle with map-side de-duplication.
+    Each column is read and aggregated by itself. Counting distinct values of several
+    columns at once would copy every row for each of them, and keep them all in memory.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"_n_{f.name}"))
-        if isinstance(f.dataType, StringType):
-            aggs.append(F.count_if(F.trim(c) == "").alias(f"_b_{f.name}"))
-        aggs.append(F.count_distinct(c).alias(f"_d_{f.name}"))
-    wide = df.agg(*aggs)
-    entries = []
-    for f in df.schema.fields:
-        blank = (
-            F.col(f"_b_{f.name}") if isinstance(f.dataType, StringType) else F.lit(0).cast("long")
-        )
-        entries.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"_n_{f.name}").cast("long").alias("null_count"),
-                blank.cast("long").alias("blank_count"),
-                F.col(f"_d_{f.name}").cast("long").alias("distinct_count"),
-            )
-        )
-    return wide.select(F.col("_rows"), F.explode(F.array(*entries)).alias("_c")).select(
-        F.lit(table_name).alias("table_name"),
-        F.col("_c.column_name").alias("column_name"),
-        F.col("_rows").cast("long").alias("row_count"),
-        F.col("_c.null_count").alias("null_count"),
-        F.col("_c.blank_count").alias("blank_count"),
-        F.col("_c.distinct_count").alias("distinct_count"),
-    )
+
+    def profile(name: str, is_string: bool) -> DataFrame:
+        c = F.col(name)
+        return df.agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(c.isNull()).alias("null_count"),
+            F.count_if(F.trim(c) == "" if is_string else F.lit(False)).alias("blank_count"),
+            F.count_distinct(c).alias("distinct_count"),
+        ).select(F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), "*")
+
+    return functools.reduce(DataFrame.union, [profile(f.name, isinstance(f.dataType, StringType)) for f in df.schema.fields])
 
 
 def long_strings(df: DataFrame, table_name: str, width: int) -> DataFrame:

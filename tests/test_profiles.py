@@ -57,3 +57,8 @@ def test_profile_of_delivered_lines(spark, data_root, scratch):
     store = TableStore(spark, scratch)
     deliveries.apply_deliveries(spark.read.parquet(f"{data}/sales_extract_lines.parquet"), store)
     compare(runs.delivered_sales_profile(spark, data), store.read(deliveries.LAYER, "lines"))
+
+
+def test_profile_copies_no_rows(spark, capsys):
+    profile_columns(spark.createDataFrame([(1, "a"), (None, " ")], "n long, s string"), "t").explain()
+    assert "Expand" not in capsys.readouterr().out
