@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.sources import deliveries as D
+from ledgerloom.sources.intermediate import stored
 from ledgerloom.sources.tables import TableStore, new_run_id
 
 LAYER = "deliveries"
@@ -83,7 +84,8 @@ def apply_deliveries(
     released = store.snapshot()
     if released.exists(LAYER, "files"):
         lines = lines.join(F.broadcast(released.read(LAYER, "files")), "file_name", "left_anti")  # one row per file
-    classified = D.classify_lines(lines)
+    # Filters on the reason would parse a line again for each field that they look at.
+    classified = stored(D.classify_lines(lines), "classified-lines")
     if also_reject is not None:
         classified = classified.withColumn("reason", F.coalesce("reason", also_reject(classified)))
     quarantine_lines(classified.where("reason is not null"), store, run_id, max_errors)

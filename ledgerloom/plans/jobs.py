@@ -26,6 +26,7 @@ from ledgerloom.plans.params import RunParams
 from ledgerloom.plans.schemas import BRONZE_SCHEMAS, GOLD_TABLES, REPORT_SCHEMA, SILVER_TABLES, STRING_WIDTH
 from ledgerloom.session import checkpoint_dir
 from ledgerloom.sources.extracts import CORRUPT, read_extract, read_flagged_extract
+from ledgerloom.sources.intermediate import stored
 from ledgerloom.sources.parquet import conform_to_schema, read_table
 from ledgerloom.sources.tables import Snapshot, TableStore, new_run_id
 
@@ -367,7 +368,7 @@ def refresh_fact_from_deliveries(
     clean = {
         "crm_cust_info": m.silver_customers,
         "crm_prd_info": m.silver_products,
-        "crm_sales_details": silver.silver_sales(sales, m.params.loaded_at),
+        "crm_sales_details": stored(silver.silver_sales(sales, m.params.loaded_at), "delivered-silver-sales"),
         "erp_cust_az12": m.silver_demographics,
         "erp_loc_a101": m.silver_locations,
         "erp_px_cat_g1v2": m.silver_categories,

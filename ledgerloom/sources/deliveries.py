@@ -43,16 +43,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     expression keeps the generated code small enough to be JIT-compiled.
     """
     content = _content(F.col("line"))
-    body = lines.where((F.col("line_no") != 1) & (content != "")).select(
-        "file_name", "line_no", "line", content.alias("_content")
-    )
     text = F.col("_content")
-    commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
     numbers_text = F.substring_index(text, ",", -(FIELD_COUNT - 2))
-    numbers = F.from_csv(numbers_text, _NUMBERS_DDL, _CSV_FIELD_OPTIONS)
+    body = (
+        lines.where((F.col("line_no") != 1) & (content != ""))
+        .select("file_name", "line_no", "line", content.alias("_content"))
+        .withColumn("_n", F.from_csv(numbers_text, _NUMBERS_DDL, _CSV_FIELD_OPTIONS))
+    )
+    commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
     converted = None
     for name in _NUMBER_FIELDS:
-        one = F.when(numbers[name].isNotNull(), 1).otherwise(0)
+        one = F.when(F.col(f"_n.{name}").isNotNull(), 1).otherwise(0)
         converted = one if converted is None else converted + one
     present = F.regexp_count(numbers_text, F.lit("[0-9]+"))
     reason = (
@@ -68,11 +69,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "line",
         first.alias(SALES_SCHEMA.fields[0].name),
         second.alias(SALES_SCHEMA.fields[1].name),
-        numbers.alias("_n"),
+        *[F.col(f"_n.{n}").alias(n) for n in _NUMBER_FIELDS],
         reason.alias("reason"),
-    ).select(
-        "file_name", "line_no", "line", *SALES_SCHEMA.fieldNames()[:2],
-        *[F.col(f"_n.{n}").alias(n) for n in _NUMBER_FIELDS], "reason",
     )
 
 

@@ -23,6 +23,7 @@ from ledgerloom.plans.params import DEFAULT_LOADED_AT
 from ledgerloom.plans.schemas import BRONZE_SCHEMAS
 from ledgerloom.plans.silver import silver_sales
 from ledgerloom.sources import deliveries as D
+from ledgerloom.sources.intermediate import stored
 from ledgerloom.sources.tables import Snapshot, TableStore, new_run_id
 
 LINES_SCHEMA = StructType.fromJson(
@@ -224,7 +225,7 @@ def _merge_deliveries(store: TableStore):
         run = batch_run(batch_id)
         if store.is_released(run, DELIVERY_LAYER, "lines"):
             return
-        classified = D.classify_lines(batch)
+        classified = stored(D.classify_lines(batch), "classified-lines")
         quarantine_lines(classified.where("reason is not null"), store, run, layer=DELIVERY_LAYER)
         append_lines(classified, store, DELIVERY_LAYER, run)
 

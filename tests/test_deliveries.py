@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import deliveries
+from ledgerloom.plans import deliveries, silver
 from ledgerloom.sources import deliveries as D
 from ledgerloom.sources.tables import TableStore
 
@@ -95,3 +95,12 @@ def test_whole_table_has_no_line_in_both_outputs(spark, data_root):
     rejected = D.quarantine_delivery_lines(lines).select("file_name", "line_no")
     assert parsed.join(rejected, ["file_name", "line_no"]).count() == 0
     assert parsed.count() + rejected.count() == body.count()
+
+
+def test_a_load_parses_each_line_once(spark, scratch, monkeypatch, capsys):
+    given = []
+    monkeypatch.setattr(deliveries, "quarantine_lines", lambda rejects, *more: given.append(rejects))
+    deliveries.apply_deliveries(_lines(spark), TableStore(spark, scratch), also_reject=silver.uncleanable_sales)
+    given[0].explain()
+    assert "from_csv" not in capsys.readouterr().out
+    assert given[0].count() == 5
