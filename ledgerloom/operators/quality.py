@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import has_edge_spaces, prefer_source, repaired_amount, repaired_unit_price
+from ledgerloom.operators.distinct import in_small_parts
 
 
 def _any(conds: Sequence[Column]) -> Column:
@@ -43,7 +44,7 @@ def check_unique(df: DataFrame, keys: Sequence[str], name: str = "duplicate_coun
 
 def duplicate_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     """Fully repeated rows (NULL equal to NULL) with their number of copies."""
-    return key_counts(df, df.columns, name).where(F.col(name) > 1)
+    return key_counts(in_small_parts(df, df.columns), df.columns, name).where(F.col(name) > 1)
 
 
 def padded(cols: Sequence[str]) -> Column:
