@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import distinct, quality
 from ledgerloom.operators.distinct import count_distinct_by
+from ledgerloom.plans import reports
 
 
 def test_counts_equal_one_aggregation_without_copied_rows(spark, capsys):
@@ -15,3 +19,33 @@ def test_counts_equal_one_aggregation_without_copied_rows(spark, capsys):
     assert sorted(map(tuple, counted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
     counted.explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_tasks_group_no_more_rows_when_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 100)
+    rows = spark.range(6000).selectExpr("id % 3000 as a", "'x' as b")
+    parts = distinct.in_small_parts(rows, ["a"])
+    assert parts.rdd.getNumPartitions() == 60
+    assert parts.distinct().count() == 3000
+
+
+def test_rows_are_dealt_in_small_parts_before_they_are_grouped(spark, monkeypatch, capsys):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 2)
+    day = dt.date(2026, 1, 5)
+    rows = [(f"SO{i}", "P1", i % 3, day, 10, 1) for i in range(100)] + [("SO1", "p1 ", None, day, 5, None)]
+    sales = spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, sls_sales int, sls_quantity int")
+    customers = spark.createDataFrame([(1, "C1")], "cst_id long, cst_key string")
+    found = {
+        "orders": reports.order_summary(sales), "months": reports.sales_by_month(sales), "products": reports.product_report(sales),
+        "customers": reports.customer_report(sales, customers), "copies": quality.duplicate_rows(sales.union(sales.limit(1))),
+    }
+    for name, df in found.items():
+        df.explain()
+        assert "REPARTITION_BY_NUM" in capsys.readouterr().out, name
+    order = found["orders"].where("order_number = 'SO1'").first()
+    assert tuple(order) == ("SO1", 2, 1, day, 15, 1)
+    assert [tuple(row) for row in found["months"].collect()] == [(dt.date(2026, 1, 1), 1005, 100, 100, 3)]
+    assert [tuple(row)[:5] for row in found["products"].collect()] == [("P1", 100, 1005, 100, 3)]
+    assert sorted(tuple(row)[:6] for row in found["customers"].select("customer_id", "total_orders", "total_sales", "total_quantity", "total_products", "recency_months").collect()) == [
+        (0, 34, 340, 34, 1, 6), (1, 33, 330, 33, 1, 6), (2, 33, 330, 33, 1, 6)]
+    assert [row.copies for row in found["copies"].collect()] == [2]
