@@ -6,7 +6,7 @@ import datetime as dt
 import random
 from itertools import product as combinations
 
-from ledgerloom.plans import rollups, silver
+from ledgerloom.plans import recommendations, rollups, silver
 from ledgerloom.plans.recommendations import product_recommendations
 from ledgerloom.plans.schemas import BRONZE_SCHEMAS
 
@@ -119,3 +119,18 @@ def test_later_purchases_hit_recommendations_more_often_than_chance(spark, data_
         hits += len(new & offered)
         chance += len(new) * 5 / len(candidates)
     assert hits > 1.3 * chance
+
+
+def test_products_of_late_places_are_recommended_too(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "FIRST_PLACES", 3)
+    bought = {1: "ACEG", 2: "ABCDEFGH", 3: "A", 4: "BDH", 5: "ABCDEFGHI"}
+    rows = [(customer, product, JAN) for customer, products in bought.items() for product in products]
+    sales = spark.createDataFrame(rows, "sls_cust_id long, sls_prd_key string, sls_order_dt date")
+    buyers = {product: sum(product in products for products in bought.values()) for product in "ABCDEFGHI"}
+    ranking = sorted(buyers, key=lambda product: (-buyers[product], product))
+    expected = {
+        (customer, rank, product, buyers[product] / 5)
+        for customer, products in bought.items()
+        for rank, product in enumerate([p for p in ranking if p not in products][:5], 1)
+    }
+    assert set(map(tuple, product_recommendations(sales).collect())) == expected
