@@ -139,6 +139,9 @@ def count_offences(
     mustn't be NULL either. An empty table gives zeros.
     """
     rows, values, unique, primary = rows or {}, values or {}, unique or {}, primary or {}
+    each = lambda names: F.array(*(F.struct(F.lit(name).alias("check_name"), F.col(name).cast("long").alias("offending_rows")) for name in names))
+    if not (values or unique or primary):  # no groups to count, so no row is copied for its checks
+        return df.agg(*(F.count_if(bad).alias(name) for name, bad in rows.items())).select(F.inline(each(rows)))
     entry = lambda name, key: F.struct(F.lit(name).alias("name"), key.cast("string").alias("key"))
     entries = [F.when(bad, entry(name, F.lit(None))) for name, bad in rows.items()]
     entries += [F.when(bad, entry(name, F.col(col))) for name, (col, bad) in values.items()]
@@ -153,8 +156,7 @@ def count_offences(
     )
     # One row, even without any entry.
     totals = found.agg(*(F.coalesce(F.sum(F.when(F.col("name") == name, n)), F.lit(0)).alias(name) for name, n in offences))
-    each = F.array(*(F.struct(F.lit(name).alias("check_name"), F.col(name).cast("long").alias("offending_rows")) for name, _ in offences))
-    return totals.select(F.inline(each))
+    return totals.select(F.inline(each([name for name, _ in offences])))
 
 
 def preview_mapping(

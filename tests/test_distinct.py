@@ -49,3 +49,11 @@ def test_rows_are_dealt_in_small_parts_before_they_are_grouped(spark, monkeypatc
     assert sorted(tuple(row)[:6] for row in found["customers"].select("customer_id", "total_orders", "total_sales", "total_quantity", "total_products", "recency_months").collect()) == [
         (0, 34, 340, 34, 1, 6), (1, 33, 330, 33, 1, 6), (2, 33, 330, 33, 1, 6)]
     assert [row.copies for row in found["copies"].collect()] == [2]
+
+
+def test_checks_of_rows_alone_copy_no_rows(spark, capsys):
+    rows = spark.createDataFrame([(1, None), (-1, 5), (None, 7)], "a int, b int")
+    found = quality.count_offences(rows, {"negative": F.col("a") < 0, "missing": F.col("b").isNull(), "large": F.col("b") > 9})
+    found.explain()
+    assert "explode" not in capsys.readouterr().out
+    assert {row.check_name: row.offending_rows for row in found.collect()} == {"negative": 1, "missing": 1, "large": 0}
