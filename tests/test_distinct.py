@@ -29,6 +29,13 @@ def test_tasks_group_no_more_rows_when_there_are_more(spark, monkeypatch):
     assert parts.distinct().count() == 3000
 
 
+def test_rows_are_written_directly_to_their_parts_unless_those_get_too_large(spark, monkeypatch):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(distinct, "MOST_ROWS_PER_TASK", 500)
+    assert distinct.small_parts(spark.range(60_000)) == 200
+    assert distinct.small_parts(spark.range(150_000)) == 300
+
+
 def test_rows_are_dealt_in_small_parts_before_they_are_grouped(spark, monkeypatch, capsys):
     monkeypatch.setattr(distinct, "ROWS_PER_TASK", 2)
     day = dt.date(2026, 1, 5)
