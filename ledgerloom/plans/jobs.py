@@ -51,12 +51,14 @@ class Load:
         self.run_id = run_id or new_run_id()
         self.report: list[ReportRow] = []
 
-    def write(self, layer: str, table: str, build: Callable[[], DataFrame]) -> None:
-        """Write a table, without releasing it."""
+    def write(self, layer: str, table: str, build: Callable[[], DataFrame], then: Callable[[], None] | None = None) -> None:
+        """Write a table, without releasing it. It also fails if ``then``, which follows, does."""
         start = time.perf_counter()
         try:
             seen = Observation(f"rows_{uuid.uuid4().hex}")
             self.store.stage(build().observe(seen, F.count("*").alias("rows")), layer, table, self.run_id)
+            if then:
+                then()
             self.report.append((layer, table, int(seen.get["rows"]), "ok", None, time.perf_counter() - start))
         except Exception as exc:  # recorded in the report, then raised
             self.report.append((layer, table, None, "failed", f"{type(exc).__name__}: {exc}", time.perf_counter() - start))
@@ -250,25 +252,31 @@ def load_reports(
 
 
 def _accept(load: Load, source_dir: str, name: str, source_format: str, max_errors: int | None, report: list[tuple]) -> None:
-    """Write the bronze table ``name`` without the rows it can't hold, and quarantine those."""
+    """Write the bronze table ``name`` without the rows it can't hold, and quarantine those.
+
+    The extract is read once, and once more only if it has such rows.
+    """
     store, counts = load.store, {"source": 0, "rejected": 0}
+    seen = Observation(f"seen_{uuid.uuid4().hex}")
+    extract = lambda: _with_reject_reason(store.spark, source_dir, name, source_format)
 
     def loadable() -> DataFrame:
-        rows = _with_reject_reason(store.spark, source_dir, name, source_format)
-        seen = Observation(f"seen_{uuid.uuid4().hex}")
-        observed = rows.observe(seen, F.count("*").alias("source"), F.count("_reason").alias("rejected"))
-        rejects = observed.where("_reason is not null").select(
+        observed = spread(extract()).observe(seen, F.count("*").alias("source"), F.count("_reason").alias("rejected"))
+        return observed.where("_reason is null").select(*BRONZE_SCHEMAS[name].fieldNames())
+
+    def quarantine() -> None:
+        rows, found = extract(), seen.get
+        rejects = rows.where("_reason is not null" if found["rejected"] else "false").select(
             F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
             F.to_json(F.struct(*[c for c in rows.columns if c != "_reason"]), {"ignoreNullFields": "false"}).alias("row"),
         )
         store.stage(rejects, "quarantine", name, load.run_id)
-        counts.update(seen.get)
+        counts.update(found)
         if max_errors is not None and counts["rejected"] > max_errors:
             raise ValueError(f"{counts['rejected']} rejected rows, more than the limit of {max_errors}")
-        return spread(rows.where("_reason is null").select(*BRONZE_SCHEMAS[name].fieldNames()))
 
     try:
-        load.write("bronze", name, loadable)
+        load.write("bronze", name, loadable, then=quarantine)
     except LoadFailed:
         report.append((name, counts["source"], 0, counts["rejected"], "failed"))
         raise

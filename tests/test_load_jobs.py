@@ -42,6 +42,19 @@ def test_rows_too_wide_go_to_quarantine(spark, scratch):
     assert store.read("bronze", "erp_loc_a101").count() == 2
 
 
+def test_only_extracts_with_rejects_are_read_for_the_quarantine(spark, scratch, monkeypatch):
+    source = _extracts(spark, f"{scratch}/in", erp_cust_az12=[("a", None, "M")], erp_loc_a101=[("b", "x" * 51)])
+    read, stage = {}, TableStore.stage
+
+    def staged(store, df, layer, table, run):
+        read[layer, table] = len(df.inputFiles())
+        stage(store, df, layer, table, run)
+
+    monkeypatch.setattr(TableStore, "stage", staged)
+    jobs.load_bronze_with_rejects(spark, source, TableStore(spark, f"{scratch}/out"))
+    assert {table for (layer, table), files in read.items() if layer == "quarantine" and files} == {"erp_loc_a101"}
+
+
 def test_malformed_csv_lines_go_to_quarantine(spark, scratch):
     for name, schema in BRONZE_SCHEMAS.items():
         with open(os.path.join(scratch, f"{name}.csv"), "w") as file:
